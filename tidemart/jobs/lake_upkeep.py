@@ -54,6 +54,7 @@ def purge_deleted(lake: Lake, messages: DataFrame) -> DataFrame:
     report = materialize(counts, "purge-report")
     days = days_of(report.where("rows_removed > 0"), "event_date")
     if days:
+        lake = lake.as_stored()
         survivors = hot.join(lake.read_days(days), deleted, "anti")
         lake.rewrite(lake.clustered(survivors), days)
     return report

@@ -25,7 +25,7 @@ _FEATURES = {
     "minutes": "minutes",
     "follows_closely": "double(pause_minutes <= 45)",
     "same_product": "double(name_link = previous.name_link)",
-    "log_earlier_sessions": "ln(1 + least(earlier_sessions, 100))",
+    "log_earlier_sessions": "rint(ln(1 + least(earlier_sessions, 100)))",
     "is_heavy_user": "double(earlier_sessions >= 100)",
 }
 
@@ -44,6 +44,7 @@ def score(sessions: DataFrame, cutoff: date, model: Location) -> DataFrame:
 
 def _described(sessions: DataFrame) -> DataFrame:
     minute = 60e6
+    minutes = F.rint(length_micros() / minute)
     return (
         OrderedGroups.of(sessions, ["user_id"], SESSION_ORDER)
         .looking_back(
@@ -54,7 +55,7 @@ def _described(sessions: DataFrame) -> DataFrame:
         .withColumns(
             {
                 # Lengths beyond twenty minutes or below zero are clock faults, not interest.
-                "minutes": F.least(F.greatest(length_micros() / minute, F.lit(0)), F.lit(20)),
+                "minutes": F.least(F.greatest(minutes, F.lit(0)), F.lit(20)),
                 "pause_minutes": micros_between("previous.session_start", "session_start") / minute,
                 "carted": is_cart(),
             }

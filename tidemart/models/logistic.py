@@ -7,26 +7,32 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemart.sources.files import Location
-from tidemart.sources.workspace import cached
+from tidemart.sources.workspace import materialize
 
 
 def train_logistic(
     examples: DataFrame, features: Sequence[str], outcome: str, model: Location
 ) -> None:
-    """Learn a boolean column from numbers and labels, and save the model in a new folder."""
+    """Learn a boolean column from numbers and labels, and save the model in a new folder.
+
+    Equal examples are fitted as one with a weight. With coarsely rounded numbers, the iterations
+    therefore cost the same however many examples there are.
+    """
+    label = F.col(outcome).cast("double").alias("label")
+    weighted = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
     # One featureless example of each outcome keeps the model defined however few examples exist.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    labelled = examples.selectExpr(*features, f"double({outcome}) AS label")
+    prior = examples.sparkSession.sql("VALUES (0D, 1L), (1D, 1L) AS prior(label, weight)")
+    combined = weighted.unionByName(prior, allowMissingColumns=True).hint("rebalance")
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12),
-            LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4),
+            LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4),
         ]
     )
-    with cached(labelled) as labelled:
-        pipeline.fit(labelled.unionByName(prior, allowMissingColumns=True)).save(model.uri)
+    pipeline.fit(materialize(combined, "examples")).save(model.uri)
 
 
 def with_probability(rows: DataFrame, model: Location) -> DataFrame:

@@ -45,7 +45,7 @@ def _described(sessions: DataFrame, day: date) -> DataFrame:
         .agg(
             F.sum("sessions").alias("past_sessions"),
             F.bool_or(F.isnull("age")).alias("returned"),
-            *[F.expr(feature).alias(name) for name, feature in _FEATURES.items()],
+            *[F.round(F.expr(feature), 1).alias(name) for name, feature in _FEATURES.items()],
         )
         .where("past_sessions > 0")
     )

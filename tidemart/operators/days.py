@@ -1,12 +1,16 @@
 """Calendars: which days a table covers, and series without missing days."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def utc_today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def days_from(first: date, last: date) -> list[date]:
     """The dates from `first` to `last`, both included."""
     if first > last:

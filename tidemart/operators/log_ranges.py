@@ -59,6 +59,11 @@ def message_range(messages: DataFrame, start: Bound = EARLIEST, end: Bound = LAT
     return messages
 
 
+def offsets_beyond(positions: DataFrame, offset: str) -> dict[int, int]:
+    """The bound just past the highest `offset` of each log partition that has one."""
+    return dict(positions.groupBy("msg_partition").agg(F.max(offset) + 1).dropna().collect())
+
+
 def _offsets(messages: DataFrame, bound: Bound) -> Mapping[int, int]:
     """A bound as one offset per log partition."""
     if isinstance(bound, Mapping):

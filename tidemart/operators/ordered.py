@@ -57,16 +57,13 @@ class OrderedGroups:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    hot: HotKeys
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Prepare rows for folding. They are read again to do so: materialize costly ones."""
         hot = HotKeys.of(rows, keys)
-        if hot:
-            number = _slice_number(rows, hot, F.struct(*keys, *order))
-            rows = rows.withColumn(_SLICE, F.when(hot.holds_row(), number))
-        return cls(rows, keys, order, sliced=bool(hot))
+        return cls(_sliced(rows, hot, order) if hot else rows, keys, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -84,13 +81,13 @@ class OrderedGroups:
     def _fold(
         self, folds: Mapping[str, Fold], direction: Callable, closest_by: Callable
     ) -> "OrderedGroups":
-        group = [*self.keys, _SLICE] if self.sliced else self.keys
+        group = [*self.keys, _SLICE] if self.hot else self.keys
         passed = _passed_rows(group, [direction(name) for name in self.order])
         rows = self._rows.withColumns(
             {name: fold.aggregate(fold.value).over(passed) for name, fold in folds.items()}
         )
         far_names = {name: f"_far_{name}" for name in folds}
-        if self.sliced:
+        if self.hot:
             far = self._passed_slices(folds, direction, closest_by).withColumnsRenamed(far_names)
             rows = join_null_safe(rows, F.broadcast(far), group, "left")
         else:
@@ -111,8 +108,8 @@ class OrderedGroups:
             return closest_by(fold.value, F.when(fold.value.isNotNull(), F.struct(*self.order)))
 
         slices = (
-            self._rows.where(F.isnotnull(_SLICE))
-            .groupBy(*self.keys, _SLICE)
+            self._rows.where(self.hot.holds_row())
+            .groupBy(_SLICE, *self.keys)
             .agg(*[summary(fold).alias(name) for name, fold in folds.items()])
         )
         passed = _passed_rows(self.keys, [direction(_SLICE)])
@@ -125,22 +122,23 @@ def _passed_rows(group: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_number(rows: DataFrame, hot: HotKeys, place: Column) -> Column:
-    """How many cuts lie at or before a row's place, found by binary search.
+def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number each hot row by how many cuts lie at or before it; other rows get null.
 
     The cuts are the places of randomly chosen hot rows, so slices are of similar size however
     the rows crowd in time.
     """
+    placed = rows.withColumn("_place", F.when(hot.holds_row(), F.struct(*hot.keys, *order)))
     wanted = _SLICES_PER_HOT_KEY * hot.rows / hot_key_rows(rows.sparkSession)
     fraction = min(1.0, min(wanted, MOST_CUTS / 2) / hot.rows)
-    places = rows.where(hot.holds_row()).select(place.alias("place"))
-    chosen = places.sample(fraction=fraction, seed=1).limit(MOST_CUTS)
-    in_order = F.sort_array(F.collect_list("place"))
-    count, text = chosen.agg(F.count("place"), F.to_json(in_order, _EXACT_TIMES)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    chosen = placed.where(hot.holds_row()).sample(fraction=fraction, seed=1).limit(MOST_CUTS)
+    in_order = F.sort_array(F.collect_list("_place"))
+    count, text = chosen.agg(F.count("_place"), F.to_json(in_order, _EXACT_TIMES)).first()
+    cuts = F.from_json(F.lit(text), ArrayType(placed.schema["_place"].dataType), _EXACT_TIMES)
+
+    # A binary search with one projection per step, which Spark compiles into the scan's loop.
+    placed = placed.withColumns({"_cuts": cuts, _SLICE: F.when(hot.holds_row(), 0)})
+    for bit in reversed(range(count.bit_length())):
+        is_past_cut = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= _place"
+        placed = placed.withColumn(_SLICE, F.expr(f"{_SLICE} + if({is_past_cut}, {2**bit}, 0)"))
+    return placed.drop("_place", "_cuts")

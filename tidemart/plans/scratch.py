@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidemart.operators.days import latest_day
+from tidemart.operators.days import latest_day, utc_today
 from tidemart.sources.database import Database
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
@@ -18,7 +18,7 @@ DATABASE_SETTING = "spark.tidemart.database"
 
 def run_date(rows: DataFrame, day: Column | str) -> date:
     """The date of a run that sees all the rows: their latest, or today if there are none."""
-    return latest_day(rows, day) or datetime.now(timezone.utc).date()
+    return latest_day(rows, day) or utc_today()
 
 
 def copy_of_source(data_dir: str, target: Location) -> Location:

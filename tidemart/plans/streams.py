@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.functions.times import utc_midnight
 from tidemart.jobs.marts import stored_totals
 from tidemart.schemas import POSITION_FIELDS, SESSION_KEY
-from tidemart.sources.change_log import FolderLog
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartFolder
-from tidemart.sources.tables import log_location, read_lake, read_messages, read_sessions
+from tidemart.sources.tables import open_log, read_lake, read_messages, read_sessions
 from tidemart.sources.workspace import new_folder
 from tidemart.streaming import changes
 from tidemart.streaming.behaviour import LiveVisits, QuoteOutcomes
@@ -97,7 +96,7 @@ def stream_quote_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_backlog_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of backlog, throughput and freshness while the landing stream catches up."""
     folder = new_folder(spark, "monitor")
-    log = FolderLog(log_location(spark, data_dir))
+    log = open_log(spark, data_dir)
     lake = Lake(folder / "lake", keep_positions=True)
     monitor = BacklogMonitor(log, lake, folder / "readings")
     monitor.take_reading()

@@ -1,6 +1,7 @@
 """The final results of the streams as DuckDB statements."""
 
 from tidemart.plans.shared_sql import (
+    DELIVERIES,
     FACTOR,
     LANDED,
     LAST_CHANGES,
@@ -22,6 +23,10 @@ MARKED_REPLICA = f"""
     FROM (SELECT * REPLACE (if(op = 'd', NULL, new) AS new) FROM {LAST_CHANGES})
 """
 
+CHANGE_DELIVERIES = f"""
+    SELECT user_id, session_id, lsn, op, msg_partition, msg_offset FROM {DELIVERIES}
+"""
+
 PRICE_ALERTS = f"""
     SELECT msg_partition, msg_offset, user_id, session_id, name_link,
            {amount_in("purchase_amount")} AS amount,

@@ -8,20 +8,19 @@ from tidemart.functions.flags import first_that_holds
 from tidemart.operators.envelope import decode
 from tidemart.schemas import SESSION_FIELDS, schema_of
 
-# The first character of a JSON value tells its type.
-_MEMBERS = """
-    array_distinct(transform(map_entries(envelope.payload.after), member -> named_struct(
-        'field_name', member.key,
-        'json_type', CASE coalesce(left(to_json(member.value), 1), 'n')
-                          WHEN '"' THEN 'string'
-                          WHEN '{' THEN 'object'
-                          WHEN '[' THEN 'array'
-                          WHEN 't' THEN 'boolean'
-                          WHEN 'f' THEN 'boolean'
-                          WHEN 'n' THEN 'null'
-                          ELSE 'number' END)))
+_JSON_TYPE = """
+    CASE substring_index(schema_of_variant(value), '<', 1)
+         WHEN 'STRING' THEN 'string'
+         WHEN 'OBJECT' THEN 'object'
+         WHEN 'ARRAY' THEN 'array'
+         WHEN 'BOOLEAN' THEN 'boolean'
+         WHEN 'VOID' THEN 'null'
+         ELSE if(value IS NULL, 'null', 'number') END
 """
 
+# Where an object repeats a name, its last member counts, as it does in the landing.
+_IS_LAST_OF_NAME = "NOT repeats OR NOT array_contains(slice(names, i + 2, size(names)), field_name)"
+
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every name and JSON type seen in an after-image: how often, when, and whether it is known."""
@@ -32,8 +31,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
     return (
         decode(messages, schema_of(after=MapType(StringType(), VariantType())))
-        .selectExpr("msg_time", f"inline({_MEMBERS})")
-        .groupBy("field_name", "json_type")
+        .selectExpr("msg_time", "envelope.payload.after")
+        .withColumn("names", F.map_keys("after"))
+        .withColumn("repeats", F.size(F.array_distinct("names")) < F.size("names"))
+        .selectExpr("*", "posexplode(after) AS (i, field_name, value)")
+        .where(_IS_LAST_OF_NAME)
+        .groupBy("field_name", F.expr(_JSON_TYPE).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_time").alias("first_seen"),

@@ -18,6 +18,8 @@ from tidemart.sources.files import Location
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+_SMALL_LOG_BYTES_PER_CORE = 2 * 2**20
+
 # How Kafka writes "earliest" and "latest" among offsets per partition.
 _KAFKA_OPEN_ENDS = {"starting": -2, "ending": -1}
 
@@ -47,8 +49,18 @@ class FolderLog:
     files_per_batch: int = 1000
 
     def read(self, start: Bound = EARLIEST, end: Bound = LATEST) -> DataFrame:
-        reader = self.root.spark.read.schema(MESSAGE)
-        return message_range(reader.parquet(self.root.uri, recursiveFileLookup=True), start, end)
+        """The messages of a range.
+
+        JSON compresses so well that a log which Spark would read with one or two tasks is still
+        slow to parse. Such a log is dealt out to all cores, in runs of neighbouring offsets.
+        """
+        spark = self.root.spark
+        stored = spark.read.schema(MESSAGE).parquet(self.root.uri, recursiveFileLookup=True)
+        messages = message_range(stored, start, end)
+        cores = spark.sparkContext.defaultParallelism
+        if self.root.size() > cores * _SMALL_LOG_BYTES_PER_CORE:
+            return messages
+        return messages.repartitionById(cores, F.expr(f"int(pmod(msg_offset DIV 1024, {cores}))"))
 
     def read_stream(self) -> DataFrame:
         reader = self.root.spark.readStream.schema(MESSAGE)

@@ -35,6 +35,11 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in system.listStatus(path))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getLength()
+
     def touch(self) -> None:
         """Create an empty file here."""
         system, path = self._hadoop()
@@ -58,11 +63,9 @@ class Location:
         """The Parquet rows here, under a declared schema."""
         return self.spark.read.schema(schema).parquet(self.uri)
 
-    def read_stream(self, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
         """The Parquet files here as a stream, including those that arrive later."""
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.uri).select(*schema.fieldNames())
 
     def _hadoop(self):

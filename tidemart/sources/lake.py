@@ -33,6 +33,12 @@ class Lake(PartitionedTable):
         """The same lake with further fields. No file is rewritten: old rows read them as null."""
         return Lake(self.root, schema_of(self.row_schema, added), self.keep_positions)
 
+    def as_stored(self) -> "Lake":
+        """The same lake with every column that any of its files has, so a rewrite loses none."""
+        stored = self.root.spark.read.parquet(self.root.uri, mergeSchema=True).schema
+        declared = self.schema.fieldNames()
+        return self.widened(StructType([field for field in stored if field.name not in declared]))
+
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days, read from their partitions alone; a missing day is empty."""
         if not self.root.exists():

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.schemas import BATCH, LAKE, MESSAGE, SESSION, SESSION_TABLE, Mart
+from tidemart.schemas import BATCH, LAKE, SESSION, SESSION_TABLE, Mart
+from tidemart.sources.change_log import FolderLog
 from tidemart.sources.files import Location
 
 
@@ -28,13 +29,14 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_location(spark, data_dir, "session_batches").read(BATCH)
 
 
-def log_location(spark: SparkSession, data_dir: str) -> Location:
-    return table_location(spark, data_dir, "change_log")
+def open_log(spark: SparkSession, data_dir: str) -> FolderLog:
+    """The change log of the source table."""
+    return FolderLog(table_location(spark, data_dir, "change_log"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retained change messages of the source table."""
-    return log_location(spark, data_dir).read(MESSAGE)
+    """All retained change messages of the source table."""
+    return open_log(spark, data_dir).read()
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tidemart.operators.days import days_of
 from tidemart.operators.marts import mart_totals
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartFolder
-from tidemart.sources.workspace import cached
+from tidemart.sources.workspace import materialize, temporary_folders
 from tidemart.streaming.runner import Runner, appending
 
 
@@ -30,7 +30,8 @@ def maintain_marts(landed: DataFrame, marts: MartFolder, runner: Runner) -> Stre
     """
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            write_marts(changed, partial(marts.upsert, days=days_of(changed, "load_date")))
+        with temporary_folders():
+            totals = materialize(changed.hint("rebalance"), "changed-totals")
+            write_marts(totals, partial(marts.upsert, days=days_of(totals, "load_date")))
 
     return runner.start(mart_totals(landed).writeStream.outputMode("update").foreachBatch(store))

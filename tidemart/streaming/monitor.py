@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampType
 
 from tidemart.functions.times import HOUR, micros_between
-from tidemart.operators.log_ranges import message_range
+from tidemart.operators.log_ranges import message_range, offsets_beyond
 from tidemart.schemas import schema_of
 from tidemart.sources.change_log import ChangeLog
 from tidemart.sources.files import Location
@@ -84,14 +84,14 @@ class BacklogMonitor:
             "msg_partition", "landed_offset AS previous_offset", "taken_at AS previous_time"
         )
         landed = (
-            message_range(self.lake.read_or_empty(), _beyond(previous, "previous_offset"))
+            message_range(self.lake.read_or_empty(), offsets_beyond(previous, "previous_offset"))
             .groupBy("msg_partition")
             .agg(F.max("msg_offset").alias("newest_offset"), F.count("*").alias("landed_rows"))
             .join(previous, "msg_partition", "full")
             .withColumn("landed_offset", F.coalesce("newest_offset", "previous_offset"))
         )
         waiting = (
-            self.log.read(_beyond(landed, "landed_offset"))
+            self.log.read(offsets_beyond(landed, "landed_offset"))
             .groupBy("msg_partition")
             .agg(
                 F.count("*").alias("backlog"),
@@ -113,8 +113,3 @@ class BacklogMonitor:
                 }
             )
         )
-
-
-def _beyond(positions: DataFrame, offset: str) -> dict[int, int]:
-    """For each log partition that has a position, the offset that follows it."""
-    return dict(positions.selectExpr("msg_partition", f"{offset} + 1").dropna().collect())

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.sources.files import Location
 
+# Small row groups let many tasks share a delivery that consists of few files.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 def deliveries(
     rows: DataFrame, time: Column | str, folder: Location, count: int = 3
@@ -22,7 +25,8 @@ def deliveries(
         first, last = 0, 1
     period = F.width_bucket(seconds, F.lit(first), F.lit(last), count)
     waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.uri)
+    writer = rows.withColumn("period", period).write.partitionBy("period")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.uri)
     (inbox / "_OPEN").touch()
     for number in range(1, count + 1):
         for file in (waiting / f"period={number}").children("part-"):
