@@ -135,7 +135,9 @@ def _message_value(dice: random.Random, latest: dict) -> bytes | None:
     op = dice.choice([*"ccruuuuddm", None])
     lsn = dice.choice([None, *range(-2, 30)])
     committed = dice.choice([None] + [_instant(dice, [0, 1, 2, 5])] * 9)
-    return change(op, lsn, None if op == "d" else after, before, committed)
+    value = change(op, lsn, None if op == "d" else after, before, committed)
+    bare_payload = value.removeprefix(b'{"payload": ').removesuffix(b"}")
+    return bare_payload if dice.random() < 0.03 else value
 
 
 def _messages(dice: random.Random) -> list[dict]:

@@ -1,12 +1,14 @@
 """One Spark session for all tests, and the sample data."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import write_awkward_data
 from tidemart.operators.hot_keys import HOT_KEY_ROWS_SETTING
-from tidemart.session import start_session
+from tidemart.session import start_session, using_settings
 from tidemart.sources.files import Location
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -46,6 +48,11 @@ def sample_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
@@ -54,18 +61,8 @@ def folder(spark, tmp_path) -> Location:
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(using_settings(spark, {name: value}))
 
 
 @pytest.fixture

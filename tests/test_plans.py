@@ -1,12 +1,14 @@
 """Every plan with a fixed result against its plain SQL statement."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward_data import write_awkward_data
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import values
+from tidemart.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from tidemart.operators.joins import BROADCAST_LIMIT_SETTING
 from tidemart.plans import (
     analytics,
     analytics_sql,
@@ -23,6 +25,7 @@ from tidemart.plans import (
     streams,
     streams_sql,
 )
+from tidemart.session import using_settings
 
 STATEMENTS = {
     staging.staging_load: staging_sql.LOADED_SOURCE_TABLE,
@@ -42,8 +45,10 @@ STATEMENTS = {
     marts.mart_traffic: marts_sql.TRAFFIC_MART,
     marts.mart_purchases: marts_sql.PURCHASES_MART,
     marts.marts_single_pass: marts_sql.ALL_DAYS_TOTALS,
+    marts.marts_without_robots: marts_sql.TOTALS_WITHOUT_ROBOTS,
     marts.mart_purchases_sql: marts_sql.PURCHASES_MART,
     marts.lake_to_marts: marts_sql.LAST_DAY_TOTALS,
+    marts.lake_to_marts_database: marts_sql.ALL_DAYS_TOTALS,
     marts.mart_device_database_append: marts_sql.APPENDED_DEVICE_MART,
     marts.mart_traffic_monthly_layout: marts_sql.MONTHLY_TRAFFIC_MART,
     marts.mart_action_replace_days: marts_sql.REFRESHED_ACTION_MART,
@@ -55,9 +60,11 @@ STATEMENTS = {
     marts.mart_overflow_audit: marts_sql.OVERFLOWS,
     marts.marts_distinct_users: marts_sql.DISTINCT_COUNTS,
     changes.cdc_quarantine: changes_sql.MESSAGE_STATUSES,
+    changes.cdc_quarantine_repair: changes_sql.RECOVERED_CHANGES,
     changes.cdc_latest_state: changes_sql.LATEST_STATE,
     changes.cdc_merge_into_source: changes_sql.MERGED_REPLICA,
     changes.cdc_version_history: changes_sql.VERSION_HISTORY,
+    changes.cdc_point_in_time: changes_sql.TABLE_AT_LAST_MIDNIGHT,
     changes.cdc_daily_balances: changes_sql.DAILY_BALANCES,
     changes.cdc_field_changes: changes_sql.FIELD_CHANGES,
     changes.cdc_mart_deltas: changes_sql.MART_CORRECTIONS,
@@ -103,25 +110,38 @@ STATEMENTS = {
     streams.stream_quote_to_cart: streams_sql.QUOTE_OUTCOMES,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+# The awkward data takes the paths meant for huge inputs: small keys count as hot, and no side
+# of a join is small enough to broadcast.
+SETTINGS = {
+    "tiny_data": {},
+    "awkward_data": {HOT_KEY_ROWS_SETTING: "8", BROADCAST_LIMIT_SETTING: "0"},
+}
 
 
 @pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory) -> str:
-    return write_awkward_data(tmp_path_factory.mktemp("awkward"), seed=1)
+def results(request, spark):
+    """The selected cases' results. Plans mostly wait on small data, so several run at once."""
 
+    def run(plan, data_dir: str, settings: dict):
+        session = spark.newSession()
+        with using_settings(session, settings):
+            return plan(session, data_dir).toArrow()
 
-@each_plan
-def test_on_sample_data(spark, tiny_data, plan):
-    assert_same_rows(plan(spark, tiny_data), run_sql(tiny_data, STATEMENTS[plan]))
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["plan"], item.callspec.params["data"]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (plan, data): pool.submit(run, plan, request.getfixturevalue(data), SETTINGS[data])
+            for plan, data in cases
+        }
 
 
-@each_plan
-@pytest.mark.usefixtures("small_keys_are_hot")
-def test_on_awkward_data_with_hot_keys(spark, awkward_data, plan):
-    expected = run_sql(awkward_data, STATEMENTS[plan])
-    assert expected.num_rows > 0
-    assert_same_rows(plan(spark, awkward_data), expected)
+@pytest.mark.parametrize("data", SETTINGS)
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_plan_equals_its_statement(request, results, plan, data):
+    expected = run_sql(request.getfixturevalue(data), STATEMENTS[plan])
+    assert expected.num_rows > 0 or data == "tiny_data"
+    assert_same_rows(results[plan, data].result(), expected)
 
 
 def test_snapshot_text_holds_the_returned_fields(spark, awkward_data):

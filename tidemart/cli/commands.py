@@ -94,8 +94,11 @@ def reland_day(given: Arguments) -> None:
 @command("lake marts run-date replace")
 def build_marts(given: Arguments) -> None:
     """Build the four marts from one lake day."""
-    build = marts.rebuild_marts if given.replace else marts.append_marts
-    build(given.open_lake(), given.open_marts(), [given.day()])
+    lake, store, days = given.open_lake(), given.open_marts(), [given.day()]
+    if given.replace:
+        marts.rebuild_marts(lake, store, days)
+    else:
+        marts.append_marts(lake.read_days(days), store)
 
 
 @command("lake marts mart definition")
@@ -153,6 +156,12 @@ def triage_log(given: Arguments) -> None:
     log_outputs.triage_log(given.open_log().read(), given.at(given.target))
 
 
+@command("triaged target")
+def repair_quarantined(given: Arguments) -> None:
+    """Recover the quarantined changes that only lack their envelope."""
+    log_outputs.repair_quarantined(given.at(given.triaged), given.at(given.target))
+
+
 @command("log target tombstone-hours")
 def compact_log(given: Arguments) -> None:
     """Write the newest message of every key."""

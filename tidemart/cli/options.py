@@ -52,6 +52,7 @@ _OPTIONS = {
     "source": _needed("folder of the source table"),
     "quarantine": _needed("folder for rejected rows"),
     "log": _needed(f"folder of the change log, or {_KAFKA}SERVERS/TOPIC"),
+    "triaged": _needed("folder that triage-log wrote"),
     "lake": _needed("folder of the lake"),
     "marts": _needed("folder of the mart tables, or the JDBC address of their database"),
     "database": _needed("JDBC address of the database"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.changes import deleted_keys
 from tidemart.operators.days import days_of
-from tidemart.operators.hot_keys import HotKeys
+from tidemart.operators.joins import SideTable
 from tidemart.operators.lake_views import (
     CURRENT_SESSION,
     DISTINCT_ROW,
@@ -42,12 +42,10 @@ def purge_deleted(lake: Lake, messages: DataFrame) -> DataFrame:
 
     Returns `rows_before` and `rows_removed` for each day that the lake had.
     """
-    lake.finish_rewrites()
-    deleted = materialize(deleted_keys(messages), "deleted-keys")
-    rows = lake.read()
-    hot = HotKeys.of(rows, SESSION_KEY)
+    lake.prepare_write()
+    deleted = SideTable.of(deleted_keys(messages).withColumn("is_deleted", F.lit(True)), "deletes")
     counts = (
-        hot.join(rows, deleted.withColumn("is_deleted", F.lit(True)), "left")
+        deleted.join_to(lake.read(), SESSION_KEY, "left")
         .groupBy("event_date")
         .agg(F.count("*").alias("rows_before"), F.count("is_deleted").alias("rows_removed"))
     )
@@ -55,6 +53,7 @@ def purge_deleted(lake: Lake, messages: DataFrame) -> DataFrame:
     days = days_of(report.where("rows_removed > 0"), "event_date")
     if days:
         lake = lake.as_stored()
-        survivors = hot.join(lake.read_days(days), deleted, "anti")
-        lake.rewrite(lake.clustered(survivors), days)
+        survivors = deleted.join_to(lake.read_days(days), SESSION_KEY, "anti")
+        # A broadcast join leaves the rows grouped by day, as they were read.
+        lake.rewrite(survivors if deleted.is_small else lake.clustered(survivors), days)
     return report

@@ -8,11 +8,11 @@ from pyspark.sql.types import StringType
 
 from tidemart.functions.times import DAY
 from tidemart.operators.changes import (
-    KEY_ONLY,
     USABLE_STATUSES,
     apply_changes,
     classify,
     last_changes,
+    rewrapped,
 )
 from tidemart.operators.history import HISTORY, version_history
 from tidemart.operators.log_upkeep import compacted
@@ -32,13 +32,26 @@ def triage_log(messages: DataFrame, target: Location) -> PartitionedTable:
     """
     if target.exists():
         raise FileExistsError(target.uri)
-    schema = schema_of(MESSAGE, status=StringType(), output=StringType())
-    outputs = PartitionedTable(target, schema, "output")
+    outputs = _triage_table(target)
     output = F.when(F.col("status").isin(*USABLE_STATUSES), "clean").otherwise("quarantine")
-    outputs.append(classify(messages, KEY_ONLY).withColumn("output", output))
+    outputs.append(classify(messages).withColumn("output", output))
     return outputs
 
 
+def repair_quarantined(triaged: Location, target: Location) -> None:
+    """Write the changes that can be recovered from a triaged log's quarantine to a new folder.
+
+    They keep their positions, so they can be read together with the clean output.
+    """
+    quarantined = _triage_table(triaged).read().where("output = 'quarantine'")
+    rewrapped(quarantined).write.parquet(target.uri)
+
+
+def _triage_table(root: Location) -> PartitionedTable:
+    schema = schema_of(MESSAGE, status=StringType(), output=StringType())
+    return PartitionedTable(root, schema, "output")
+
+
 def compact_log(
     messages: DataFrame, target: Location, tombstone_retention: timedelta = DAY
 ) -> None:

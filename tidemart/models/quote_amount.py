@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructType
 from tidemart.domain import HIGHEST_BASE_PRICE, LOWEST_BASE_PRICE, PRODUCTS
 from tidemart.functions.sessions import is_quote, price_factor
 from tidemart.models.holdout import starts_before
-from tidemart.operators.hot_keys import lookup
+from tidemart.operators.joins import SideTable
 from tidemart.schemas import SESSION, SESSION_KEY, schema_of
 from tidemart.sources.files import Location
 
@@ -54,6 +54,6 @@ def _quotes(sessions: DataFrame) -> DataFrame:
 
 
 def _with_term(quotes: DataFrame, model: Location, key: str) -> DataFrame:
-    effects = (model / key).read(schema_of(StructType([SESSION[key]]), effect=DoubleType()))
-    matched = lookup(quotes, effects, [key], "left")
+    effects = SideTable.at(model / key, schema_of(StructType([SESSION[key]]), effect=DoubleType()))
+    matched = effects.join_to(quotes, [key], "left")
     return matched.withColumn("log_price", F.expr("log_price + coalesce(effect, 0)")).drop("effect")

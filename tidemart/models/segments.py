@@ -1,10 +1,10 @@
 """Behavioural segments: k-means over each user's volume, mix of actions and quoted amount."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.domain import CALCULATION
@@ -12,7 +12,8 @@ from tidemart.functions.amounts import amount_total
 from tidemart.functions.sessions import has_action, is_cart
 from tidemart.sources.files import Location
 
-_POINT = "array(ln(sessions), calculation_share, cart_share, log1p(amount))"
+_FEATURES = ["ln(sessions)", "calculation_share", "cart_share", "log1p(amount)"]
+_MODEL = "means array<double>, deviations array<double>, centres array<array<double>>"
 
 
 def user_profiles(sessions: DataFrame) -> DataFrame:
@@ -26,19 +27,39 @@ def user_profiles(sessions: DataFrame) -> DataFrame:
 
 
 def train(profiles: DataFrame, model: Location, segments: int = 5) -> None:
-    """Learn the scaling and the segment centres, and save both in a new folder."""
-    scaler = StandardScaler(inputCol="point", outputCol="scaled", withMean=True)
-    centres = KMeans(
-        featuresCol="scaled", predictionCol="segment", k=segments, maxIter=50, tol=0.01, seed=0
+    """Learn the scaling and the segment centres, and save both as one row in a new folder."""
+    scaling = profiles.selectExpr(
+        f"array({', '.join(f'avg({feature})' for feature in _FEATURES)}) AS means",
+        f"array({', '.join(f'stddev_pop({feature})' for feature in _FEATURES)}) AS deviations",
     )
-    Pipeline(stages=[scaler, centres]).fit(_with_point(profiles)).save(model.uri)
+    means, deviations = scaling.first()
+    points = profiles.select(F.array(*_standardised(means, deviations)).alias("point"))
+    centres = [row.point for row in points.distinct().take(segments + 1)]
+    if len(centres) > segments:
+        k_means = KMeans(k=segments, maxIter=50, tol=0.01, seed=0)
+        fitted = k_means.fit(points.select(array_to_vector(points.point).alias("features")))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    learned = [F.lit(part) for part in (means, deviations, sorted(centres))]
+    row = model.spark.range(1, numPartitions=1).select(*learned)
+    row.toDF("means", "deviations", "centres").write.parquet(model.uri)
 
 
 def assign(profiles: DataFrame, model: Location) -> DataFrame:
     """The profiles, of known or new users, with the `segment` whose saved centre is nearest."""
-    assigned = PipelineModel.load(model.uri).transform(_with_point(profiles))
-    return assigned.select(*profiles.columns, "segment")
+    means, deviations, centres = model.read(_MODEL).first()
+    point = _standardised(means, deviations)
+    distances = [
+        sum((own - middle) ** 2 for own, middle in zip(point, centre)) for centre in centres
+    ]
+    return (
+        profiles.withColumn("distances", F.array(*distances))
+        .withColumn("segment", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+        .drop("distances")
+    )
 
 
-def _with_point(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("point", array_to_vector(F.expr(_POINT)))
+def _standardised(means: Sequence[float], deviations: Sequence[float]) -> list[Column]:
+    return [
+        (F.expr(feature) - mean) / deviation if deviation else F.lit(0.0)
+        for feature, mean, deviation in zip(_FEATURES, means, deviations)
+    ]

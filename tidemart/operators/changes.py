@@ -6,14 +6,17 @@ ordered by `lsn`, and of a key's changes with equal `lsn` only the first deliver
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemart.functions.sessions import typed_fields
+from tidemart.functions.times import instant_from_millis
 from tidemart.operators.envelope import change_payload, decode
 from tidemart.schemas import (
+    MESSAGE,
     POSITION_FIELDS,
     SESSION_FIELDS,
     SESSION_KEY,
@@ -27,8 +30,7 @@ KEY_ONLY = StructType([SESSION_TEXT[name] for name in SESSION_KEY])
 USABLE_STATUSES = ("ok", "tombstone")
 
 _STATUS = """
-    CASE WHEN msg_value IS NULL THEN 'tombstone'
-         WHEN envelope IS NULL THEN 'broken'
+    CASE WHEN envelope IS NULL THEN 'broken'
          WHEN envelope.payload IS NULL THEN 'no_payload'
          WHEN op IS NULL OR op NOT IN ('c', 'r', 'u', 'd') THEN 'bad_op'
          WHEN user_id IS NULL OR session_id IS NULL THEN 'no_key'
@@ -37,11 +39,7 @@ _STATUS = """
 """
 
 
-def classify(messages: DataFrame, row_schema: StructType = SESSION_TEXT) -> DataFrame:
-    """Every message with the parts of its change and a `status`: 'ok', 'tombstone' or a fault.
-
-    The parts are the session key, `op`, `lsn`, `committed_ms`, `before` and `after`.
-    """
+def _with_parts(messages: DataFrame, row_schema: StructType) -> DataFrame:
     parts = decode(messages, change_payload(row_schema)).selectExpr("*", "envelope.payload.*")
     return (
         parts.selectExpr(
@@ -55,9 +53,28 @@ def classify(messages: DataFrame, row_schema: StructType = SESSION_TEXT) -> Data
     )
 
 
+def classify(messages: DataFrame) -> DataFrame:
+    """Every message with its `status`: 'ok' for a change, 'tombstone', or its first fault."""
+    status = "if(msg_value IS NULL, 'tombstone', status) AS status"
+    return _with_parts(messages, KEY_ONLY).selectExpr(*messages.columns, status)
+
+
 def delivered_changes(messages: DataFrame, row_schema: StructType = SESSION_TEXT) -> DataFrame:
-    """The messages that are changes, repeated deliveries included."""
-    return classify(messages, row_schema).where("status = 'ok'").drop("status")
+    """The messages that are changes, repeated deliveries included.
+
+    Each gains the session key, `op`, `lsn`, `committed_ms`, and the images `before` and `after`.
+    """
+    return _with_parts(messages, row_schema).where("status = 'ok'").drop("status")
+
+
+def rewrapped(quarantined: DataFrame) -> DataFrame:
+    """The quarantined messages that were bare payloads of changes, now inside an envelope.
+
+    A connector sends such messages while it is set to leave out schemas.
+    """
+    wrapped = F.concat(F.lit(b'{"payload":'), "msg_value", F.lit(b"}"))
+    bare = quarantined.where("status = 'no_payload'").select(*MESSAGE.fieldNames())
+    return classify(bare.withColumn("msg_value", wrapped)).where("status = 'ok'").drop("status")
 
 
 def counted_changes(messages: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
@@ -77,9 +94,15 @@ def after_values() -> list[str]:
     return [f"after.{name}" for name in SESSION_VALUES]
 
 
-def last_changes(messages: DataFrame) -> DataFrame:
-    """One row per key from its last change: values, `lsn`, `is_deleted` and log position."""
-    deliveries = delivered_changes(messages).selectExpr(
+def last_changes(messages: DataFrame, before: datetime | None = None) -> DataFrame:
+    """One row per key from its last change: values, `lsn`, `is_deleted` and log position.
+
+    With `before`, only changes that are known to have been committed earlier take part.
+    """
+    changes = delivered_changes(messages)
+    if before:
+        changes = changes.where(instant_from_millis(F.col("committed_ms")) < before)
+    deliveries = changes.selectExpr(
         *SESSION_KEY,
         *[f"if(op = 'd', NULL, after.{name}) AS {name}" for name in SESSION_VALUES],
         "lsn",

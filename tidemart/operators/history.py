@@ -1,12 +1,14 @@
 """What the sequence of each session's changes tells: versions, edits, breaks and balances."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, TimestampType
 
 from tidemart.functions.amounts import amount_or_zero, parse_amount
 from tidemart.functions.times import instant_from_millis, utc_date
-from tidemart.operators.changes import after_values, counted_changes
+from tidemart.operators.changes import after_values, apply_changes, counted_changes, last_changes
 from tidemart.operators.ordered import OrderedGroups, nearest, total
 from tidemart.schemas import SESSION_FIELDS, SESSION_KEY, SESSION_TEXT, SESSION_VALUES, schema_of
 from tidemart.sources.workspace import materialize
@@ -53,6 +55,11 @@ def version_history(messages: DataFrame) -> DataFrame:
     )
 
 
+def table_as_of(messages: DataFrame, sessions: DataFrame, instant: datetime) -> DataFrame:
+    """The source table just before an instant; `sessions` is the table before the log begins."""
+    return apply_changes(sessions, materialize(last_changes(messages, instant), "last-changes"))
+
+
 def field_changes(messages: DataFrame) -> DataFrame:
     """One row per update and field whose text it changed, with the old and the new value."""
     pairs = ", ".join(

@@ -58,7 +58,7 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows with a table that has at most one row per key.
+        """Join rows with a table that has few rows per key.
 
         The rows of a hot key are salted with the number of the task that read them, which also
         spreads exact copies and stays the same when a task is run again. Only their partners
@@ -76,5 +76,5 @@ class HotKeys:
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows with a table of one row per key, spreading hot keys over many tasks."""
+    """Join rows with a table of few rows per key, spreading hot keys over many tasks."""
     return HotKeys.of(rows, keys).join(rows, per_key, how)

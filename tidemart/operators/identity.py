@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.changes import KEY_ONLY, delivered_changes
 from tidemart.operators.components import connected_components
-from tidemart.operators.hot_keys import lookup
+from tidemart.operators.joins import SideTable
 from tidemart.sources.workspace import materialize
 
 _MOVE = ["lsn", "session_id"]
@@ -27,7 +27,7 @@ def identity_links(messages: DataFrame) -> DataFrame:
         )
         .where("is_move")
     )
-    return lookup(ends, moves, _MOVE).select("user_id", "other_user_id")
+    return SideTable.of(moves, "moves").join_to(ends, _MOVE).select("user_id", "other_user_id")
 
 
 def identity_clusters(messages: DataFrame) -> DataFrame:
@@ -35,4 +35,5 @@ def identity_clusters(messages: DataFrame) -> DataFrame:
     components = connected_components(identity_links(messages), "user_id", "other_user_id")
     members = components.selectExpr("node AS user_id", "component AS cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, ["cluster_id"]).select("user_id", "cluster_id", "cluster_size")
+    sized = SideTable.of(sizes, "cluster-sizes").join_to(members, ["cluster_id"])
+    return sized.select("user_id", "cluster_id", "cluster_size")

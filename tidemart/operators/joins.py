@@ -1,9 +1,18 @@
-"""Joins on labels, where null is a value like any other."""
+"""Joins on labels that may be null, and with tables whose size is only known once computed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemart.operators.hot_keys import lookup
+from tidemart.sources.files import Location
+from tidemart.sources.workspace import new_folder
+
+BROADCAST_LIMIT_SETTING = "spark.tidemart.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 * 2**20
 
 
 def join_null_safe(
@@ -13,3 +22,34 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+@dataclass(frozen=True)
+class SideTable:
+    """The stored smaller side of a join: broadcast if its files are small, else shuffled."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def at(cls, location: Location, schema: StructType) -> "SideTable":
+        limit = location.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return cls(location.read(schema), location.size() <= int(limit))
+
+    @classmethod
+    def of(cls, rows: DataFrame, purpose: str) -> "SideTable":
+        """Compute rows into the shared folder and measure them there."""
+        folder = new_folder(rows.sparkSession, purpose)
+        rows.write.parquet(folder.uri)
+        return cls.at(folder, rows.schema)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of `rows` with this table, safe for hot keys."""
+        if self.is_small:
+            return rows.join(self.hinted, list(keys), how)
+        return lookup(rows, self.rows, keys, how)

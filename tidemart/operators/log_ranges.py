@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, LongType
 
 from tidemart.functions.times import utc_date
 from tidemart.operators.envelope import utf8_text
+from tidemart.operators.joins import SideTable
 from tidemart.schemas import POSITION_FIELDS, schema_of
 
 EARLIEST = "earliest"
@@ -48,14 +49,14 @@ def message_range(messages: DataFrame, start: Bound = EARLIEST, end: Bound = LAT
     first = {} if start == EARLIEST else _offsets(messages, start)
     stop = {} if end == LATEST else _offsets(messages, end)
     check_bounds(first, stop)
-    # The comparison with the outermost offset reaches the scan and skips whole row groups.
+    # Only the comparison with the outermost offset reaches the scan, where it skips row groups.
     offset = F.col("msg_offset")
     if first:
-        inside = (offset >= min(first.values())) & (offset >= _of_partition(first))
-        messages = messages.where(_left_out(first) | inside)
+        messages = messages.where(_left_out(first) | (offset >= min(first.values())))
+        messages = messages.where(offset >= F.coalesce(_of_partition(first), offset))
     if stop:
-        inside = (offset < max(stop.values())) & (offset < _of_partition(stop))
-        messages = messages.where(_left_out(stop) | inside)
+        messages = messages.where(_left_out(stop) | (offset < max(stop.values())))
+        messages = messages.where(offset <= F.coalesce(_of_partition(stop) - 1, offset))
     return messages
 
 
@@ -120,7 +121,8 @@ def daily_ranges(pending: DataFrame, landed: DataFrame, through: date | None = N
     )
 
 
-def in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+def in_ranges(messages: DataFrame, ranges: SideTable) -> DataFrame:
     """The messages inside `daily_ranges`, each with the `event_date` of its range."""
     inside = "msg_offset <= last_offset AND (after_offset IS NULL OR msg_offset > after_offset)"
-    return messages.join(ranges, "msg_partition").where(inside).drop("after_offset", "last_offset")
+    matched = ranges.join_to(messages, ["msg_partition"]).where(inside)
+    return matched.drop("after_offset", "last_offset")

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.operators.joins import join_null_safe
-from tidemart.sources.workspace import materialize
+from tidemart.operators.joins import SideTable, join_null_safe
 
 # Histogram bins are about 1/256 of their values wide, whatever the scale of the values.
 _BINS_PER_LOG_UNIT = 256
@@ -29,12 +28,12 @@ def exact_percentiles(
     """
     magnitude = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _BINS_PER_LOG_UNIT)
     binned = rows.withColumn("_bin", magnitude * F.signum(value).cast("long"))
-    wanted = materialize(_wanted_bins(binned, groups, value, percents, sums), "percentile-bins")
+    wanted = SideTable.of(_wanted_bins(binned, groups, value, percents, sums), "percentile-bins")
 
     in_bin = Window.partitionBy(*groups, "_bin").orderBy(value)
     ranked = (
-        join_null_safe(binned.select(*groups, "_bin", value), wanted, [*groups, "_bin"])
-        .groupBy(*wanted.columns, value)
+        join_null_safe(binned.select(*groups, "_bin", value), wanted.hinted, [*groups, "_bin"])
+        .groupBy(*wanted.rows.columns, value)
         .agg(F.count(value).alias("_copies"))
         .withColumn("_reached", F.col("_below") + F.sum("_copies").over(in_bin))
     )

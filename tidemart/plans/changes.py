@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tidemart.jobs import log_outputs
 from tidemart.operators import history, log_upkeep
-from tidemart.operators.changes import latest_state
+from tidemart.operators.changes import delivered_changes, latest_state
 from tidemart.operators.identity import identity_clusters
+from tidemart.plans.scratch import last_midnight
 from tidemart.reports.schema_drift import schema_drift
-from tidemart.schemas import MESSAGE, POSITION_FIELDS
+from tidemart.schemas import MESSAGE, POSITION_FIELDS, SESSION_KEY
 from tidemart.sources.tables import read_messages, read_sessions
 from tidemart.sources.workspace import new_folder
 
@@ -19,6 +20,15 @@ def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.read().select(*POSITION_FIELDS, "status")
 
 
+def cdc_quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes recovered from quarantined messages that only lacked their envelope."""
+    folder = new_folder(spark, "repair")
+    log_outputs.triage_log(read_messages(spark, data_dir), folder / "triaged")
+    log_outputs.repair_quarantined(folder / "triaged", folder / "repaired")
+    recovered = delivered_changes((folder / "repaired").read(MESSAGE))
+    return recovered.select(*POSITION_FIELDS, *SESSION_KEY, "lsn", "op")
+
+
 def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every session, from the log alone."""
     return latest_state(read_messages(spark, data_dir))
@@ -36,6 +46,12 @@ def cdc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_outputs.write_history(messages, new_folder(spark, "history")).read()
 
 
+def cdc_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source table as it stood at the log's last midnight."""
+    messages = read_messages(spark, data_dir)
+    return history.table_as_of(messages, read_sessions(spark, data_dir), last_midnight(messages))
+
+
 def cdc_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and amounts per product as the source table stood at the end of each day."""
     return history.daily_balances(read_messages(spark, data_dir), read_sessions(spark, data_dir))

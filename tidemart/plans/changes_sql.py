@@ -26,14 +26,35 @@ MESSAGE_STATUSES = f"""
     FROM (SELECT *, if(op = 'd', old, new) AS image FROM {MESSAGES})
 """
 
+RECOVERED_CHANGES = f"""
+    WITH bare AS MATERIALIZED (
+        FROM change_log SEMI JOIN (FROM ({MESSAGE_STATUSES}) WHERE status = 'no_payload')
+        USING (msg_partition, msg_offset))
+    SELECT * FROM (
+        WITH change_log AS (
+            SELECT * REPLACE (encode('{{"payload":' || decode(msg_value) || '}}') AS msg_value)
+            FROM bare)
+        SELECT msg_partition, msg_offset, user_id, session_id, lsn, op FROM {DELIVERIES})
+"""
+
 LATEST_STATE = f"SELECT new.*, lsn, changes FROM {LAST_CHANGES} WHERE op != 'd'"
 
-MERGED_REPLICA = f"""
-    WITH last AS MATERIALIZED {LAST_CHANGES}
+_WITH_LAST_APPLIED = f"""
     SELECT * FROM {SESSIONS} ANTI JOIN last USING (user_id, session_id)
     UNION ALL SELECT * {TYPED} FROM (SELECT new.* FROM last WHERE op != 'd')
 """
 
+MERGED_REPLICA = f"WITH last AS MATERIALIZED {LAST_CHANGES} {_WITH_LAST_APPLIED}"
+
+TABLE_AT_LAST_MIDNIGHT = f"""
+    WITH last AS MATERIALIZED (
+        FROM {DELIVERIES}
+        WHERE epoch_ms(committed_ms) < (SELECT max({utc("msg_time")})::DATE FROM change_log)
+        QUALIFY row_number() OVER (PARTITION BY user_id, session_id
+                                   ORDER BY lsn DESC, msg_partition, msg_offset) = 1)
+    {_WITH_LAST_APPLIED}
+"""
+
 VERSION_HISTORY = f"""
     SELECT user_id, session_id, {NEW_VALUES}, lsn,
            (count(*) FILTER (op != 'd') OVER in_order)::INT AS version_no,

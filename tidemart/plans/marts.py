@@ -18,11 +18,12 @@ from tidemart.operators.marts import (
 )
 from tidemart.plans.scratch import copy_of_lake, copy_of_source, run_date, scratch_database
 from tidemart.reports import mart_audit
+from tidemart.reports.users import without_robots
 from tidemart.schemas import ACTION, DEVICE, MARTS, PURCHASES, TRAFFIC
 from tidemart.sources.change_log import FolderLog
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartDatabase, MartFolder
-from tidemart.sources.tables import read_batches, read_lake, read_mart, read_messages
+from tidemart.sources.tables import read_batches, read_lake, read_mart, read_messages, read_sessions
 from tidemart.sources.workspace import new_folder
 
 
@@ -51,6 +52,11 @@ def marts_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_totals(read_lake(spark, data_dir))
 
 
+def marts_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four marts for every day without the rows of automated clients."""
+    return mart_totals(without_robots(read_lake(spark, data_dir), read_sessions(spark, data_dir)))
+
+
 def mart_purchases_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases mart from its definition as SQL text."""
     return sql_mart(read_lake(spark, data_dir), PURCHASES_DEFINITION)
@@ -60,7 +66,14 @@ def lake_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four marts after the daily mart job has run for the lake's last day."""
     folder = new_folder(spark, "daily-marts")
     lake, marts = copy_of_lake(data_dir, folder / "lake"), MartFolder(folder / "marts")
-    append_marts(lake, marts, [run_date(read_lake(spark, data_dir), "event_date")])
+    append_marts(lake.read_days([run_date(read_lake(spark, data_dir), "event_date")]), marts)
+    return stored_totals(marts)
+
+
+def lake_to_marts_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four marts after the mart job has appended every lake day to their database tables."""
+    marts = MartDatabase(*scratch_database(spark))
+    append_marts(read_lake(spark, data_dir), marts)
     return stored_totals(marts)
 
 

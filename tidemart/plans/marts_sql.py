@@ -1,5 +1,6 @@
 """The results of the mart plans as DuckDB statements."""
 
+from tidemart.plans.analytics_sql import ROBOT_USERS
 from tidemart.plans.shared_sql import (
     CURRENT_VERSIONS,
     KEYED,
@@ -29,6 +30,10 @@ PURCHASES_MART = f"""
 
 ALL_DAYS_TOTALS = totals_of("FROM lake_sessions")
 
+TOTALS_WITHOUT_ROBOTS = totals_of(
+    f"FROM lake_sessions ANTI JOIN (FROM ({ROBOT_USERS}) WHERE is_robot) USING (user_id)"
+)
+
 LAST_DAY_TOTALS = totals_of(
     "FROM lake_sessions WHERE event_date = (SELECT max(event_date) FROM lake_sessions)"
 )

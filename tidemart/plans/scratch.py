@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tidemart.functions.times import utc_date
 from tidemart.operators.days import latest_day, utc_today
 from tidemart.sources.database import Database
 from tidemart.sources.files import Location
@@ -21,6 +22,11 @@ def run_date(rows: DataFrame, day: Column | str) -> date:
     return latest_day(rows, day) or utc_today()
 
 
+def last_midnight(messages: DataFrame) -> datetime:
+    """The start of the UTC date of the latest message."""
+    return datetime.combine(run_date(messages, utc_date("msg_time")), time(), timezone.utc)
+
+
 def copy_of_source(data_dir: str, target: Location) -> Location:
     """The source table, copied to a folder that a job may append to."""
     read_sessions(target.spark, data_dir).write.parquet(target.uri)

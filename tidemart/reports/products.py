@@ -10,7 +10,8 @@ from tidemart.functions.amounts import amount_or_zero, amount_total
 from tidemart.functions.sessions import has_action, is_cart, is_quote
 from tidemart.functions.times import WEEK, micros, micros_between, utc_date, utc_month
 from tidemart.operators.days import fill_days, span
-from tidemart.operators.hot_keys import HotKeys, lookup
+from tidemart.operators.hot_keys import HotKeys
+from tidemart.operators.joins import SideTable
 from tidemart.operators.ordered import OrderedGroups, nearest
 from tidemart.schemas import SESSION_ORDER
 from tidemart.sources.workspace import materialize
@@ -153,9 +154,9 @@ def affinity(sessions: DataFrame, min_percent: float = 1) -> DataFrame:
     baskets = items.select("user_id").distinct().count()
     needed = baskets * min_percent
     popularity = items.groupBy("name_link").agg(F.count("*").alias("holders"))
-    frequent = materialize(popularity.where(F.col("holders") * 100 >= needed), "frequent-products")
+    frequent = SideTable.of(popularity.where(F.col("holders") * 100 >= needed), "frequent-products")
     return (
-        lookup(items, frequent, ["name_link"])
+        frequent.join_to(items, ["name_link"])
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("name_link", "holders"))).alias("basket"))
         .groupBy("basket")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.amounts import amount_total
 from tidemart.functions.times import HOUR, micros, period_number, utc_date, utc_week
 from tidemart.operators.days import calendar, span
+from tidemart.operators.joins import SideTable
 from tidemart.operators.ordered import OrderedGroups, highest, total
 from tidemart.operators.percentiles import exact_percentiles
 from tidemart.schemas import SESSION_ORDER
@@ -150,3 +151,9 @@ def robot_users(
         )
         .withColumn("is_robot", F.expr(is_robot))
     )
+
+
+def without_robots(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows, except those of the users whom their `sessions` show to be robots."""
+    robots = SideTable.of(robot_users(sessions).where("is_robot").select("user_id"), "robots")
+    return robots.join_to(rows, ["user_id"], "anti")

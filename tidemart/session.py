@@ -1,6 +1,7 @@
-"""Spark sessions for the command line. The library itself works on any session it is given."""
+"""Spark sessions and their settings. The library also works on any session it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,19 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """The running session, or a new one; master and resources come from `spark-submit`."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -27,6 +27,10 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def is_local(self) -> bool:
+        system, _ = self._hadoop()
+        return system.getUri().getScheme() == "file"
+
     def children(self, prefix: str = "") -> list["Location"]:
         """The entries whose names start with `prefix`, by name; none if the folder is missing."""
         system, path = self._hadoop()

@@ -24,7 +24,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows. Columns that older files lack read as null."""
-        return self.root.read(self.schema).select(*self.schema.fieldNames())
+        return self._declared(self.root.read(self.schema))
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none before the first write."""
@@ -41,8 +41,8 @@ class PartitionedTable:
         if not wanted:
             return empty_table(self.root.spark, self.schema)
         reader = self.root.spark.read.schema(self.schema).option("basePath", self.root.uri)
-        rows = reader.parquet(*[(self.root / self._partition_name(value)).uri for value in wanted])
-        return rows.select(*self.schema.fieldNames())
+        folders = [(self.root / self._partition_name(value)).uri for value in wanted]
+        return self._declared(reader.parquet(*folders))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few, large files; big partitions are split."""
@@ -50,17 +50,17 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files; those that exist stay untouched."""
-        self.finish_rewrites()
-        self._writer(rows).mode("append").parquet(self.root.uri)
+        self.prepare_write()
+        self._writer(self._declared(rows)).mode("append").parquet(self.root.uri)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for. Repeating it repairs a stop."""
-        self.finish_rewrites()
-        self._replace(rows)
+        self.prepare_write()
+        self._replace(self._declared(rows))
 
     def clear(self, value: date | int) -> None:
         """Replace one partition by no rows."""
-        self.finish_rewrites()
+        self.prepare_write()
         self._clear(value)
 
     def rewrite(self, rows: DataFrame, values: Collection[date | int]) -> None:
@@ -68,14 +68,14 @@ class PartitionedTable:
 
         Replacing a partition is not atomic, and rows that come from the partition itself could
         not be computed again after a stop. So they are first saved beside the table, where
-        `finish_rewrites` finds them. Call that before reading the rows to rewrite.
+        `prepare_write` finds them. Call that before reading the rows to rewrite.
         """
         names = [self._partition_name(value) for value in values]
         if not any((self.root / name).exists() for name in names):
             self.replace(rows)
             return
         saved = OwnFolder(self._rewrites / "rows", "rewrite")
-        self._writer(rows).parquet(saved.uri)
+        self._writer(self._declared(rows)).parquet(saved.uri)
         filled = {partition.name for partition in saved.children(self.column)}
         for value, name in zip(values, names):
             if name not in filled:
@@ -84,14 +84,18 @@ class PartitionedTable:
         self._apply(saved)
         saved.remove()
 
-    def finish_rewrites(self) -> None:
-        """Complete a rewrite that stopped after its rows were saved. Every write starts so."""
+    def prepare_write(self) -> None:
+        """Check that the table can be written, and complete a rewrite that stopped halfway."""
+        if (self.root / "_spark_metadata").exists():
+            raise ValueError(f"{self.root.uri} belongs to a stream, which alone may write to it")
         for saved in (self._rewrites / "rows").children():
             if saved.is_complete() and not self._applied_marker(saved).exists():
                 self._apply(saved)
 
     def _apply(self, saved: Location) -> None:
-        self._replace(saved.read(self.schema))
+        if saved.children(self.column):
+            # The run that saved the rows may have known more columns than this one does.
+            self._replace(self.root.spark.read.parquet(saved.uri))
         for emptied in (saved / "_emptied").children():
             self._clear(emptied.name)
         self._applied_marker(saved).touch()
@@ -112,8 +116,10 @@ class PartitionedTable:
     def _partition_name(self, value: date | int | str) -> str:
         return f"{self.column}={value}"
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.fieldNames())
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.fieldNames())
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.column, *self.sort_by)
         return rows.write.partitionBy(self.column)

@@ -56,11 +56,7 @@ def temporary_folders() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a table in the shared folder and read them from there.
-
-    This cuts the lineage and survives lost executors. It also tells Spark the real size of the
-    rows, so a later join broadcasts them only if they are small and shuffles them otherwise.
-    """
+    """Compute rows once into a table in the shared folder, cutting their lineage for good."""
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder.uri)
     return folder.read(rows.schema)

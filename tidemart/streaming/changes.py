@@ -23,7 +23,7 @@ from tidemart.schemas import (
     schema_of,
 )
 from tidemart.sources.files import Location
-from tidemart.streaming.runner import Runner, appending
+from tidemart.streaming.runner import LARGE_STATE, Runner, appending
 from tidemart.streaming.upserts import UpsertTable
 
 REPLICA_ROW = schema_of(SESSION_TEXT, schema_of(lsn=LongType(), is_deleted=BooleanType()), POSITION)
@@ -55,7 +55,7 @@ def pass_once(messages: DataFrame, clean_log: Location, runner: Runner) -> Strea
     """
     changes = delivered_changes(messages, KEY_ONLY).select(*CLEAN_MESSAGE.fieldNames())
     passed = changes.dropDuplicates([*SESSION_KEY, "lsn", "op"])
-    return runner.start_with_large_state(appending(passed, clean_log))
+    return runner.start(appending(passed, clean_log), LARGE_STATE)
 
 
 def price_alerts(messages: DataFrame, factors: Mapping[str, int] = PRICE_FACTORS) -> DataFrame:

@@ -13,7 +13,7 @@ from tidemart.operators.marts import mart_totals
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartFolder
 from tidemart.sources.workspace import materialize, temporary_folders
-from tidemart.streaming.runner import Runner, appending
+from tidemart.streaming.runner import SMALL_STATE, Runner, appending
 
 
 def land_messages(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:
@@ -34,4 +34,5 @@ def maintain_marts(landed: DataFrame, marts: MartFolder, runner: Runner) -> Stre
             totals = materialize(changed.hint("rebalance"), "changed-totals")
             write_marts(totals, partial(marts.upsert, days=days_of(totals, "load_date")))
 
-    return runner.start(mart_totals(landed).writeStream.outputMode("update").foreachBatch(store))
+    updates = mart_totals(landed).writeStream.outputMode("update")
+    return runner.start(updates.foreachBatch(store), SMALL_STATE)

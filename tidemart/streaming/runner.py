@@ -1,14 +1,32 @@
 """Starting a stream from its checkpoint."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemart.session import using_settings
 from tidemart.sources.files import Location
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# For totals per label and period. Every state partition writes files in every batch, so the
+# thousands of partitions that suit a cluster's large shuffles would only slow these down.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# For state that grows with the data: kept off the heap, and checkpointed by its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, Spark's default way of renaming a checkpoint file starts several processes.
+_LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -22,20 +40,15 @@ class Runner:
     checkpoint: Location
     interval: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(
+        self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Start or resume the stream; `settings` apply to this stream alone."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.uri).start()
-
-    def start_with_large_state(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Keep the stream's state in RocksDB, off the heap, unless the session names a store."""
-        settings = self.checkpoint.spark.conf
-        if settings.get(_STATE_STORE_SETTING, None):
-            return self.start(writer)
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return self.start(writer)
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
+        writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.uri)
+        for_checkpoint = _LOCAL_CHECKPOINT if self.checkpoint.is_local() else {}
+        with using_settings(self.checkpoint.spark, {**for_checkpoint, **(settings or {})}):
+            return writer.start()
 
 
 def appending(rows: DataFrame, target: Location) -> DataStreamWriter:
