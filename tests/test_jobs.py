@@ -81,6 +81,18 @@ def test_load_accounts_for_every_row_and_loads_nothing_twice(spark, folder):
     assert values(source.read(SESSION), "user_id", "device") == [(1, "desktop"), (2, "first")]
 
 
+def test_tasks_of_a_killed_append_are_not_adopted_by_the_next(spark, folder):
+    # Where Hadoop keeps the output of a task that finished in a job that did not.
+    orphan = "_temporary/0/task_202503090000_0001_m_000000"
+    source, lake = folder / "source", Lake(folder / "lake")
+    table(spark, [session(1)], SESSION).write.parquet((source / orphan).uri)
+    lake_with(spark, lake.root / orphan, (1, 0))
+
+    load_batches(table(spark, [batch_row(1, 0)], BATCH), source, folder / "bad", Run(folder, "a"))
+    landing.land(log_of(spark, [create(1, 0)]), lake, DAY)
+    assert (source.read(SESSION).count(), lake.read().count()) == (1, 1)
+
+
 def test_offending_rows_are_written_with_all_their_rules(spark, folder):
     rows = [batch_row(1, 0), batch_row(2, 0, None, "x" * 256)]
     check_batches(table(spark, rows, BATCH), folder / "offenders")

@@ -69,7 +69,7 @@ def test_a_hot_group_is_shared_by_tasks_even_if_all_its_rows_start_together(spar
 def test_salted_join_equals_the_plain_one(spark, how):
     rows = spark.range(600).selectExpr("nullif(if(id < 500, id % 4, id), 3) AS key", "id")
     per_key = spark.range(0, 600, 2).selectExpr("id AS key", "-id AS partner")
-    assert len(HotKeys.of(rows, ["key"]).hashes) == 4
+    assert len(HotKeys.of(rows, ["key"]).sizes) == 4
     assert_same_rows(lookup(rows, per_key, ["key"], how), rows.join(per_key, "key", how))
 
 

@@ -2,7 +2,9 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -14,12 +16,14 @@ from tidemart.plans import (
     analytics_sql,
     changes,
     changes_sql,
+    estimates,
     lake,
     lake_sql,
     landing,
     landing_sql,
     marts,
     marts_sql,
+    predictions,
     staging,
     staging_sql,
     streams,
@@ -144,6 +148,29 @@ def test_plan_equals_its_statement(request, results, plan, data):
     assert_same_rows(results[plan, data].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        landing.lake_incremental_ingest,
+        marts.lake_to_marts,
+        marts.daily_chain_restart,
+        changes.user_identity_clusters,
+        analytics.user_rfm_scores,
+        analytics.product_affinity,
+        analytics.markov_attribution,
+        streams.stream_visits,
+        estimates.approx_heavy_users,
+        predictions.user_segments,
+        predictions.next_product_model,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_empty_tables_give_an_empty_result(spark, tiny_data, tmp_path, plan):
+    for table in Path(tiny_data).glob("*.parquet"):
+        pq.write_table(pq.read_table(table).slice(0, 0), tmp_path / table.name)
+    assert plan(spark, str(tmp_path)).collect() == []
+
+
 def test_snapshot_text_holds_the_returned_fields(spark, awkward_data):
     published = landing.source_snapshot_to_log(spark, awkward_data).toArrow()
     expected = run_sql(awkward_data, landing_sql.SNAPSHOT_FIELDS)

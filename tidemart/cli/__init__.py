@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
 from tidemart.cli.commands import COMMANDS
@@ -9,6 +10,8 @@ from tidemart.cli.options import Arguments, add_options
 from tidemart.session import object_store_settings, start_session
 from tidemart.sources.workspace import temporary_folders
 
+logger = logging.getLogger("tidemart")
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemart", description=__doc__)
@@ -22,9 +25,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and then remove the intermediate tables that it made."""
     given = build_parser().parse_args(argv, namespace=Arguments())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tidemart").setLevel(logging.INFO)
-    settings = object_store_settings(given.s3_endpoint, given.access_key, given.secret_key)
-    given.spark = start_session(f"tidemart {given.command}", settings)
+    logger.setLevel(logging.INFO)
     job, _ = COMMANDS[given.command]
-    with temporary_folders():
-        job(given)
+    try:
+        settings = object_store_settings(given.s3_endpoint, given.access_key, given.secret_key)
+        given.spark = start_session(f"tidemart {given.command}", settings)
+        with temporary_folders():
+            job(given)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        sys.exit(f"tidemart {given.command}: {refusal}")
+    logger.info("finished %s", given.command)

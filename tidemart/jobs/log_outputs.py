@@ -31,7 +31,7 @@ def triage_log(messages: DataFrame, target: Location) -> PartitionedTable:
     `output=quarantine`. Both are written in one pass, and each can be read as a log of its own.
     """
     if target.exists():
-        raise FileExistsError(target.uri)
+        raise FileExistsError(f"{target.uri} exists already")
     outputs = _triage_table(target)
     output = F.when(F.col("status").isin(*USABLE_STATUSES), "clean").otherwise("quarantine")
     outputs.append(classify(messages).withColumn("output", output))

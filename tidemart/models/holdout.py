@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.times import utc_date, utc_midnight
-from tidemart.operators.days import latest_day
+from tidemart.operators.days import latest_day, utc_today
 
 HOLDOUT_DAYS = 14
 
 
 def holdout_start(sessions: DataFrame, days: int = HOLDOUT_DAYS) -> date:
-    """The first of the `days` UTC dates that end with the latest session's."""
-    last = latest_day(sessions, utc_date("session_start"))
-    if last is None:
-        raise ValueError("there are no sessions to learn from")
+    """The first of the `days` UTC dates that end with the latest session's, or else today."""
+    last = latest_day(sessions, utc_date("session_start")) or utc_today()
     return last - timedelta(days=days - 1)
 
 

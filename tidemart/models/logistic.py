@@ -32,7 +32,9 @@ def train_logistic(
             LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4),
         ]
     )
-    pipeline.fit(materialize(combined, "examples")).save(model.uri)
+    # A fixed order of the examples makes the fit repeatable.
+    in_order = combined.sortWithinPartitions(*features, "label")
+    pipeline.fit(materialize(in_order, "examples")).save(model.uri)
 
 
 def with_probability(rows: DataFrame, model: Location) -> DataFrame:

@@ -6,14 +6,17 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tidemart.domain import CALCULATION
 from tidemart.functions.amounts import amount_total
 from tidemart.functions.sessions import has_action, is_cart
+from tidemart.schemas import schema_of
 from tidemart.sources.files import Location
 
 _FEATURES = ["ln(sessions)", "calculation_share", "cart_share", "log1p(amount)"]
-_MODEL = "means array<double>, deviations array<double>, centres array<array<double>>"
+_POINT = ArrayType(DoubleType())
+_MODEL = schema_of(means=_POINT, deviations=_POINT, centres=ArrayType(_POINT))
 
 
 def user_profiles(sessions: DataFrame) -> DataFrame:
@@ -39,9 +42,9 @@ def train(profiles: DataFrame, model: Location, segments: int = 5) -> None:
         k_means = KMeans(k=segments, maxIter=50, tol=0.01, seed=0)
         fitted = k_means.fit(points.select(array_to_vector(points.point).alias("features")))
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    learned = [F.lit(part) for part in (means, deviations, sorted(centres))]
-    row = model.spark.range(1, numPartitions=1).select(*learned)
-    row.toDF("means", "deviations", "centres").write.parquet(model.uri)
+    learned = F.struct(F.lit(means), F.lit(deviations), F.lit(sorted(centres))).cast(_MODEL)
+    one_row = model.spark.range(1, numPartitions=1)
+    one_row.select(learned.alias("model")).select("model.*").write.parquet(model.uri)
 
 
 def assign(profiles: DataFrame, model: Location) -> DataFrame:
@@ -52,7 +55,7 @@ def assign(profiles: DataFrame, model: Location) -> DataFrame:
         sum((own - middle) ** 2 for own, middle in zip(point, centre)) for centre in centres
     ]
     return (
-        profiles.withColumn("distances", F.array(*distances))
+        profiles.withColumn("distances", F.array(*distances).cast("array<double>"))
         .withColumn("segment", F.expr("int(array_position(distances, array_min(distances))) - 1"))
         .drop("distances")
     )

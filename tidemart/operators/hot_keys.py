@@ -3,8 +3,9 @@
 Which keys count as hot decides only how work is spread over tasks, never what a result holds.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # A key that is not among this many largest holds less than 1/4096 of the rows.
 MOST_HOT_KEYS = 4096
 
-# How many rows a key that is just hot puts into the sample from which sizes are estimated.
+# A key that is just hot has about this many rows in the sample, and is split this many ways.
 _SAMPLED_ROWS = 50
+_FEWEST_SHARES = 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -26,11 +28,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, as hashes, and about how many rows they hold."""
+    """The hot values of some key columns: for the hash of each, about how many rows it has."""
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
-    rows: int = 0
+    sizes: Mapping[int, int] = field(default_factory=dict)
+    rows_per_share: float = 1
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -46,16 +48,15 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MOST_HOT_KEYS)
         )
-        sampled = sum(count for _, count in largest)
-        return cls(keys, [key_hash for key_hash, _ in largest], int(sampled / fraction))
+        sizes = {key_hash: int(count / fraction) for key_hash, count in largest}
+        return cls(keys, sizes, limit / _FEWEST_SHARES)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     def holds_row(self) -> Column:
         """Whether a row has one of the hot keys."""
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+        return F.expr(f"{self._hash} IN ({', '.join(f'{key_hash}L' for key_hash in self.sizes)})")
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows with a table that has few rows per key.
@@ -66,15 +67,41 @@ class HotKeys:
         """
         if not self:
             return rows.join(per_key, list(self.keys), how)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(self.holds_row(), 4 * tasks).otherwise(1)
+        salts = self._salts(tasks=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         partners = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(partners, [*self.keys, "_salt"], how).drop("_salt")
 
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
+    def _salts(self, tasks: int) -> Column:
+        """How many salts a row's key gets: more for a larger key, up to a few per task."""
+        entries = ", ".join(
+            f"{key_hash}L, {min(math.ceil(size / self.rows_per_share), 4 * tasks)}"
+            for key_hash, size in self.sizes.items()
+        )
+        return F.when(self.holds_row(), F.expr(f"map({entries})[{self._hash}]")).otherwise(1)
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows with a table of few rows per key, spreading hot keys over many tasks."""
     return HotKeys.of(rows, keys).join(rows, per_key, how)
+
+
+def reduce_per_key(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a chain of aggregations that all group by at least `keys`, in one shuffle.
+
+    Ordinary keys are brought together once, and every step then runs in place. Only the rows of
+    hot keys go the long way, with a partial aggregation and a shuffle for each step.
+    """
+    hot = HotKeys.of(rows, keys)
+    if not hot:
+        return reduce(rows.repartition(*keys))
+    ordinary = rows.where(~hot.holds_row()).repartition(*keys)
+    return reduce(ordinary).union(reduce(rows.where(hot.holds_row())))

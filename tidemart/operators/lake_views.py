@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, LongType
 
 from tidemart.functions.sessions import has_key, is_empty, typed_fields
 from tidemart.functions.times import utc_date
+from tidemart.operators.hot_keys import reduce_per_key
 from tidemart.schemas import LAKE, SESSION, SESSION_FIELDS, SESSION_KEY, SESSION_VALUES, schema_of
 
 DISTINCT_ROW = schema_of(LAKE, copies=LongType())
@@ -41,13 +42,15 @@ def current_versions(lake_rows: DataFrame) -> DataFrame:
     The current version is the one that appeared last. Only a version's first landing counts, so
     a replay cannot bring an old one back; ties go to the greatest row.
     """
-    newest = F.max(F.struct("event_date", *SESSION_VALUES))
-    return (
-        distinct_rows(lake_rows.where(has_key()))
-        .groupBy(*SESSION_KEY)
-        .agg(newest.alias("newest"), F.min("event_date").alias("event_date"))
-        .select(*SESSION_KEY, *[f"newest.{name}" for name in SESSION_VALUES], "event_date")
-    )
+    newest = F.max(F.struct("event_date", *SESSION_VALUES)).alias("newest")
+    first_landed = F.min("event_date").alias("event_date")
+
+    def pick(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*SESSION_FIELDS).agg(first_landed)
+        return versions.groupBy(*SESSION_KEY).agg(newest, first_landed)
+
+    picked = reduce_per_key(lake_rows.where(has_key()), SESSION_KEY, pick)
+    return picked.select(*SESSION_KEY, *[f"newest.{name}" for name in SESSION_VALUES], "event_date")
 
 
 def current_sessions(lake_rows: DataFrame) -> DataFrame:

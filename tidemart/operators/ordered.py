@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidemart.operators.hot_keys import HotKeys, hot_key_rows
+from tidemart.operators.hot_keys import HotKeys
 from tidemart.operators.joins import join_null_safe
 
 # With the limit on hot keys, this bounds the slice summaries that are broadcast.
 MOST_CUTS = 8192
 
-_SLICES_PER_HOT_KEY = 8
 _SLICE = "_slice"
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -129,8 +128,7 @@ def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     the rows crowd in time.
     """
     placed = rows.withColumn("_place", F.when(hot.holds_row(), F.struct(*hot.keys, *order)))
-    wanted = _SLICES_PER_HOT_KEY * hot.rows / hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, min(wanted, MOST_CUTS / 2) / hot.rows)
+    fraction = min(1.0, 1 / hot.rows_per_share, MOST_CUTS / 2 / sum(hot.sizes.values()))
     chosen = placed.where(hot.holds_row()).sample(fraction=fraction, seed=1).limit(MOST_CUTS)
     in_order = F.sort_array(F.collect_list("_place"))
     count, text = chosen.agg(F.count("_place"), F.to_json(in_order, _EXACT_TIMES)).first()
@@ -139,6 +137,6 @@ def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     # A binary search with one projection per step, which Spark compiles into the scan's loop.
     placed = placed.withColumns({"_cuts": cuts, _SLICE: F.when(hot.holds_row(), 0)})
     for bit in reversed(range(count.bit_length())):
-        is_past_cut = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= _place"
-        placed = placed.withColumn(_SLICE, F.expr(f"{_SLICE} + if({is_past_cut}, {2**bit}, 0)"))
+        is_past_cut = f"get(_cuts, {_SLICE} | {2**bit - 1}) <= _place"
+        placed = placed.withColumn(_SLICE, F.expr(f"{_SLICE} | if({is_past_cut}, {2**bit}, 0)"))
     return placed.drop("_place", "_cuts")

@@ -1,12 +1,14 @@
 """Figures from mergeable sketches, whose size does not grow with the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, StringType
 
 from tidemart.functions.times import utc_month
+from tidemart.operators.joins import SideTable
 from tidemart.operators.marts import by_mart
 from tidemart.schemas import AMOUNT, MARTS, schema_of
 from tidemart.sources.workspace import materialize
@@ -19,6 +21,7 @@ _SKETCH_BITS = 14
 # A quantile sketch of this size misses a rank by less than 0.1% of the values.
 _QUANTILE_SKETCH_SIZE = 4096
 
+_MERGE_LANES = 512
 _PAIRING_BLOCKS = 8
 
 
@@ -68,11 +71,13 @@ def amount_quantiles(
     ranks = F.lit([percent / 100 for percent in percents])
     return (
         sessions.where("name_link IS NOT NULL AND purchase_amount IS NOT NULL")
-        .groupBy(utc_month("session_start").alias("session_month"), "name_link")
+        .groupBy(utc_month("session_start").alias("session_month"), "name_link", _lane())
         .agg(
-            F.count("*").alias("quotes"),
             F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.count("*").alias("quotes"),
         )
+        .groupBy("session_month", "name_link")
+        .agg(F.kll_merge_agg_bigint("sketch").alias("sketch"), F.sum("quotes").alias("quotes"))
         .select("*", F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks)))
         .select(
             "session_month",
@@ -87,14 +92,20 @@ def amount_quantiles(
 def heavy_users(lake_rows: DataFrame, min_percent: float = 0.5) -> DataFrame:
     """The users with at least `min_percent` of the rows that have a user.
 
-    A first pass keeps a fixed number of counters, which cannot miss such a user. A second counts
-    the few candidates exactly and everyone else as one group.
+    Such a user is as heavy in at least one part of the rows, where a frequent-items sketch with a
+    fixed number of counters finds them. A second pass counts these candidates exactly and
+    everyone else as one group.
     """
     users = lake_rows.select("user_id").dropna()
-    candidates = users.stat.freqItems(["user_id"], support=min_percent / 200).first()[0]
-    candidate = F.when(F.col("user_id").isin(candidates), F.col("user_id"))
+    most_heavy = math.ceil(100 / min_percent)
+    leaders = F.expr(f"approx_top_k(user_id, {2 * most_heavy}, {30 * most_heavy}) AS leaders")
+    nominated = users.groupBy(_lane()).agg(leaders).selectExpr("explode(leaders.item) AS user_id")
+    candidates = nominated.distinct().selectExpr("user_id", "user_id AS candidate")
     counts = materialize(
-        users.groupBy(candidate.alias("user_id")).agg(F.count("*").alias("approx_rows")),
+        SideTable.of(candidates, "candidates")
+        .join_to(users, ["user_id"], "left")
+        .groupBy(F.col("candidate").alias("user_id"))
+        .agg(F.count("*").alias("approx_rows")),
         "candidate-rows",
     )
     return (
@@ -113,8 +124,10 @@ def audience_overlap(lake_rows: DataFrame) -> DataFrame:
     """
     audiences = materialize(
         lake_rows.where("user_id IS NOT NULL AND traffic_source IS NOT NULL")
+        .groupBy("traffic_source", _lane())
+        .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
         .groupBy("traffic_source")
-        .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users")),
+        .agg(F.theta_union_agg("users", _SKETCH_BITS).alias("users")),
         "audiences",
     )
 
@@ -135,3 +148,8 @@ def audience_overlap(lake_rows: DataFrame) -> DataFrame:
         .select("source_a", "source_b", either.alias("approx_either"), both.alias("approx_both"))
         .withColumn("approx_both", F.least("approx_both", "approx_either"))
     )
+
+
+def _lane() -> Column:
+    """Groups the scan's tasks, so that no single task has to merge a sketch from each of them."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))

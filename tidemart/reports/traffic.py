@@ -1,5 +1,7 @@
 """How many sessions come, from where, when and for how long."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,20 +9,22 @@ from tidemart.domain import CALCULATION
 from tidemart.functions.amounts import amount_total
 from tidemart.functions.flags import first_that_holds
 from tidemart.functions.sessions import has_action, is_bounce, is_cart, length_micros
-from tidemart.functions.times import HOUR, period_number, period_start, utc_date, utc_month
+from tidemart.functions.times import HOUR, micros, period_number, period_start, utc_date, utc_month
 from tidemart.operators.days import fill_days, span
-from tidemart.operators.ordered import OrderedGroups, total
 from tidemart.operators.percentiles import exact_percentiles
-from tidemart.sources.workspace import materialize
 
 # The drill-down's dimensions, each with what it adds to `rolled_up` when it is left out.
 _CUBE_DIMENSIONS = {"traffic_source": 4, "device": 2, "name_link": 1}
 
+# An hour is swept in slices first. However busy one is, it has at most ten million instants.
+_SWEEP_SLICE = timedelta(seconds=10)
+
 
 def segment_cube(sessions: DataFrame) -> DataFrame:
     """Monthly figures for every combination of channel, device and product, with subtotals.
 
-    A user's sessions are added up before they are repeated for the eight levels.
+    A user's sessions are added up and brought together before they are repeated for the eight
+    levels. So the repeated rows are never shuffled, and no user has more than a row per segment.
     """
     per_user = sessions.groupBy(
         utc_month("session_start").alias("session_month"), *_CUBE_DIMENSIONS, "user_id"
@@ -30,23 +34,25 @@ def segment_cube(sessions: DataFrame) -> DataFrame:
         F.count_if(is_cart()).alias("carts"),
         F.sum("purchase_amount").alias("amount"),
     )
-    levels = [
-        ["session_month", *[name for name, bit in _CUBE_DIMENSIONS.items() if not level & bit]]
-        for level in range(2 ** len(_CUBE_DIMENSIONS))
-    ]
-    measures = {
-        "sessions": F.sum("sessions"),
-        "users": F.count_distinct("user_id"),
-        "calculations": F.sum("calculations"),
-        "carts": F.sum("carts"),
-        "cart_rate": F.sum("carts") / F.sum("sessions"),
-        "amount": amount_total("amount"),
+    levels = F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))
+    kept = {
+        name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)")
+        for name, bit in _CUBE_DIMENSIONS.items()
     }
-    cube = per_user.groupingSets(levels, "session_month", *_CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *[measure.alias(name) for name, measure in measures.items()],
+    return (
+        per_user.repartition("session_month", "user_id")
+        .withColumn("rolled_up", F.explode(levels))
+        .withColumns(kept)
+        .groupBy("session_month", "rolled_up", *_CUBE_DIMENSIONS)
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+            F.sum("calculations").alias("calculations"),
+            F.sum("carts").alias("carts"),
+            (F.sum("carts") / F.sum("sessions")).alias("cart_rate"),
+            amount_total("amount").alias("amount"),
+        )
     )
-    return cube.select("session_month", "rolled_up", *_CUBE_DIMENSIONS, *measures)
 
 
 def duration_percentiles(sessions: DataFrame) -> DataFrame:
@@ -85,20 +91,32 @@ def concurrent_sessions(sessions: DataFrame) -> DataFrame:
     steps = (
         spans.selectExpr("stack(2, session_start, 1, 0, session_end, 0, 1) AS (at, opens, closes)")
         .union(carried_over)
-        .withColumn("hour_start", period_start(period_number("at", HOUR), HOUR))
-        .where("opens > 0 OR at > hour_start")
-        .groupBy("hour_start", "at")
+        .where(f"opens > 0 OR unix_micros(at) % {micros(HOUR)} != 0")
+        .groupBy("at")
         .agg(F.sum("opens").alias("opens"), F.expr("sum(opens - closes) AS change"))
+        .withColumn("peak", F.col("change"))
     )
-    swept = (
-        OrderedGroups.of(materialize(steps, "session-steps"), ["hour_start"], ["at"])
-        .looking_back(open_before=total(F.col("change")))
-        .rows.withColumn("now_open", F.expr("open_before + change"))
+    return _swept(_swept(steps, _SWEEP_SLICE), HOUR).selectExpr(
+        "period AS hour_start", "opens AS open_sessions", "peak", "at AS peak_at"
     )
-    return swept.groupBy("hour_start").agg(
-        F.sum("opens").alias("open_sessions"),
-        F.max("now_open").alias("peak"),
-        F.expr("min_by(at, struct(-now_open, at)) AS peak_at"),
+
+
+def _swept(steps: DataFrame, length: timedelta) -> DataFrame:
+    """Combine consecutive steps into one per period.
+
+    A step has a net `change`, and reaches its `peak`, counted from the level before it, `at`.
+    """
+    level_after = F.sum("change").over(Window.partitionBy("period").orderBy("at"))
+    return (
+        steps.withColumn("period", period_start(period_number("at", length), length))
+        .withColumn("height", level_after - F.col("change") + F.col("peak"))
+        .groupBy("period")
+        .agg(
+            F.sum("opens").alias("opens"),
+            F.sum("change").alias("change"),
+            F.max("height").alias("peak"),
+            F.expr("min_by(at, struct(-height, at)) AS at"),
+        )
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemart.operators.log_ranges import EARLIEST, LATEST, Bound, check_bounds, message_range
 from tidemart.schemas import MESSAGE
-from tidemart.sources.files import Location
+from tidemart.sources.files import SMALL_ROW_GROUPS, Location
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -82,7 +82,8 @@ class FolderLog:
                 "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
             }
         )
-        placed.select(*MESSAGE.fieldNames()).write.mode("overwrite").parquet(segment.uri)
+        writer = placed.select(*MESSAGE.fieldNames()).write.options(**SMALL_ROW_GROUPS)
+        writer.mode("overwrite").parquet(segment.uri)
         segment.mark_complete()
 
     def _next_offset(self) -> int:

@@ -3,9 +3,12 @@
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+# For rows that are costly to process, like JSON: lets many tasks share even a single file.
+SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 2**20}
+
 _COMPLETE = "_COMPLETE"
 
 
@@ -72,6 +75,15 @@ class Location:
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.uri).select(*schema.fieldNames())
 
+    def append(self, writer: DataFrameWriter) -> None:
+        """Add a writer's rows to the Parquet files here.
+
+        By default all of a folder's writers share one pending folder, and a commit publishes
+        whatever a killed writer left in it. An attempt number of its own keeps this one apart.
+        """
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        writer.options(**attempt).mode("append").parquet(self.uri)
+
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -84,5 +96,7 @@ class OwnFolder(Location):
         super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").uri)
 
     def remove(self) -> None:
-        system, path = self._hadoop()
-        system.delete(path, True)
+        """Remove the folder, marker first, so that no half-removed folder looks complete."""
+        for location in (self / _COMPLETE, self):
+            system, path = location._hadoop()
+            system.delete(path, True)

@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 from tidemart.sources.files import Location, OwnFolder
 from tidemart.sources.tables import empty_table
 
+# Entries in the folder of a saved rewrite: the partitions left without rows, and its end.
+_EMPTIED = "_EMPTIED"
+_APPLIED = "_APPLIED"
+
 
 class PartitionedTable:
     """A table whose partitions can be appended to, replaced or rewritten one by one."""
@@ -51,7 +55,7 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add files; those that exist stay untouched."""
         self.prepare_write()
-        self._writer(self._declared(rows)).mode("append").parquet(self.root.uri)
+        self.root.append(self._writer(self._declared(rows)))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for. Repeating it repairs a stop."""
@@ -74,12 +78,12 @@ class PartitionedTable:
         if not any((self.root / name).exists() for name in names):
             self.replace(rows)
             return
-        saved = OwnFolder(self._rewrites / "rows", "rewrite")
+        saved = OwnFolder(self._rewrites, "rewrite")
         self._writer(self._declared(rows)).parquet(saved.uri)
         filled = {partition.name for partition in saved.children(self.column)}
         for value, name in zip(values, names):
             if name not in filled:
-                (saved / "_emptied" / str(value)).touch()
+                (saved / _EMPTIED / str(value)).touch()
         saved.mark_complete()
         self._apply(saved)
         saved.remove()
@@ -88,17 +92,17 @@ class PartitionedTable:
         """Check that the table can be written, and complete a rewrite that stopped halfway."""
         if (self.root / "_spark_metadata").exists():
             raise ValueError(f"{self.root.uri} belongs to a stream, which alone may write to it")
-        for saved in (self._rewrites / "rows").children():
-            if saved.is_complete() and not self._applied_marker(saved).exists():
+        for saved in self._rewrites.children():
+            if saved.is_complete() and not (saved / _APPLIED).exists():
                 self._apply(saved)
 
     def _apply(self, saved: Location) -> None:
         if saved.children(self.column):
             # The run that saved the rows may have known more columns than this one does.
             self._replace(self.root.spark.read.parquet(saved.uri))
-        for emptied in (saved / "_emptied").children():
+        for emptied in (saved / _EMPTIED).children():
             self._clear(emptied.name)
-        self._applied_marker(saved).touch()
+        (saved / _APPLIED).touch()
 
     def _replace(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -110,9 +114,6 @@ class PartitionedTable:
             no_rows = empty_table(self.root.spark, self.schema).drop(self.column)
             no_rows.write.mode("overwrite").parquet(partition.uri)
 
-    def _applied_marker(self, saved: Location) -> Location:
-        return self._rewrites / "applied" / saved.name
-
     def _partition_name(self, value: date | int | str) -> str:
         return f"{self.column}={value}"
 

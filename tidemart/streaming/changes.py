@@ -48,14 +48,21 @@ def maintain_replica(messages: DataFrame, root: Location, runner: Runner) -> Str
     return runner.start(messages.writeStream.foreachBatch(merge))
 
 
-def pass_once(messages: DataFrame, clean_log: Location, runner: Runner) -> StreamingQuery:
+def pass_once(
+    messages: DataFrame, clean_log: Location, runner: Runner, lanes: int = 64
+) -> StreamingQuery:
     """Append one delivery of each change, with its original bytes, to a clean log.
 
     A copy may come at any later time, so the state keeps an entry for every change ever passed.
+    Copies are first thinned out in several `lanes`, so that a flood of one change does not pile
+    up in one task. Where that cannot happen, a single lane halves the state and the shuffles.
     """
+    identity = [*SESSION_KEY, "lsn", "op"]
     changes = delivered_changes(messages, KEY_ONLY).select(*CLEAN_MESSAGE.fieldNames())
-    passed = changes.dropDuplicates([*SESSION_KEY, "lsn", "op"])
-    return runner.start(appending(passed, clean_log), LARGE_STATE)
+    if lanes > 1:
+        in_lanes = changes.withColumn("lane", F.pmod(F.hash(*POSITION_FIELDS), F.lit(lanes)))
+        changes = in_lanes.dropDuplicates([*identity, "lane"]).drop("lane")
+    return runner.start(appending(changes.dropDuplicates(identity), clean_log), LARGE_STATE)
 
 
 def price_alerts(messages: DataFrame, factors: Mapping[str, int] = PRICE_FACTORS) -> DataFrame:

@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemart.sources.files import Location
-
-# Small row groups let many tasks share a delivery that consists of few files.
-_ROW_GROUP_BYTES = 2 * 2**20
+from tidemart.sources.files import SMALL_ROW_GROUPS, Location
 
 
 def deliveries(
@@ -26,7 +23,7 @@ def deliveries(
     period = F.width_bucket(seconds, F.lit(first), F.lit(last), count)
     waiting, inbox = folder / "waiting", folder / "inbox"
     writer = rows.withColumn("period", period).write.partitionBy("period")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.uri)
+    writer.options(**SMALL_ROW_GROUPS).parquet(waiting.uri)
     (inbox / "_OPEN").touch()
     for number in range(1, count + 1):
         for file in (waiting / f"period={number}").children("part-"):
