@@ -82,6 +82,7 @@ def test_kafka_bounds_become_connector_options(spark):
     assert json.loads(options["startingOffsets"]) == {"sessions": {"0": -2, "1": 7}}
     assert options["endingTimestamp"] == "1741478401500"
     assert (options["subscribe"], options["minPartitions"]) == ("sessions", "99")
+    assert log.read_options({}, LATEST)["startingOffsets"] == EARLIEST
     with pytest.raises(ValueError, match="after the end"):
         log.read_options({0: 2}, {0: 1})
 

@@ -86,7 +86,8 @@ def test_source_commands(run, rows_in):
     run(f"publish-snapshot {source} --log TMP/log --state TMP/runs --run b")
     run("read-log --log TMP/log --output TMP/text")
     run(f"load-database {source} --database jdbc:derby:TMP/db;create=true --quarantine TMP/long")
-    assert rows_in("text") == rows_in("source") > 0
+    run("publish-database --database jdbc:derby:TMP/db --log TMP/db-log --state TMP/runs --run c")
+    assert rows_in("text") == rows_in("db-log") == rows_in("source") > 0
     for name in ("stream-visits", "stream-quotes"):
         run(f"{name} {source} --target TMP/{name} --checkpoint TMP/{name}-progress")
         assert rows_in(name) > 0

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tests.rows import day, image, table
 from tidemart.operators.changes import delivered_changes
 from tidemart.operators.envelope import after_images
 from tidemart.operators.log_ranges import message_range
-from tidemart.plans import analytics, marts
-from tidemart.schemas import MESSAGE
+from tidemart.plans import analytics, lake, marts
+from tidemart.schemas import LAKE, MESSAGE
+from tidemart.sources.lake import Lake
 from tidemart.sources.tables import open_log
 
 
@@ -39,6 +41,13 @@ def test_a_single_mart_reads_its_own_column_only(spark, tiny_data, physical_plan
     assert "ReadSchema: struct<device:string,event_date:date>" in plan
 
 
+def test_a_partitioned_data_folder_is_read_in_place(spark, folder):
+    rows = table(spark, [image(event_date=day(offset)) for offset in (0, 1)], LAKE)
+    Lake(folder / "lake_sessions.parquet").append(rows)
+    [file] = lake.lake_day_scan(spark, folder.uri).inputFiles()
+    assert f"{folder.uri}/lake_sessions.parquet/event_date={day(1)}/" in file
+
+
 def test_landing_does_not_shuffle(messages, physical_plan):
     assert "Exchange" not in physical_plan(after_images(messages))
 

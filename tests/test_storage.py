@@ -13,6 +13,7 @@ from tidemart.jobs.staging import load_database, read_staging_table, staging_tab
 from tidemart.operators.marts import conform
 from tidemart.plans.scratch import scratch_database
 from tidemart.schemas import DEVICE, LAKE, PURCHASES, SESSION
+from tidemart.sources.database import Database
 from tidemart.sources.dialects import TableSpec, dialect_for
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
@@ -118,6 +119,21 @@ def test_database_keeps_every_value_and_sets_long_ones_aside(spark, folder):
         database.append(table(spark, fitting[:1], SESSION), staging_table(name), 10, 1)
 
 
+def test_a_task_that_commits_twice_doubles_no_mart_row(spark, monkeypatch):
+    marts = MartDatabase(*scratch_database(spark))
+    append, repeats = Database.append, iter([2, 1, 2, 2, 2])
+
+    def append_repeatedly(*args) -> None:
+        for _ in range(next(repeats)):
+            append(*args)
+
+    monkeypatch.setattr(Database, "append", append_repeatedly)
+    marts.append(DEVICE, device_rows(spark, (DAY, "first", 1)))
+    with pytest.raises(RuntimeError, match="wrong row count"):
+        marts.replace_days(DEVICE, device_rows(spark, (DAY, "second", 2)), [DAY])
+    assert values(marts.read(DEVICE)) == [(DAY, "first", 1)]
+
+
 def test_table_definitions_for_other_databases(spark):
     staging = dialect_for("jdbc:postgresql://db.invalid/").create_table(staging_table("s.sessions"))
     assert '"session_id" VARCHAR(255) NOT NULL' in staging

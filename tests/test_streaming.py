@@ -85,6 +85,20 @@ def test_marts_follow_a_streamed_lake_and_an_idle_start_adds_nothing(spark, fold
         lake.append(lake.read())
 
 
+def test_a_stream_with_an_interval_keeps_landing_what_arrives(spark, folder):
+    log = FolderLog(folder / "log", files_per_batch=1)
+    lake = Lake(folder / "lake", keep_positions=True)
+    log.publish(log_of(spark, [change("c", 1, image(1))]), "early")
+    query = land_messages(log.read_stream(), lake, Runner(folder / "checkpoint", "1 second"))
+    try:
+        query.processAllAvailable()
+        log.publish(log_of(spark, [change("c", 2, image(2))]), "late")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(lake.read(), "user_id") == [1, 2]
+
+
 def test_upserts_across_compactions_equal_a_dictionary(spark, folder):
     schema = StructType.fromDDL("key int, value int")
     stored, expected = UpsertTable(folder, schema, ["key"], compact_every=3), {}

@@ -66,6 +66,14 @@ def publish_snapshot(given: Arguments) -> None:
     publishing.publish_snapshot(rows, log, given.open_run(), given.table, schema, given.key)
 
 
+@command("database table log state run connections")
+def publish_database(given: Arguments) -> None:
+    """Publish the session table of a database as snapshot messages."""
+    database = given.open_database(given.database)
+    rows = staging.read_staging_table(database, given.table, given.connections)
+    publishing.publish_snapshot(rows, given.open_log(), given.open_run(), given.table)
+
+
 @command("log start end output")
 def read_log(given: Arguments) -> None:
     """Show a range of the log as text."""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.operators.joins import SideTable, join_null_safe
+from tidemart.operators.joins import SideTable
 
 # Histogram bins are about 1/256 of their values wide, whatever the scale of the values.
 _BINS_PER_LOG_UNIT = 256
@@ -28,16 +28,19 @@ def exact_percentiles(
     """
     magnitude = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _BINS_PER_LOG_UNIT)
     binned = rows.withColumn("_bin", magnitude * F.signum(value).cast("long"))
-    wanted = SideTable.of(_wanted_bins(binned, groups, value, percents, sums), "percentile-bins")
+    # As fields of a struct, null labels match each other in the join.
+    cell = F.struct(*groups, "_bin").alias("_cell")
+    bins = _wanted_bins(binned, groups, value, percents, sums)
+    wanted = SideTable.of(bins.select(cell, "_size", "_below", *sums), "percentile-bins")
 
-    in_bin = Window.partitionBy(*groups, "_bin").orderBy(value)
+    in_bin = Window.partitionBy("_cell").orderBy(value)
     ranked = (
-        join_null_safe(binned.select(*groups, "_bin", value), wanted.hinted, [*groups, "_bin"])
+        wanted.join_to(binned.select(cell, value), ["_cell"])
         .groupBy(*wanted.rows.columns, value)
         .agg(F.count(value).alias("_copies"))
         .withColumn("_reached", F.col("_below") + F.sum("_copies").over(in_bin))
     )
-    return ranked.groupBy(*groups, *sums).agg(
+    return ranked.groupBy(*[f"_cell.{name}" for name in groups], *sums).agg(
         *[
             F.expr(f"min({value}) FILTER (WHERE _reached * 100 >= _size * {percent})").alias(name)
             for name, percent in percents.items()
@@ -70,4 +73,4 @@ def _wanted_bins(
         for percent in percents.values()
     ]
     wanted = reduce(operator.or_, holds_position, F.expr("_size = 0"))
-    return histogram.where(wanted).drop("_values")
+    return histogram.where(wanted)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemart.jobs.lake_upkeep import build_current_sessions, deduplicate, purge_deleted
 from tidemart.operators.lake_views import typed_view
-from tidemart.plans.scratch import copy_of_lake, run_date
+from tidemart.plans.scratch import copy_of_lake, lake_by_day
 from tidemart.reports import lake_audit
 from tidemart.sources.tables import read_lake, read_messages, read_sessions
 from tidemart.sources.workspace import new_folder
@@ -13,8 +13,8 @@ from tidemart.sources.workspace import new_folder
 
 def lake_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the lake's last day, read from that day's partition alone."""
-    lake = copy_of_lake(data_dir, new_folder(spark, "lake"))
-    return lake.read_days([run_date(read_lake(spark, data_dir), "event_date")])
+    lake = lake_by_day(data_dir, new_folder(spark, "lake"))
+    return lake.read_days(lake.days()[-1:])
 
 
 def lake_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:

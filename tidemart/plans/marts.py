@@ -16,7 +16,7 @@ from tidemart.operators.marts import (
     mart_totals,
     sql_mart,
 )
-from tidemart.plans.scratch import copy_of_lake, copy_of_source, run_date, scratch_database
+from tidemart.plans.scratch import copy_of_source, lake_by_day, scratch_database
 from tidemart.reports import mart_audit
 from tidemart.reports.users import without_robots
 from tidemart.schemas import ACTION, DEVICE, MARTS, PURCHASES, TRAFFIC
@@ -65,8 +65,8 @@ def mart_purchases_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four marts after the daily mart job has run for the lake's last day."""
     folder = new_folder(spark, "daily-marts")
-    lake, marts = copy_of_lake(data_dir, folder / "lake"), MartFolder(folder / "marts")
-    append_marts(lake.read_days([run_date(read_lake(spark, data_dir), "event_date")]), marts)
+    lake, marts = lake_by_day(data_dir, folder / "lake"), MartFolder(folder / "marts")
+    append_marts(lake.read_days(lake.days()[-1:]), marts)
     return stored_totals(marts)
 
 

@@ -11,7 +11,7 @@ from tidemart.operators.days import latest_day, utc_today
 from tidemart.sources.database import Database
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
-from tidemart.sources.tables import read_lake, read_sessions
+from tidemart.sources.tables import lake_location, read_lake, read_sessions
 from tidemart.sources.workspace import runs_in_one_process
 
 DATABASE_SETTING = "spark.tidemart.database"
@@ -40,6 +40,12 @@ def copy_of_lake(data_dir: str, target: Location) -> Lake:
     return lake
 
 
+def lake_by_day(data_dir: str, target: Location) -> Lake:
+    """A lake to read days from: the data folder's own if it is partitioned, else a copy."""
+    stored = Lake(lake_location(target.spark, data_dir))
+    return stored if stored.days() else copy_of_lake(data_dir, target)
+
+
 def scratch_database(spark: SparkSession) -> tuple[Database, str]:
     """A database to create tables in, and an unused prefix for their names.
 

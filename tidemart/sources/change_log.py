@@ -131,8 +131,8 @@ class KafkaLog:
         return self._options(
             subscribe=self.topic,
             startingOffsetsByTimestampStrategy=LATEST,
-            **self._bound_option("starting", start),
-            **self._bound_option("ending", end),
+            **self._bound_option("starting", start or EARLIEST),
+            **self._bound_option("ending", end or LATEST),
         )
 
     def _bound_option(self, side: str, bound: Bound) -> dict[str, str]:

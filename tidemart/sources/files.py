@@ -42,6 +42,11 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in system.listStatus(path))
         return [self / name for name in names if name.startswith(prefix)]
 
+    def count_files(self) -> int:
+        """The number of Parquet files directly in this folder."""
+        system, pattern = (self / "*.parquet")._hadoop()
+        return len(system.globStatus(pattern))
+
     def size(self) -> int:
         """The bytes of all files here."""
         system, path = self._hadoop()

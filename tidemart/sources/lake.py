@@ -44,3 +44,11 @@ class Lake(PartitionedTable):
         if not self.root.exists():
             raise FileNotFoundError(f"there is no lake at {self.root.uri}")
         return self.read_partitions(days)
+
+    def read_since(self, first: date) -> DataFrame:
+        """The rows of `first` and all later days; none before the first write."""
+        return self.read_partitions([day for day in self.days() if day >= first])
+
+    def days(self) -> list[date]:
+        """The days that have a partition, in order."""
+        return [date.fromisoformat(day) for day in self.partitions()]

@@ -39,9 +39,13 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_log(spark, data_dir).read()
 
 
+def lake_location(spark: SparkSession, data_dir: str) -> Location:
+    return table_location(spark, data_dir, "lake_sessions")
+
+
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that earlier runs landed."""
-    return table_location(spark, data_dir, "lake_sessions").read(LAKE)
+    return lake_location(spark, data_dir).read(LAKE)
 
 
 def read_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
