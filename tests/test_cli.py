@@ -5,7 +5,7 @@ import shlex
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import at
+from tests.rows import at, values
 from tidemart.cli import build_parser, main
 from tidemart.cli.commands import COMMANDS
 from tidemart.cli.options import Arguments, bound
@@ -15,7 +15,7 @@ from tidemart.plans.scratch import copy_of_source
 from tidemart.sources.change_log import KafkaLog
 from tidemart.sources.database import Database
 from tidemart.sources.marts import MartDatabase, MartFolder
-from tidemart.sources.tables import read_messages
+from tidemart.sources.tables import read_messages, read_sessions
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,25 @@ def test_lake_commands(run, rows_in, folder, tiny_data, tmp_path):
     assert rows_in("backfilled") > rows_in("own") == 1
 
 
+def test_audit_and_reach_of_a_day_that_was_processed_twice(spark, run, tmp_path):
+    run("land --log LOG --lake TMP/lake --run-date 2025-05-01")
+    for _ in range(2):
+        run("build-marts --lake TMP/lake --marts TMP/marts --run-date 2025-05-01")
+        run("summarise-users --lake TMP/lake --summaries TMP/sketches --run-date 2025-05-01")
+    run("audit-marts --lake TMP/lake --marts TMP/marts --output TMP/audit")
+    run("reach --summaries TMP/sketches --output TMP/reach")
+    assert values(spark.read.parquet(f"{tmp_path}/audit"), "status") == ["doubled"]
+    assert set(values(spark.read.parquet(f"{tmp_path}/reach"), "active_days")) == {1}
+
+
+def test_restoring_to_before_the_log_gives_the_source_table(spark, run, tiny_data, tmp_path):
+    restore = "restore --log LOG --source DATA/action_users.parquet --output TMP/table"
+    with pytest.raises(SystemExit, match="has no zone"):
+        run(f"{restore} --instant 2025-01-01T00:00:00")
+    run(f"{restore} --instant 2025-01-01T00:00:00Z")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), read_sessions(spark, tiny_data))
+
+
 def test_monitor_fails_until_the_stream_has_landed_the_log(run):
     monitor = "monitor-landing --log LOG --lake TMP/lake --target TMP/readings"
     with pytest.raises(SystemExit, match="behind"):
@@ -153,3 +172,5 @@ def test_incremental_landing_queries_and_models(run, rows_in, capsys):
     run(f"train {model} --cutoff 2025-03-18")
     run(f"score {model}")
     assert "name_link" in capsys.readouterr().out
+    run("forecast --source DATA/action_users.parquet --cutoff 2025-04-01")
+    assert "2025-04-14" in capsys.readouterr().out

@@ -148,7 +148,7 @@ def test_stale_copies_have_no_effect_and_keys_can_return(spark):
 
 
 def test_drift_lists_direct_members_by_json_type(spark):
-    members = '"user_id":"7","device":1,"device":"x","a.b":{"deep":1},"\\u00e9":[1e999],"":null'
+    members = '"user_id":"7","device":1,"device":"x","a.b":{"x":1,"x":2},"\\u00e9":[1e999],"":null'
     drift = schema_drift(log_of(spark, [with_after(members)]))
     assert values(drift, "field_name", "json_type", "messages", "status") == [
         ("", "null", 1, "new_field"),

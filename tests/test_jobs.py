@@ -244,8 +244,21 @@ def test_merging_and_correcting_again_changes_nothing(spark, folder):
     update = change("u", 1, image(1, device=None), image(1))
     messages = log_of(spark, [update, change("d", 2, before=image(2)), update])
     for _ in range(2):
-        replica = log_outputs.merge_into_replica(messages, folder / "replica", seed)
-        assert values(replica.read(), "user_id", "device") == [(1, None), (3, "desktop")]
+        log_outputs.merge_into_replica(messages, folder / "replica", seed)
+        replica = log_outputs.read_replica(folder / "replica")
+        assert values(replica, "user_id", "device") == [(1, None), (3, "desktop")]
         corrections = log_outputs.write_corrections(messages, folder / "corrections").read()
         by_device = values(corrections.where("mart = 'device'"), "label", "row_count")
         assert by_device == [(None, 1), ("desktop", -2)]
+
+
+def test_stale_copies_that_outlive_newer_changes_leave_the_replica_alone(spark, folder):
+    stale = [change("c", 1, image(user, device="old")) for user in (1, 2)]
+    newer = [change("u", 2, image(1, device="new")), change("d", 2, before=image(2))]
+
+    def merge(messages: list) -> list[tuple]:
+        log_outputs.merge_into_replica(log_of(spark, messages), folder, table(spark, [], SESSION))
+        return values(log_outputs.read_replica(folder), "user_id", "device")
+
+    assert merge(stale + newer) == merge(stale) == [(1, "new")]
+    assert merge([change("c", 3, image(2, device="back"))]) == [(1, "new"), (2, "back")]

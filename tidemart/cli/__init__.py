@@ -14,6 +14,7 @@ logger = logging.getLogger("tidemart")
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tidemart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in COMMANDS.items():

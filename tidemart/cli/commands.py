@@ -8,9 +8,13 @@ from pathlib import Path
 from tidemart.cli.options import MARTS_BY_NAME, Arguments
 from tidemart.jobs import chains, lake_upkeep, landing, log_outputs, marts, publishing, staging
 from tidemart.models import cart_propensity, next_product, quote_amount, return_propensity, segments
+from tidemart.models.forecast import forecast_traffic
 from tidemart.operators.days import days_from, utc_today
 from tidemart.operators.log_ranges import as_text
+from tidemart.operators.replica import table_as_of
 from tidemart.plans.catalog import all_plans
+from tidemart.reports import estimates
+from tidemart.reports.mart_audit import consistency
 from tidemart.schemas import BATCH, LAKE, SESSION
 from tidemart.sources.change_log import FolderLog
 from tidemart.sources.marts import MartFolder
@@ -123,6 +127,26 @@ def backfill_marts(given: Arguments) -> None:
     marts.backfill_marts(given.open_lake().read(), given.open_marts(), given.since, given.through)
 
 
+@command("lake marts output")
+def audit_marts(given: Arguments) -> None:
+    """List the days on which the stored marts are missing, partial, doubled or wrong."""
+    days = consistency(marts.stored_totals(given.open_marts()), given.open_lake().read())
+    given.deliver(days.where("status != 'ok'").orderBy("load_date"))
+
+
+@command("lake summaries run-date")
+def summarise_users(given: Arguments) -> None:
+    """Add one lake day's user sketches to the stored summaries."""
+    rows = given.open_lake().read_days([given.day()])
+    given.at(given.summaries).append(estimates.user_summaries(rows).write)
+
+
+@command("summaries output")
+def reach(given: Arguments) -> None:
+    """Estimate each product's weekly, monthly and overall users from the stored summaries."""
+    given.deliver(estimates.reach(given.at(given.summaries).read(estimates.USER_SUMMARY)))
+
+
 @command("batches source quarantine log lake marts state run first last stop-after")
 def run_chain(given: Arguments) -> None:
     """Take a range of batch dates through source table, folder log and lake to the marts."""
@@ -177,13 +201,19 @@ def compact_log(given: Arguments) -> None:
     log_outputs.compact_log(given.open_log().read(), given.at(given.target), retention)
 
 
-@command("log source target")
+@command("log source target start end")
 def merge_replica(given: Arguments) -> None:
-    """Merge the log into a replica that starts as the source table."""
-    messages = given.open_log().read()
+    """Merge a range of the log into a replica that starts as the source table."""
+    messages = given.open_log().read(given.start, given.end)
     log_outputs.merge_into_replica(messages, given.at(given.target), given.read_sessions())
 
 
+@command("log source instant output")
+def restore(given: Arguments) -> None:
+    """Rebuild the source table as it stood at an instant, from its state before the log."""
+    given.deliver(table_as_of(given.open_log().read(), given.read_sessions(), given.instant))
+
+
 @command("log target")
 def write_history(given: Arguments) -> None:
     """Store every version of every session."""
@@ -313,6 +343,12 @@ def score(given: Arguments) -> None:
         given.deliver(_SESSION_MODELS[given.model].score(sessions, cutoff, saved))
 
 
+@command("source cutoff output")
+def forecast(given: Arguments) -> None:
+    """Forecast two weeks of daily sessions per channel and product."""
+    given.deliver(forecast_traffic(given.read_sessions(), given.cutoff or utc_today()))
+
+
 @command("name data-dir output")
 def query(given: Arguments) -> None:
     """Run a ready-made report or trial run over a data folder."""

@@ -27,13 +27,18 @@ MARTS_BY_NAME = {mart.name: mart for mart in MARTS}
 _KAFKA = "kafka://"
 
 
+def instant(text: str) -> datetime:
+    """An ISO time from its text."""
+    return datetime.fromisoformat(text.replace("Z", "+00:00"))
+
+
 def bound(text: str) -> Bound:
     """A bound of a log range from its text: a keyword, offsets as JSON, or an ISO time."""
     if text in (EARLIEST, LATEST):
         return text
     if text.startswith("{"):
         return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
-    return datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return instant(text)
 
 
 def _needed(purpose: str, **details) -> dict:
@@ -55,6 +60,7 @@ _OPTIONS = {
     "triaged": _needed("folder that triage-log wrote"),
     "lake": _needed("folder of the lake"),
     "marts": _needed("folder of the mart tables, or the JDBC address of their database"),
+    "summaries": _needed("folder of the daily user summaries"),
     "database": _needed("JDBC address of the database"),
     "target": _needed("folder to write to"),
     "state": _needed("folder in which progress is recorded"),
@@ -64,6 +70,7 @@ _OPTIONS = {
     "run": _needed("name of the run; starting it again resumes it"),
     "first": _needed("first date", **_DATE),
     "last": _needed("last date", **_DATE),
+    "instant": _needed("a time with a zone", type=instant),
     "mart": _needed("which mart", choices=MARTS_BY_NAME),
     "name": _needed("one of: %(choices)s", choices=all_plans(), metavar="NAME"),
     "model": _needed("which model", choices=["cart", "price", "return", "product", "segments"]),
@@ -107,6 +114,7 @@ _EVERYWHERE = ["s3-endpoint", "access-key", "secret-key"]
 
 
 def add_options(parser: argparse.ArgumentParser, names: Sequence[str]) -> None:
+    """Give a command the named options, their companions and those that all commands have."""
     companions = [other for name in names for other in _COMPANIONS.get(name, [])]
     for name in [*names, *companions, *_EVERYWHERE]:
         parser.add_argument(f"--{name}", **_OPTIONS[name])

@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemart.functions.times import DAY
-from tidemart.operators.changes import (
-    USABLE_STATUSES,
-    apply_changes,
-    classify,
-    last_changes,
-    rewrapped,
-)
+from tidemart.operators.changes import USABLE_STATUSES, classify, rewrapped
 from tidemart.operators.history import HISTORY, version_history
 from tidemart.operators.log_upkeep import compacted
 from tidemart.operators.marts import TOTALS, mart_corrections
-from tidemart.schemas import MESSAGE, SESSION, schema_of
+from tidemart.operators.replica import REPLICA, live_sessions, merged, seeded
+from tidemart.schemas import MESSAGE, schema_of
 from tidemart.sources.files import Location
 from tidemart.sources.partitioned import PartitionedTable
 from tidemart.sources.versioned import VersionedTable
-from tidemart.sources.workspace import materialize
 
 
 def triage_log(messages: DataFrame, target: Location) -> PartitionedTable:
@@ -60,16 +54,18 @@ def compact_log(
     kept.sortWithinPartitions("msg_offset", "msg_partition").write.parquet(target.uri)
 
 
-def merge_into_replica(messages: DataFrame, root: Location, seed: DataFrame) -> VersionedTable:
-    """Apply the log's inserts, updates and deletes to the replica, as one new version.
+def merge_into_replica(messages: DataFrame, root: Location, seed: DataFrame) -> None:
+    """Apply the inserts, updates and deletes of any part of the log, as one new version.
 
-    The first merge starts from `seed`, the source table just before the log begins. Later ones
-    need the whole retained log too: a part of it could end in a stale copy of an old change.
+    The first merge starts from `seed`, the source table just before the log begins.
     """
-    replica = VersionedTable(root, SESSION)
-    sessions = replica.read() if replica.current() else seed
-    replica.commit(apply_changes(sessions, materialize(last_changes(messages), "last-changes")))
-    return replica
+    table = VersionedTable(root, REPLICA)
+    table.commit(merged(table.read() if table.current() else seeded(seed), messages))
+
+
+def read_replica(root: Location) -> DataFrame:
+    """The sessions of the stored replica."""
+    return live_sessions(VersionedTable(root, REPLICA).read())
 
 
 def write_history(messages: DataFrame, root: Location) -> VersionedTable:

@@ -12,17 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.functions.sessions import typed_fields
 from tidemart.functions.times import instant_from_millis
 from tidemart.operators.envelope import change_payload, decode
-from tidemart.schemas import (
-    MESSAGE,
-    POSITION_FIELDS,
-    SESSION_FIELDS,
-    SESSION_KEY,
-    SESSION_TEXT,
-    SESSION_VALUES,
-)
+from tidemart.schemas import MESSAGE, POSITION_FIELDS, SESSION_KEY, SESSION_TEXT, SESSION_VALUES
 
 # Enough of a row image for jobs that do not look at values.
 KEY_ONLY = StructType([SESSION_TEXT[name] for name in SESSION_KEY])
@@ -131,10 +123,3 @@ def deleted_keys(messages: DataFrame) -> DataFrame:
     """The keys whose last change is a delete."""
     keys = delivered_changes(messages, KEY_ONLY).groupBy(*SESSION_KEY)
     return keys.agg(F.max_by("op", precedence()).alias("op")).where("op = 'd'").drop("op")
-
-
-def apply_changes(sessions: DataFrame, last: DataFrame) -> DataFrame:
-    """A typed session table after the `last_changes` of a log; unreadable values become null."""
-    untouched = sessions.join(last.select(*SESSION_KEY), SESSION_KEY, "anti")
-    written = last.where("NOT is_deleted").withColumns(typed_fields()).select(*SESSION_FIELDS)
-    return untouched.unionByName(written)

@@ -83,8 +83,9 @@ def change_payload(row_schema: StructType = SESSION_TEXT) -> StructType:
 def decode(messages: DataFrame, payload: StructType) -> DataFrame:
     """Add the column `envelope`, a struct with the declared parts of the message's `payload`.
 
-    It is null unless the value is one well-formed UTF-8 JSON object. Parts that are missing or
-    have another type are null, and a number in a text field keeps its digits. No value fails.
+    It is null unless the value is one well-formed UTF-8 JSON object, nested less than about 1,000
+    levels deep. Parts that are missing or have another type are null, and a number in a text
+    field keeps its digits. No value makes a job fail.
 
     Nearly all messages are parsed once. Spark's parser salvages parts of malformed text and
     rewrites numbers (1200.50 as 1200.5), so a message that it complained about, or that has a

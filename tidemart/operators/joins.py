@@ -33,6 +33,7 @@ class SideTable:
 
     @classmethod
     def at(cls, location: Location, schema: StructType) -> "SideTable":
+        """Measure a table that is already stored."""
         limit = location.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return cls(location.read(schema), location.size() <= int(limit))
 

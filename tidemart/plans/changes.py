@@ -7,6 +7,7 @@ from tidemart.jobs import log_outputs
 from tidemart.operators import history, log_upkeep
 from tidemart.operators.changes import delivered_changes, latest_state
 from tidemart.operators.identity import identity_clusters
+from tidemart.operators.replica import table_as_of
 from tidemart.plans.scratch import last_midnight
 from tidemart.reports.schema_drift import schema_drift
 from tidemart.schemas import MESSAGE, POSITION_FIELDS, SESSION_KEY
@@ -36,8 +37,9 @@ def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_merge_into_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica of the source table after merging the log into it."""
-    messages, sessions = read_messages(spark, data_dir), read_sessions(spark, data_dir)
-    return log_outputs.merge_into_replica(messages, new_folder(spark, "replica"), sessions).read()
+    root, seed = new_folder(spark, "replica"), read_sessions(spark, data_dir)
+    log_outputs.merge_into_replica(read_messages(spark, data_dir), root, seed)
+    return log_outputs.read_replica(root)
 
 
 def cdc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def cdc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table as it stood at the log's last midnight."""
     messages = read_messages(spark, data_dir)
-    return history.table_as_of(messages, read_sessions(spark, data_dir), last_midnight(messages))
+    return table_as_of(messages, read_sessions(spark, data_dir), last_midnight(messages))
 
 
 def cdc_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:

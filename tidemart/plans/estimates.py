@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.reports import estimates
 from tidemart.sources.tables import read_lake, read_sessions
-from tidemart.sources.versioned import VersionedTable
 from tidemart.sources.workspace import new_folder
 
 
@@ -15,9 +14,9 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's weekly, monthly and overall reach, from stored daily summaries."""
-    summaries = VersionedTable(new_folder(spark, "user-summaries"), estimates.USER_SUMMARY)
-    summaries.commit(estimates.user_summaries(read_lake(spark, data_dir)))
-    return estimates.reach(summaries.read())
+    summaries = new_folder(spark, "user-summaries")
+    summaries.append(estimates.user_summaries(read_lake(spark, data_dir)).write)
+    return estimates.reach(summaries.read(estimates.USER_SUMMARY))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,18 @@ def utc(instant: str) -> str:
 
 
 def day_of(instant: str) -> str:
+    """The UTC date of an instant."""
     return f"{utc(instant)}::DATE"
 
 
 def amount_in(text: str) -> str:
+    """The amount that a text holds, if it is readable."""
     number = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
     return f"if(regexp_full_match({text}, '{number}'), try_cast({text} AS DECIMAL(18, 2)), NULL)"
 
 
 def time_in(text: str) -> str:
+    """The instant that a text holds, if it is readable."""
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
     return utc(f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS TIMESTAMPTZ), NULL)")
 

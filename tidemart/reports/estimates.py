@@ -46,15 +46,18 @@ def user_summaries(lake_rows: DataFrame) -> DataFrame:
 
 
 def reach(summaries: DataFrame) -> DataFrame:
-    """Each product's estimated users per week, per month and overall, from `user_summaries`."""
+    """Each product's estimated users per week, per month and overall, from `user_summaries`.
+
+    Summaries merge like sets, so a day that was summarised twice counts once.
+    """
     periods = """stack(3, 'week', trunc(event_date, 'week'),
                           'month', trunc(event_date, 'month'),
                           'all', NULL) AS (grain, period_start)"""
     return (
-        summaries.selectExpr("name_link", "users", periods)
+        summaries.selectExpr("*", periods)
         .groupBy("name_link", "grain", "period_start")
         .agg(
-            F.count("*").alias("active_days"),
+            F.size(F.collect_set("event_date")).alias("active_days"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
         )
     )

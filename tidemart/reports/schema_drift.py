@@ -7,6 +7,8 @@ from pyspark.sql.types import MapType, StringType, VariantType
 from tidemart.functions.flags import first_that_holds
 from tidemart.operators.envelope import decode
 from tidemart.schemas import SESSION_FIELDS, schema_of
+from tidemart.session import using_settings
+from tidemart.sources.workspace import materialize
 
 _JSON_TYPE = """
     CASE substring_index(schema_of_variant(value), '<', 1)
@@ -29,7 +31,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         {"new_field": ~F.col("field_name").isin(SESSION_FIELDS), "ok": F.expr(declared)},
         otherwise="wrong_type",
     )
-    return (
+    seen = (
         decode(messages, schema_of(after=MapType(StringType(), VariantType())))
         .selectExpr("msg_time", "envelope.payload.after")
         .withColumn("names", F.map_keys("after"))
@@ -42,5 +44,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
-        .withColumn("status", status)
     )
+    # By default Spark gives up on a whole image if an object inside it repeats a name.
+    with using_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(seen, "fields-seen").withColumn("status", status)

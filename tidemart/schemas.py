@@ -74,6 +74,7 @@ class Mart:
 
     @property
     def schema(self) -> StructType:
+        """The columns and types of the mart's table."""
         columns = {self.label_column: StringType(), self.count_column: IntegerType()}
         if self.amount_column:
             columns[self.amount_column] = DoubleType()

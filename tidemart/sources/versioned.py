@@ -26,6 +26,7 @@ class VersionedTable:
         return next((version for version in newest_first if version.is_complete()), None)
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no complete version in {self.root.uri}")

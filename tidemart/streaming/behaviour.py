@@ -51,6 +51,7 @@ class LiveVisits:
         self.table = UpsertTable(root, _VISIT, ["last_start", "first_start", "user_id"])
 
     def start(self, sessions: DataFrame, runner: Runner) -> StreamingQuery:
+        """Follow a stream of sessions, each of which arrives once."""
         single_visits = sessions.select(
             "user_id",
             F.col("session_start").alias("first_start"),
@@ -106,6 +107,7 @@ class QuoteOutcomes:
         self.table = UpsertTable(root, _QUOTE_OR_CART, ["session_start", *SESSION_KEY, "name_link"])
 
     def start(self, sessions: DataFrame, runner: Runner) -> StreamingQuery:
+        """Follow a stream of sessions, each of which arrives once."""
         events = (
             sessions.where(is_quote() | (is_cart() & F.isnotnull("name_link")))
             .withColumns({"is_quote": is_quote(), "cart_start": F.lit(None).cast("timestamp")})

@@ -60,6 +60,7 @@ class BacklogMonitor:
 
     @property
     def readings(self) -> PartitionedTable:
+        """One row per reading and log partition."""
         return PartitionedTable(self.root, READING, "reading_no")
 
     def watch(self, query: StreamingQuery, every: timedelta = timedelta(minutes=1)) -> None:

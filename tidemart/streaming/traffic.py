@@ -93,6 +93,7 @@ class DayClose:
         self.corrections = PartitionedTable(root / "corrections", late_message, "batch_id")
 
     def start(self, messages: DataFrame, runner: Runner) -> StreamingQuery:
+        """Follow a stream of change messages."""
         day = utc_date("session_start")
         is_late = micros_between(utc_midnight(day), "msg_time") >= micros(DAY + self.grace)
         judged = created_sessions(messages).withColumns({"session_date": day, "is_late": is_late})
