@@ -9,6 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, microsecond timestamps carry statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Beyond this many groups a task sorts its rows to build sketches; the default is only 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A chain of jobs, or one batch of a stream, compiles more than the 100 classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs milliseconds per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

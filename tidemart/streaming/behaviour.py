@@ -42,6 +42,9 @@ _QUOTE_OR_CART = schema_of(
 )
 _INTEREST = ["user_id", "name_link"]
 
+# Lets a small batch be cached in few partitions, whatever the number of shuffle partitions.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class LiveVisits:
     """Each user's bursts of sessions that start at most `pause` after one another."""
@@ -60,7 +63,7 @@ class LiveVisits:
             is_cart().cast("int").alias("carts"),
             F.col("purchase_amount").alias("amount"),
         )
-        return runner.start(single_visits.writeStream.foreachBatch(self._merge))
+        return runner.start(single_visits.writeStream.foreachBatch(self._merge), _COALESCED_CACHE)
 
     def read(self) -> DataFrame:
         """All visits so far, open ones included."""
