@@ -78,6 +78,14 @@ def test_a_month_lost_in_the_middle_of_its_rewrite_comes_back(spark, folder):
     assert values(marts.read(DEVICE), "users_amount") == [1, 3, 4, 5]
 
 
+def test_children_are_listed_by_name_whatever_they_are_called(folder):
+    assert folder.children() == (folder / "missing").children() == []
+    names = ["a b", "a%20b", "a=я", "b"]
+    for name in reversed(names):
+        (folder / name).touch()
+    assert [child.name for child in folder.children("a")] == names[:3]
+
+
 def test_an_unfinished_version_is_never_read(spark, folder):
     numbers = VersionedTable(folder, spark.range(1).schema)
     with pytest.raises(FileNotFoundError):

@@ -15,7 +15,7 @@ from tidemart.sources.change_log import FolderLog
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartFolder
 from tidemart.streaming.behaviour import LiveVisits
-from tidemart.streaming.changes import price_alerts
+from tidemart.streaming.changes import pass_once, price_alerts
 from tidemart.streaming.landing import land_messages, maintain_marts
 from tidemart.streaming.monitor import BacklogMonitor
 from tidemart.streaming.replay import deliveries
@@ -99,6 +99,31 @@ def test_a_stream_with_an_interval_keeps_landing_what_arrives(spark, folder):
     assert values(lake.read(), "user_id") == [1, 2]
 
 
+def test_marts_can_start_following_a_lake_that_is_still_empty(spark, folder):
+    lake, marts = Lake(folder / "lake"), MartFolder(folder / "marts")
+    lake.append(table(spark, [], LAKE))
+    runner = Runner(folder / "checkpoint", "1 second")
+    query = maintain_marts(lake.root.read_stream(LAKE), marts, runner)
+    try:
+        query.processAllAvailable()
+        lake.append(table(spark, [image(event_date=DAY)], LAKE))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(marts.read(DEVICE)) == [(DAY, "desktop", 1)]
+
+
+@pytest.mark.parametrize("lanes", [1, 64])
+def test_a_flood_of_copies_passes_once_into_a_log_that_others_can_read(spark, folder, lanes):
+    log, clean = FolderLog(folder / "log"), FolderLog(folder / "clean")
+    flooding, other = change("r", 1, image(1)), change("r", 1, image(2))
+    for name, messages in {"flood": [flooding] * 500, "echo": [flooding, other]}.items():
+        log.publish(log_of(spark, messages), name)
+        runner = Runner(folder / "checkpoint")
+        pass_once(log.read_stream(), clean.root, runner, lanes).awaitTermination()
+    assert values(clean.read(), "msg_value") == [flooding, other]
+
+
 def test_upserts_across_compactions_equal_a_dictionary(spark, folder):
     schema = StructType.fromDDL("key int, value int")
     stored, expected = UpsertTable(folder, schema, ["key"], compact_every=3), {}

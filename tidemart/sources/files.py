@@ -39,7 +39,10 @@ class Location:
         system, path = self._hadoop()
         if not system.exists(path):
             return []
-        names = sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        # The entries cross from the JVM as one text; a call for each would take far longer.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = sorted(uri.rpartition("/")[2] for uri in listing.split("\0") if uri)
         return [self / name for name in names if name.startswith(prefix)]
 
     def count_files(self) -> int:
@@ -89,8 +92,11 @@ class Location:
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         writer.options(**attempt).mode("append").parquet(self.uri)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -12,7 +12,7 @@ class VersionedTable:
     """Each write makes a numbered folder, and readers take the newest complete one.
 
     A stop leaves the previous version current. Older versions stay for queries that still
-    read them; expiring them is left to the storage's retention rules.
+    read them; expiring them is left to the table's owner.
     """
 
     def __init__(self, root: Location, schema: StructType, partition_by: str | None = None):
