@@ -114,6 +114,22 @@ STATEMENTS = {
     streams.stream_quote_to_cart: streams_sql.QUOTE_OUTCOMES,
 }
 
+# The column types of plans whose values no statement can fix.
+COLUMN_TYPES = {
+    analytics.markov_attribution: "string bigint double double",
+    estimates.approx_daily_users: "string date string bigint bigint",
+    estimates.approx_users_rollup: "string string date bigint bigint",
+    estimates.approx_amount_quantiles: "date string int bigint decimal(18,2)",
+    estimates.approx_heavy_users: "bigint bigint bigint",
+    estimates.approx_audience_overlap: "string string bigint bigint",
+    predictions.cart_propensity_model: "bigint string boolean double",
+    predictions.quote_amount_model: "bigint string string decimal(18,2) double",
+    predictions.return_propensity_model: "bigint bigint boolean double",
+    predictions.next_product_model: "bigint int string double",
+    predictions.user_segments: "bigint bigint double double decimal(28,2) int",
+    predictions.traffic_forecast: "string string date bigint double",
+}
+
 # The awkward data takes the paths meant for huge inputs: small keys count as hot, and no side
 # of a join is small enough to broadcast.
 SETTINGS = {
@@ -148,6 +164,11 @@ def test_plan_equals_its_statement(request, results, plan, data):
     assert_same_rows(results[plan, data].result(), expected)
 
 
+@pytest.mark.parametrize("plan", COLUMN_TYPES, ids=lambda plan: plan.__name__)
+def test_column_types(spark, tiny_data, plan):
+    assert [kind for _, kind in plan(spark, tiny_data).dtypes] == COLUMN_TYPES[plan].split()
+
+
 @pytest.mark.parametrize(
     "plan",
     [

@@ -57,7 +57,7 @@ def reach(summaries: DataFrame) -> DataFrame:
         summaries.selectExpr("*", periods)
         .groupBy("name_link", "grain", "period_start")
         .agg(
-            F.size(F.collect_set("event_date")).alias("active_days"),
+            F.size(F.collect_set("event_date")).cast("long").alias("active_days"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
         )
     )
