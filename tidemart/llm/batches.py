@@ -1,6 +1,6 @@
 """Running numpy and Arrow code inside tasks, on batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(DataType.fromDDL(schema))
-
-
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each batch of rows into any number of new rows, given as columns by name."""
-    layout = arrow_schema(schema)
+    layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,6 +40,19 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Like `map_batches`, with each group as one batch. The caller bounds the groups' size."""
+    layout = to_arrow_schema(DataType.fromDDL(schema))
+
+    def run(group: pa.Table) -> pa.Table:
+        (batch,) = group.combine_chunks().to_batches()
+        return pa.Table.from_pydict(function(batch), layout)
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def with_computed(
     rows: DataFrame, name: str, data_type: str, function: Callable, *inputs: Column
 ) -> DataFrame:

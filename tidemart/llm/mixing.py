@@ -75,10 +75,18 @@ def plan_mix(
     return _deal_copies(quotas.join_to(sized, ["key", "size"])).select("row.*", *_RESULT_COLUMNS)
 
 
-def repeat_rows(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of a plan as often as its `copies` say, without the plan's columns."""
-    repeated = planned.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return repeated.drop(*_RESULT_COLUMNS)
+def mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    budget: float = 1.0,
+    max_copies: int = MAX_COPIES,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix itself: each row, unchanged, as many times as `plan_mix` gives it copies."""
+    wrapped = docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("original"))
+    planned = plan_mix(wrapped, weights, F.col("size"), budget, max_copies, seed)
+    return planned.select(F.inline(F.array_repeat("original", "copies")))
 
 
 def _source_key() -> Column:

@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm.bpe import ByteTokenizer
+from tidemart.llm.language_model import BackoffModel
 from tidemart.llm.licenses import scan_licenses
 from tidemart.llm.mixing import plan_mix, repeating_weights, word_count
+from tidemart.llm.near_duplicates import near_duplicate_groups
 from tidemart.llm.personal_data import find_personal_data
 from tidemart.llm.recognizers import BASE_RECOGNIZERS
-from tidemart.llm.tables import read_documents
+from tidemart.llm.repeated_passages import remove_repeated_passages
+from tidemart.llm.tables import read_documents, read_embeddings, read_labels
+from tidemart.llm.toxicity import THRESHOLD, ToxicityModel
+from tidemart.llm.vector_duplicates import vector_duplicate_groups
 from tidemart.sources.workspace import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -23,6 +28,17 @@ def default_tokenizer(folder: str | None = None) -> ByteTokenizer:
     return ByteTokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def is_held_out() -> Column:
+    """Whether a document is among the fifth whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder, which never sees the held-out labels."""
+    labels = read_labels(spark, data_dir).where(~is_held_out())
+    return ToxicityModel.fit(read_documents(spark, data_dir), labels)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = default_tokenizer()
@@ -35,6 +51,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a stupid-backoff model of the whole corpus predicts each of its documents."""
+    docs = read_documents(spark, data_dir)
+    return BackoffModel.fit(docs).score(docs)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a license, and the labels of those names and of its notices."""
     return scan_licenses(read_documents(spark, data_dir)).select(
@@ -68,6 +90,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and whether its label was held out."""
+    scored = fit_toxicity(spark, data_dir).score(read_documents(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes of each document."""
     docs = read_documents(spark, data_dir)
@@ -75,3 +104,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS), F.col("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component among the vectors of its label, from a cosine of 0.93."""
+    return vector_duplicate_groups(read_embeddings(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, by shingles of four words and a similarity of 0.8."""
+    return near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repeated passages of 50 words or more, and its text without later copies."""
+    return remove_repeated_passages(read_documents(spark, data_dir))
