@@ -29,9 +29,9 @@ THRESHOLD = 0.5
 MOST_VOTERS = 24
 
 _WORD_BITS = 16
-_REGULARIZATION = 1e-4
-# A voter's feature is this much larger than a word's, and so is held back less.
-_VOTER_SCALE = 20.0
+_STRONGEST_HITS = 0.25
+# The lasso leaves most words without any weight.
+_LASSO_PENALTY = 5e-4
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,7 @@ def _features(texts: pa.Array, voters: Voters) -> tuple[np.ndarray, np.ndarray,
     scales = 1 / np.sqrt(words.counts() + 100)
     cells = np.sort(words.texts() << _WORD_BITS | (words.hashes() >> 64 - _WORD_BITS).view(np.int64))
     rows, columns = np.divmod(cells[run_bounds(cells)[:-1]], 2**_WORD_BITS)
-    hits = np.minimum(voters.hits(texts, words) * scales[:, None], 0.25) * _VOTER_SCALE
+    hits = np.minimum(voters.hits(texts, words) * scales[:, None], _STRONGEST_HITS)
     hit_rows, hit_columns = np.nonzero(hits)
     return (
         np.concatenate([rows, hit_rows]),
@@ -168,7 +168,7 @@ def _train(examples: DataFrame, voters: Voters) -> tuple[np.ndarray, float]:
     # A blank clean example and a toxic one for each voter define the model without any documents.
     blank = {"chance": 0.0, "columns": [], "values": []}
     flagged = [
-        {"chance": 1.0, "columns": [column], "values": [_VOTER_SCALE / 4]}
+        {"chance": 1.0, "columns": [column], "values": [_STRONGEST_HITS]}
         for column in range(2**_WORD_BITS, width)
     ]
     prior = examples.sparkSession.createDataFrame(pa.Table.from_pylist([blank, *flagged]), schema)
@@ -183,6 +183,6 @@ def _train(examples: DataFrame, voters: Voters) -> tuple[np.ndarray, float]:
         .select(vector("columns", "values").alias("features"), "label", "weight")
     )
     regression = LogisticRegression(
-        weightCol="weight", regParam=_REGULARIZATION, standardization=False, maxIter=30, tol=1e-5
+        weightCol="weight", regParam=_LASSO_PENALTY, elasticNetParam=1.0, maxIter=30, tol=1e-5
     ).fit(materialize(weighted, "examples"))
     return regression.coefficients.toArray(), regression.intercept

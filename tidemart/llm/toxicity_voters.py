@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemart.llm.batches import Columns, map_batches
@@ -118,21 +118,30 @@ def learn_word_lists(labelled: DataFrame) -> dict[str, list[str]]:
     terms = (
         words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")
-        .agg(share.alias("share"), evidence.alias("evidence"), F.count("*").alias("forms"))
+        .agg(share.alias("share"), evidence.alias("evidence"), toxic.alias("uses"))
         .where((F.col("share") >= min(PRECISIONS.values())) & (F.col("share") > usual))
         .where(F.col("evidence") >= _EVIDENCE)
-        .where("forms > 1 OR NOT endswith(term, '*')")
         .orderBy(F.desc("evidence"), "term")
         .take(MOST_LEARNT_TERMS)
     )
     learnt: dict[str, list[str]] = {}
-    for row in terms:
+    for row in _without_loose_stems(terms):
         grade = next(name for name, least in PRECISIONS.items() if row.share >= least)
         kind = "stems" if row.term.endswith("*") else "words"
         learnt.setdefault(f"{grade}_{kind}", []).append(row.term)
     return learnt
 
 
+def _without_loose_stems(terms: list[Row]) -> list[Row]:
+    """Drop a stem that owes nearly all its toxic uses to one longer term, as `wor*` may."""
+    most_below: dict[str, int] = {}
+    for row in terms:
+        letters = row.term.removesuffix("*")
+        for stem in {f"{letters[:length]}*" for length in _STEM_LENGTHS} - {row.term}:
+            most_below[stem] = max(most_below.get(stem, 0), row.uses)
+    return [row for row in terms if most_below.get(row.term, 0) < 0.9 * row.uses]
+
+
 def _word_uses(batch: pa.RecordBatch) -> Columns:
     """Each use of a word in a toxic text with a hash of its neighbours; the others only counted."""
     words = Words.of(batch["text"], ALPHANUMERIC)
