@@ -26,7 +26,9 @@ AMOUNTS = {
     "7.": "7.00",
     "1e3": "1000.00",
     "9999999999999999.994": "9999999999999999.99",
-    **dict.fromkeys(["9999999999999999.995", "", "NAN", "7 420,50", "1d", "١٢", "1e-999999999"]),
+    **dict.fromkeys(["9999999999999999.995", "", "NAN", "7 420,50", "1d", "١٢", "1e999999999"]),
+    **dict.fromkeys(["1e-999999999", "0e99999999999"], "0.00"),
+    **dict.fromkeys(["1e00001", "0." + "0" * 20_000 + "1e20002"], "10.00"),
 }
 INSTANTS = {
     "2025-03-09T02:30:00Z": at(hours=2.5),

@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from tidemart.schemas import AMOUNT, AMOUNT_TOTAL
 
-# The exponent is limited because rounding a value like 1e-999999999 would stall its task.
-_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\s*+\z"
+_MANTISSA = r"\A\s*+([+-]?+(?:\d++\.?+\d*+|\.\d++))"
+_PLAIN = rf"{_MANTISSA}\s*+\z"
+_SCIENTIFIC = rf"{_MANTISSA}[eE]([+-]?\d++)\s*+\z"
 
 
 def parse_amount(text: Column) -> Column:
     """Trimmed text as an amount, rounded half up to cents; null for non-numbers and overflows."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT))
+    number = F.when(text.rlike(_PLAIN), text).when(text.rlike(_SCIENTIFIC), _tamed(text))
+    return number.try_cast(AMOUNT)
+
+
+def _tamed(scientific: Column) -> Column:
+    """The same amount with a modest exponent; rounding 1e-999999999 would stall its task.
+
+    Once an exponent moves every digit out of an amount's range, a larger one changes nothing.
+    """
+    mantissa, exponent = (F.regexp_extract(scientific, _SCIENTIFIC, group) for group in (1, 2))
+    reach = F.when(mantissa.rlike("[1-9]"), F.length(mantissa) + AMOUNT.precision).otherwise(0)
+    bounded = F.greatest(-reach, F.least(reach, exponent.try_cast("double"))).cast("int")
+    return F.concat_ws("e", mantissa, bounded)
 
 
 def amount_or_zero(amount: Column | str) -> Column:
