@@ -57,6 +57,9 @@ def test_every_fault_has_its_status_and_lands_as_nulls_if_it_has_no_image(spark)
         CREATE[:-1]: "broken",
         CREATE + b"}": "broken",
         CREATE + CREATE: "broken",
+        CREATE + b'],"x":[1': "broken",
+        CREATE + b'],"closed":true}': "broken",
+        CREATE + b',{}],"closed":true}': "broken",
         CREATE + b"," + CREATE: "broken",
         CREATE + b',"more":1': "broken",
         CREATE.replace(b'"', b"'"): "broken",

@@ -6,6 +6,7 @@ d (delete). Its key is `{"payload": {key columns}}`.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ _WRITE_OPTIONS = {
 }
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
+# A field name that no message can know, so that none can close or reopen the frame around it.
+_SEAL = f"seal{secrets.token_hex(8)}"
+
 
 def encode_changes(
     rows: DataFrame,
@@ -95,13 +99,16 @@ def decode(messages: DataFrame, payload: StructType) -> DataFrame:
     text = F.col("_text")
     careful = F.when(_is_well_formed(text), _parse(_quote_numbers(text, text_fields), payload))
     in_doubt = F.isnotnull("_quick.complaint") | _may_have_lost_digits(text_fields)
-    sole_value = "if(_parsed.closed AND size(_parsed.content) = 1, _parsed.content[0], NULL)"
+    content = F.col("_parsed")[_SEAL]
+    is_sealed = F.col("_parsed.closed") & F.get(content, 1)[_SEAL]
+    sole_value = F.when(is_sealed, F.get(content, 0))
     return (
         messages.withColumn("_text", utf8_text("msg_value"))
         .withColumn("_quick", _parse(text, payload))
         .withColumn("_parsed", F.when(in_doubt, careful).otherwise(F.col("_quick")))
         # A generator keeps later filters from being pushed down, each with a parse of its own.
-        .withColumn("envelope", F.expr(f"explode_outer(array({sole_value}))"))
+        .withColumn("envelope", F.explode_outer(F.array(sole_value)))
+        .withColumn("envelope", F.col("envelope").dropFields(_SEAL))
         .drop("_text", "_quick", "_parsed")
     )
 
@@ -117,8 +124,8 @@ def after_images(
 
 
 def _framed(text: Column) -> Column:
-    """The text inside a frame that only closes if nothing is missing from it or trails it."""
-    return F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    """The text in a list, before a seal that comes second only if the text is one whole value."""
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}],"closed":true}}'))
 
 
 def _read_options(allow_nan: bool = False) -> dict[str, str]:
@@ -131,8 +138,8 @@ def _read_options(allow_nan: bool = False) -> dict[str, str]:
 
 
 def _parse(text: Column, payload: StructType) -> Column:
-    content = ArrayType(schema_of(payload=payload))
-    frame = schema_of(content=content, closed=BooleanType(), complaint=StringType())
+    content = ArrayType(schema_of(payload=payload, **{_SEAL: BooleanType()}))
+    frame = schema_of(**{_SEAL: content}, closed=BooleanType(), complaint=StringType())
     has_floats = re.search(r"[:<,](double|float)[,>]", payload.simpleString()) is not None
     return F.from_json(_framed(text), frame, _read_options(allow_nan=has_floats))
 
@@ -160,7 +167,7 @@ def _may_have_lost_digits(text_fields: dict[str, list[str]]) -> Column:
     """
     doubt = F.contains("_text", F.lit("\\u00")) if text_fields else F.lit(False)
     for name, images in text_fields.items():
-        values = [f"get(_quick.content, 0).payload.{image}.`{name}`" for image in images]
+        values = [f"get(_quick.{_SEAL}, 0).payload.{image}.`{name}`" for image in images]
         looks_rewritten = " OR ".join(
             f"contains({value}, '.') AND NOT contains({value}, ':')"
             f""" OR {value} IN ('0', '"Infinity"', '"-Infinity"')"""
