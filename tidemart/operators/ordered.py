@@ -2,8 +2,8 @@
 
 A plain window sends a whole group to one task, which fails for a user with a third of all
 sessions. Here a hot group is cut into slices of consecutive rows. Every slice is windowed on its
-own and then combined with a summary of the slices before it. The result is exactly that of the
-plain window, and the rows are still shuffled only once.
+own and then combined with a stored summary of the slices before it. The result is exactly that of
+the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidemart.operators.hot_keys import HotKeys
-from tidemart.operators.joins import join_null_safe
+from tidemart.operators.joins import SideTable, join_null_safe
 
-# With the limit on hot keys, this bounds the slice summaries that are broadcast.
-MOST_CUTS = 8192
+# Slices grow with the hot rows, which keeps their cuts few, but only to this many shares of a key.
+# Beyond that it is their number that grows.
+USUAL_CUTS = 4096
+SHARES_PER_SLICE = 256
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -88,7 +90,7 @@ class OrderedGroups:
         far_names = {name: f"_far_{name}" for name in folds}
         if self.hot:
             far = self._passed_slices(folds, direction, closest_by).withColumnsRenamed(far_names)
-            rows = join_null_safe(rows, F.broadcast(far), group, "left")
+            rows = join_null_safe(rows, SideTable.of(far, "slice-summaries").hinted, group, "left")
         else:
             rows = rows.withColumns(dict.fromkeys(far_names.values(), F.lit(None)))
         merged = {
@@ -128,8 +130,9 @@ def _sliced(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     the rows crowd in time.
     """
     placed = rows.withColumn("_place", F.when(hot.holds_row(), F.struct(*hot.keys, *order)))
-    fraction = min(1.0, 1 / hot.rows_per_share, MOST_CUTS / 2 / sum(hot.sizes.values()))
-    chosen = placed.where(hot.holds_row()).sample(fraction=fraction, seed=1).limit(MOST_CUTS)
+    slice_rows = max(sum(hot.sizes.values()) / USUAL_CUTS, hot.rows_per_share)
+    fraction = min(1.0, 1 / min(slice_rows, SHARES_PER_SLICE * hot.rows_per_share))
+    chosen = placed.where(hot.holds_row()).sample(fraction=fraction, seed=1)
     in_order = F.sort_array(F.collect_list("_place"))
     count, text = chosen.agg(F.count("_place"), F.to_json(in_order, _EXACT_TIMES)).first()
     cuts = F.from_json(F.lit(text), ArrayType(placed.schema["_place"].dataType), _EXACT_TIMES)
