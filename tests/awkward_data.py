@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from tests.rows import arrow_table, at, change, day
 from tidemart.plans.landing import EVENT
-from tidemart.schemas import BATCH, LAKE, MARTS, MESSAGE, SESSION, SESSION_FIELDS
+from tidemart.schemas import BATCH, ERASURE_REQUEST, LAKE, MARTS, MESSAGE, SESSION, SESSION_FIELDS
 
 _LABELS = {
     "traffic_source": ["direct", "paid", "email", "Paid", "", None, "～", "\U0001f600"],
@@ -49,6 +49,7 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         "lake_sessions": (_lake(dice, sessions), LAKE),
         "events": (_events(dice), EVENT),
         **{mart.table: (_mart_rows(dice, mart), mart.schema) for mart in MARTS},
+        "erasure_requests": (_erasure_requests(), ERASURE_REQUEST),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
@@ -174,3 +175,8 @@ def _mart_rows(dice: random.Random, mart) -> list[dict]:
     rows = [(day(offset), "a", 2, 0.5) for offset in range(-14, 2) if dice.random() < 0.9]
     rows += [(day(dice.randrange(-14, 2)), label, 1, 0.0) for label in ("a", "")]
     return [dict(zip(mart.schema.fieldNames(), row)) for row in rows]
+
+
+def _erasure_requests() -> list[dict]:
+    users = enumerate([2, 2, None, 7, 12345])
+    return [{"request_id": n, "requested_at": at(), "user_id": user} for n, user in users] * 2

@@ -9,6 +9,7 @@ from tests.rows import at, data_files, log_of, session, table, values
 from tidemart.jobs.publishing import publish_snapshot
 from tidemart.jobs.runs import Run
 from tidemart.operators.log_ranges import EARLIEST, LATEST, as_text, message_range
+from tidemart.operators.log_upkeep import offset_gaps
 from tidemart.schemas import MESSAGE, SESSION
 from tidemart.sources.change_log import FolderLog, KafkaLog, messages_from_records
 
@@ -29,6 +30,7 @@ def messages(spark):
         (at(hours=5), LATEST, [11, 12, 14]),
         (at(hours=3), at(hours=7), [11, 12, 21]),
         ({0: 13}, LATEST, [14, 20, 21]),
+        ({0: 15, 1: 22, 7: 0}, LATEST, []),
         ({0: 11, 1: 20}, {0: 14, 1: 20}, [11, 12]),
         (LATEST, LATEST, []),
         (EARLIEST, EARLIEST, []),
@@ -44,6 +46,7 @@ def test_ranges(messages, start, end, offsets):
         (LATEST, EARLIEST),
         (at(hours=9), at(hours=8)),
         ({0: 12}, {0: 11}),
+        ({0: 10, 1: 23}, LATEST),
         (at(hours=7), {0: 11}),
         (LATEST, at(hours=3)),
         ("yesterday", LATEST),
@@ -62,17 +65,19 @@ def test_only_valid_utf8_is_shown_as_text(spark):
 
 def test_snapshots_keep_keys_in_their_partition_and_are_published_once(spark, folder):
     log = FolderLog(folder / "log", partitions=4)
-    sessions = table(spark, [session(user) for user in range(20)], SESSION)
+    sessions = table(spark, [session(user) for user in range(20)], SESSION).repartition(3)
     publish_snapshot(sessions, log, Run(folder / "runs", "first"))
-    first, files = values(log.read(), "msg_offset"), data_files(log.root)
+    files = data_files(log.root)
 
     publish_snapshot(sessions, log, Run(folder / "runs", "first"))
     publish_snapshot(sessions, log, Run(folder / "forgotten-runs", "first"))
     assert data_files(log.root) == files
 
     publish_snapshot(sessions, log, Run(folder / "runs", "second"))
-    offsets = values(log.read(), "msg_offset")
-    assert offsets[:20] == first and len(set(offsets)) == 40
+    in_order = values(log.read(), "msg_partition", "msg_offset", "msg_time")
+    assert in_order == sorted(in_order, key=lambda message: (message[0], message[2]))
+    assert len({message[:2] for message in in_order}) == sum(log.end_offsets().values()) == 40
+    assert offset_gaps(log.read()).isEmpty()
     assert len(set(values(log.read(), "msg_key", "msg_partition"))) == 20
 
 

@@ -1,5 +1,6 @@
 """The commands, run one after another on the same folders as a scheduler would."""
 
+import json
 import shlex
 
 import pytest
@@ -11,7 +12,7 @@ from tidemart.cli.commands import COMMANDS
 from tidemart.cli.options import Arguments, bound
 from tidemart.jobs.marts import stored_totals
 from tidemart.plans import marts_sql
-from tidemart.plans.scratch import copy_of_source
+from tidemart.plans.scratch import copy_of_source, owned_mart_tables, source_in_database
 from tidemart.sources.change_log import KafkaLog
 from tidemart.sources.database import Database
 from tidemart.sources.marts import MartDatabase, MartFolder
@@ -137,6 +138,31 @@ def test_lake_commands(run, rows_in, folder, tiny_data, tmp_path):
     assert rows_in("backfilled") > rows_in("own") == 1
 
 
+def test_lake_upkeep_commands(spark, run, rows_in, tmp_path):
+    for date in ("2025-05-01", "2025-05-02"):
+        run(f"repair-lake --source DATA/action_users.parquet --lake TMP/lake --run-date {date}")
+        run("land --log LOG --lake TMP/lake --run-date 2025-05-01")
+    landed = rows_in("lake")
+    run("compact-lake --lake TMP/lake")
+    assert len(list(tmp_path.glob("lake/*/*.parquet"))) == 1
+    run("""erase-users --lake TMP/lake --requests DATA/erasure_requests.parquet
+           --state TMP/runs --run a --output TMP/erased""")
+    erased = sum(values(spark.read.parquet(f"{tmp_path}/erased"), "rows_removed"))
+    assert landed - rows_in("lake") == erased > 0
+    run("build-marts --lake TMP/lake --marts TMP/marts --run-date 2025-05-01")
+    run("report-months --marts TMP/marts --output TMP/months")
+    assert rows_in("months") == rows_in("marts")
+
+
+def test_chain_between_databases(spark, run, tiny_data):
+    source, marts = source_in_database(spark, tiny_data), owned_mart_tables(spark)
+    run(f"""run-chain --batches DATA/session_batches.parquet --log TMP/log --lake TMP/lake
+            --source '{source.database.url}' --table {source.name} --quarantine TMP/bad
+            --marts '{marts.database.url}' --insert-only --mart-tables '{json.dumps(marts.names)}'
+            --state TMP/runs --run may --first 2025-04-01 --last 2025-05-31""")
+    assert_same_rows(stored_totals(marts), run_sql(tiny_data, marts_sql.LABELLED_BATCH_TOTALS))
+
+
 def test_audit_and_reach_of_a_day_that_was_processed_twice(spark, run, tmp_path):
     run("land --log LOG --lake TMP/lake --run-date 2025-05-01")
     for _ in range(2):

@@ -1,10 +1,12 @@
 """The batch jobs' side outputs, and what happens when they stop or run again."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.faults import stopping_at
@@ -14,12 +16,14 @@ from tidemart.jobs.marts import append_marts, backfill_marts, rebuild_marts, sto
 from tidemart.jobs.runs import Run
 from tidemart.jobs.staging import check_batches, load_batches, quarantine_table
 from tidemart.plans.landing import ADDED_FIELDS
+from tidemart.plans.scratch import owned_mart_tables, scratch_database
 from tidemart.schemas import BATCH, DEVICE, LAKE, MESSAGE, SESSION
 from tidemart.sources.change_log import FolderLog
-from tidemart.sources.files import Location
+from tidemart.sources.files import Location, OwnFolder
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartFolder
 from tidemart.sources.partitioned import PartitionedTable
+from tidemart.sources.source_table import SourceDatabase, SourceFolder
 from tidemart.sources.versioned import VersionedTable
 
 
@@ -37,6 +41,17 @@ def lake_with(spark, root: Location, *users_and_days: tuple[int, int]) -> Lake:
     return lake
 
 
+def work_folders(root: Location) -> list[Path]:
+    return list(Path(root.uri).rglob("rewrite-*"))
+
+
+@pytest.fixture(params=["folder", "database"])
+def source(request, spark, folder):
+    if request.param == "folder":
+        return SourceFolder(folder / "source")
+    return SourceDatabase(*scratch_database(spark))
+
+
 def test_a_stage_is_retried_once_and_blocks_the_next(folder):
     attempts = Counter()
 
@@ -61,9 +76,9 @@ def test_a_stage_is_retried_once_and_blocks_the_next(folder):
         Run(folder, "../elsewhere")
 
 
-def test_load_accounts_for_every_row_and_loads_nothing_twice(spark, folder):
-    source, quarantine = folder / "source", folder / "quarantine"
-    table(spark, [session(1)], SESSION).write.parquet(source.uri)
+def test_load_accounts_for_every_row_and_loads_nothing_twice(spark, folder, source):
+    quarantine = folder / "quarantine"
+    source.append(table(spark, [session(1)], SESSION))
     rows = [batch_row(9, 0, 2, device="first")] * 3
     rows += [batch_row(1, 1, 2), batch_row(2, 0, 1), batch_row(3, 0, 2, device="x" * 101)]
     batches = table(spark, rows, BATCH)
@@ -78,19 +93,19 @@ def test_load_accounts_for_every_row_and_loads_nothing_twice(spark, folder):
         (9, "row_repeated", 2),
     ]
     load_batches(batches, source, quarantine, Run(folder, "again"))
-    assert values(source.read(SESSION), "user_id", "device") == [(1, "desktop"), (2, "first")]
+    assert values(source.read(), "user_id", "device") == [(1, "desktop"), (2, "first")]
 
 
 def test_tasks_of_a_killed_append_are_not_adopted_by_the_next(spark, folder):
     # Where Hadoop keeps the output of a task that finished in a job that did not.
     orphan = "_temporary/0/task_202503090000_0001_m_000000"
-    source, lake = folder / "source", Lake(folder / "lake")
-    table(spark, [session(1)], SESSION).write.parquet((source / orphan).uri)
+    source, lake = SourceFolder(folder / "source"), Lake(folder / "lake")
+    table(spark, [session(1)], SESSION).write.parquet((source.root / orphan).uri)
     lake_with(spark, lake.root / orphan, (1, 0))
 
     load_batches(table(spark, [batch_row(1, 0)], BATCH), source, folder / "bad", Run(folder, "a"))
     landing.land(log_of(spark, [create(1, 0)]), lake, DAY)
-    assert (source.read(SESSION).count(), lake.read().count()) == (1, 1)
+    assert (source.read().count(), lake.read().count()) == (1, 1)
 
 
 def test_offending_rows_are_written_with_all_their_rules(spark, folder):
@@ -108,7 +123,7 @@ def test_chain_runs_with_overlapping_dates_count_each_session_once(spark, folder
             table(spark, rows, BATCH),
             day(first),
             day(last),
-            source=folder / "source",
+            source=SourceFolder(folder / "source"),
             quarantine=folder / "quarantine",
             log=FolderLog(folder / "log"),
             lake=Lake(folder / "lake"),
@@ -137,6 +152,75 @@ def test_stopping_after_the_work_of_every_stage_changes_no_result(spark, folder)
     assert_same_rows(*[stored_totals(MartFolder(folder / f"{n}/marts")) for n in ("calm", "rough")])
 
 
+def test_a_chain_between_databases_resumes_and_lands_repeated_messages_once(spark, folder):
+    class RepeatingLog(FolderLog):
+        """Like a broker, it may take a delivery twice, and it sets the messages' times."""
+
+        def publish(self, messages, name):
+            sent = messages.withColumn("msg_time", F.current_timestamp())
+            super().publish(sent, f"{name}-{len(self.root.children())}")
+
+    log, marts = RepeatingLog(folder / "log", partitions=2), owned_mart_tables(spark)
+    log.publish(log_of(spark, [create(9, 0)]), "earlier")
+    start = partial(
+        chains.batches_to_marts,
+        table(spark, [batch_row(1, 0, 1, device=None), batch_row(2, 1, 2)], BATCH),
+        DAY,
+        day(1),
+        source=SourceDatabase(*scratch_database(spark)),
+        quarantine=folder / "quarantine",
+        log=log,
+        lake=Lake(folder / "lake"),
+        marts=marts,
+        run=Run(folder / "runs", "chain"),
+    )
+    for call in (3, 2, 2, 2):
+        with stopping_at(Run, "record", call):
+            start()
+    assert start() == ["marts"] and start() == []
+    assert log.read().count() == 5
+    assert values(marts.read(DEVICE)) == [(DAY, "", 1), (day(1), "desktop", 1)]
+
+
+@pytest.mark.parametrize(
+    ("owner", "method", "call"),
+    [(Location, "mark_complete", 2), (PartitionedTable, "_replace", 3), (OwnFolder, "remove", 3)],
+)
+def test_a_stop_inside_a_rewrite_leaves_no_folder_once_resumed(spark, folder, owner, method, call):
+    lake, marts = Lake(folder / "lake"), MartFolder(folder / "marts")
+    append_marts(lake_with(spark, lake.root, (1, 0)).read(), marts)
+    start = partial(chains.log_to_marts, log_of(spark, [create(2, 1)]), lake, marts)
+    with stopping_at(owner, method, call):
+        start(Run(folder, "run"))
+    assert work_folders(folder)
+    start(Run(folder, "run"))
+    assert work_folders(folder) == []
+    assert values(marts.read(DEVICE), "load_date") == [DAY, day(1)]
+
+
+def test_a_day_that_retention_has_cut_keeps_its_rows_and_gains_the_new_ones(spark, folder):
+    lake, marts = Lake(folder / "lake"), MartFolder(folder / "marts")
+    log = log_of(spark, [create(n, days) for n, days in enumerate([-1, 0.1, 0.5, 0.7, 0.9, 1.5])])
+    chains.log_to_marts(log.where("msg_offset < 3"), lake, marts, Run(folder, "first"))
+    retained = log.where("msg_offset >= 2")
+    chains.log_to_marts(retained, lake, marts, Run(folder, "second"))
+    assert values(marts.read(DEVICE), "users_amount") == [1, 1, 4]
+    for offset in (-1, 0):
+        with pytest.raises(ValueError, match="would lose rows"):
+            landing.reland_day(retained, lake, day(offset))
+    assert values(lake.read(), "user_id") == list(range(6))
+    landing.reland_day(retained, lake, DAY, force=True)
+    assert values(lake.read_days([DAY]), "user_id") == [2, 3, 4]
+
+
+def test_a_resumed_run_builds_the_marts_of_days_that_have_left_the_log(spark, folder):
+    lake, marts, run = Lake(folder / "lake"), MartFolder(folder / "marts"), Run(folder, "run")
+    log = log_of(spark, [create(1, 0), create(2, 1)])
+    chains.log_to_marts(log, lake, marts, run, stop_after="land")
+    chains.log_to_marts(log.where("msg_offset = 1"), lake, marts, run)
+    assert values(marts.read(DEVICE), "load_date") == [DAY, day(1)]
+
+
 def test_incremental_landing_takes_each_message_once(spark, folder):
     log, lake = FolderLog(folder / "log"), Lake(folder / "lake", keep_positions=True)
     messages = log_of(spark, [create(user, days) for user, days in enumerate([0, 1, 0, 1, 3, 0])])
@@ -213,6 +297,48 @@ def test_purge_survives_a_stop_and_keeps_columns_that_it_was_not_told_of(spark,
     assert data_files(folder / f"event_date={day(1)}") == untouched
 
 
+def test_erasure_resumes_with_its_report_and_leaves_no_copy(spark, folder):
+    lake = lake_with(spark, folder / "lake", (1, 0), (1, 0), (None, 0), (2, 1), (1, 2))
+    untouched = data_files(lake.root / f"event_date={day(1)}")
+    requests = table(spark, [{"user_id": user} for user in (1, 1, None, 9)], "user_id long")
+    with stopping_at(PartitionedTable, "_clear"):
+        lake_upkeep.erase_users(lake, requests, Run(folder, "first"))
+    assert values(lake_upkeep.erase_users(lake, requests, Run(folder, "first"))) == [(1, 3), (9, 0)]
+    in_any_file = spark.read.parquet(*data_files(lake.root))
+    assert values(in_any_file, "user_id") == [None, 2] and lake.leftovers() == []
+    assert data_files(lake.root / f"event_date={day(1)}") == untouched
+    assert values(lake_upkeep.erase_users(lake, requests, Run(folder, "again"))) == [(1, 0), (9, 0)]
+
+
+def test_compaction_keeps_to_its_range_and_allowance_and_survives_a_stop(spark, folder):
+    lake = Lake(folder)
+    for user in range(4):
+        lake_with(spark, folder, (user, 0), (user, 1), (user, 2))
+    rows = values(lake.read())
+    with stopping_at(PartitionedTable, "_replace"):
+        lake_upkeep.compact_files(lake, last=DAY)
+    for file in data_files(folder / f"event_date={DAY}"):
+        Path(file).unlink()
+    assert lake_upkeep.compact_files(lake, last=DAY) == []
+
+    over_half = (folder / f"event_date={day(2)}").size() * 2 // 3
+    assert lake_upkeep.compact_files(lake, over_half, first=day(2)) == [day(2)]
+    assert lake_upkeep.compact_files(lake, target_bytes=1) == []
+    files = dict(values(lake_upkeep.file_counts(lake), "event_date", "files"))
+    assert (files[DAY], files[day(1)]) == (1, 4) and files[day(2)] <= 2
+    assert values(lake.read()) == rows and work_folders(folder) == []
+
+
+def test_repair_lands_what_the_lake_lacks_once(spark, folder):
+    lake = lake_with(spark, folder, (1, 0), (2, 0), (4, 0))
+    sessions = table(spark, [session(1), session(2, amount="5"), session(3)], SESSION)
+    for _ in range(2):
+        lake_upkeep.repair_from_source(sessions, lake, day(1))
+        repaired = lake.read_days([day(1)])
+        assert values(repaired, "user_id", "purchase_amount") == [(2, "5.00"), (3, None)]
+    assert values(lake.read_days([DAY]), "user_id") == [1, 2, 4]
+
+
 def test_rows_with_half_a_key_are_quarantined(spark, folder):
     rows = [{**row, "event_date": DAY} for row in (image(session_start="?"), image(None), {})]
     target, quarantine = folder / "sessions", folder / "quarantine"
@@ -262,3 +388,17 @@ def test_stale_copies_that_outlive_newer_changes_leave_the_replica_alone(spark,
 
     assert merge(stale + newer) == merge(stale) == [(1, "new")]
     assert merge([change("c", 3, image(2, device="back"))]) == [(1, "new"), (2, "back")]
+
+
+def test_ten_changes_to_a_large_replica_write_little_and_a_stop_applies_none(spark, folder):
+    users = F.expr("explode(sequence(1L, 200000L))")
+    seed = table(spark, [session()], SESSION).withColumn("user_id", users)
+    log_outputs.merge_into_replica(log_of(spark, []), folder, seed)
+    before = folder.size()
+    deletes = log_of(spark, [change("d", 1, before=image(user)) for user in range(1, 11)])
+    with stopping_at(Location, "mark_complete"):
+        log_outputs.merge_into_replica(deletes, folder, seed)
+    assert log_outputs.read_replica(folder).count() == 200_000
+    log_outputs.merge_into_replica(deletes, folder, seed)
+    assert log_outputs.read_replica(folder).count() == 199_990
+    assert folder.size() < 1.05 * before

@@ -53,14 +53,17 @@ STATEMENTS = {
     marts.mart_purchases_sql: marts_sql.PURCHASES_MART,
     marts.lake_to_marts: marts_sql.LAST_DAY_TOTALS,
     marts.lake_to_marts_database: marts_sql.ALL_DAYS_TOTALS,
+    marts.marts_insert_only: marts_sql.HISTORY_AND_LAKE_TOTALS,
     marts.mart_device_database_append: marts_sql.APPENDED_DEVICE_MART,
     marts.mart_traffic_monthly_layout: marts_sql.MONTHLY_TRAFFIC_MART,
     marts.mart_action_replace_days: marts_sql.REFRESHED_ACTION_MART,
     marts.marts_backfill: marts_sql.BACKFILLED_TOTALS,
     marts.daily_chain: marts_sql.BATCH_TOTALS,
+    marts.daily_chain_database: marts_sql.LABELLED_BATCH_TOTALS,
     marts.daily_full_replay: marts_sql.REPLAYED_TOTALS,
     marts.daily_chain_restart: marts_sql.MESSAGE_TOTALS,
     marts.mart_consistency_audit: marts_sql.MART_CONSISTENCY,
+    marts.marts_monthly_report: marts_sql.MONTHLY_TOTALS,
     marts.mart_overflow_audit: marts_sql.OVERFLOWS,
     marts.marts_distinct_users: marts_sql.DISTINCT_COUNTS,
     changes.cdc_quarantine: changes_sql.MESSAGE_STATUSES,
@@ -87,6 +90,8 @@ STATEMENTS = {
     lake.lake_deduplicate: lake_sql.DISTINCT_ROWS,
     lake.lake_current_sessions: lake_sql.CURRENT_SESSIONS,
     lake.lake_purge_deleted: lake_sql.PURGE_COUNTS,
+    lake.lake_erase_users: lake_sql.ROWS_AFTER_ERASURE,
+    lake.lake_repair_from_source: lake_sql.REPAIRED_ROWS,
     analytics.segment_cube: analytics_sql.SEGMENT_CUBE,
     analytics.duration_percentiles: analytics_sql.DURATION_PERCENTILES,
     analytics.concurrent_sessions: analytics_sql.CONCURRENT_SESSIONS,
@@ -175,6 +180,10 @@ def test_column_types(spark, tiny_data, plan):
         landing.lake_incremental_ingest,
         marts.lake_to_marts,
         marts.daily_chain_restart,
+        landing.database_load_and_snapshot,
+        lake.lake_erase_users,
+        lake.lake_compact_files,
+        lake.lake_repair_from_source,
         changes.user_identity_clusters,
         analytics.user_rfm_scores,
         analytics.product_affinity,
@@ -201,6 +210,21 @@ def test_snapshot_text_holds_the_returned_fields(spark, awkward_data):
         assert (payload["op"], payload["before"], payload["after"]) == (row.pop("op"), None, row)
 
 
+def test_database_snapshot_has_every_row_under_gapless_offsets(spark, awkward_data):
+    published = landing.database_load_and_snapshot(spark, awkward_data).toArrow()
+    expected = run_sql(awkward_data, landing_sql.SNAPSHOT_AFTER_LOAD)
+    assert_same_rows(published.drop_columns(["msg_partition", "msg_offset"]), expected)
+    for _, offsets in published.to_pandas().groupby("msg_partition").msg_offset:
+        assert sorted(offsets) == list(range(len(offsets)))
+
+
+def test_compaction_changes_no_row(spark, awkward_data):
+    compacted = lake.lake_compact_files(spark, awkward_data)
+    files = ["files_before", "files_after"]
+    assert_same_rows(compacted.drop(*files), run_sql(awkward_data, "FROM lake_sessions"))
+    assert set(values(compacted, *files)) == {(8, 1)}
+
+
 def test_each_change_passes_once_as_one_of_its_deliveries(spark, awkward_data):
     passed = values(streams.stream_dedup_changes(spark, awkward_data))
     delivered = run_sql(awkward_data, streams_sql.CHANGE_DELIVERIES).to_pylist()

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import day, image, table
+from tidemart.operators import ordered
 from tidemart.operators.changes import delivered_changes
+from tidemart.operators.constraints import judge_batches
 from tidemart.operators.envelope import after_images
 from tidemart.operators.log_ranges import message_range
-from tidemart.plans import analytics, lake, marts
+from tidemart.plans import analytics, changes, lake, landing, marts
 from tidemart.schemas import LAKE, MESSAGE
 from tidemart.sources.lake import Lake
-from tidemart.sources.tables import open_log
+from tidemart.sources.source_table import SourceFolder
+from tidemart.sources.tables import open_log, read_batches, table_location
 
 
 @pytest.fixture
@@ -48,8 +52,37 @@ def test_a_partitioned_data_folder_is_read_in_place(spark, folder):
     assert f"{folder.uri}/lake_sessions.parquet/event_date={day(1)}/" in file
 
 
-def test_landing_does_not_shuffle(messages, physical_plan):
-    assert "Exchange" not in physical_plan(after_images(messages))
+def test_the_last_day_of_a_flat_table_is_filtered_in_the_scan(spark, tiny_data, physical_plan):
+    assert "EqualTo(event_date," in physical_plan(lake.lake_day_scan(spark, tiny_data))
+
+
+def test_landing_does_not_shuffle(spark, tiny_data, physical_plan):
+    assert "Exchange" not in physical_plan(landing.cdc_flatten(spark, tiny_data))
+
+
+def judged_batches(spark, data_dir):
+    batches = read_batches(spark, data_dir)
+    source = SourceFolder(table_location(spark, data_dir, "action_users"))
+    return judge_batches(batches, source.stored_keys(batches))
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        judged_batches,
+        changes.cdc_chain_breaks,
+        changes.cdc_daily_balances,
+        changes.cdc_merge_into_source,
+    ],
+)
+def test_few_keys_never_shuffle_the_whole_source(spark, tiny_data, physical_plan, setting, plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    steps = physical_plan(plan(spark, tiny_data))
+    *above_scans, _ = re.split("FileScan.*(?:action_users|/seed/)", steps)
+    assert above_scans
+    for steps in above_scans:
+        before_any_shuffle = steps.rpartition("Exchange hashpartitioning")[2]
+        assert re.search("BroadcastHashJoin .*Left(Semi|Anti)|partial_sum", before_any_shuffle)
 
 
 def test_filters_on_changes_add_no_parsing(messages, physical_plan):
@@ -73,5 +106,17 @@ def test_top_users_are_limited_before_the_shuffle(spark, tiny_data, physical_pla
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_sessions_are_shuffled_by_user_once_for_two_windows(spark, tiny_data, physical_plan):
     plan = physical_plan(analytics.visit_stitching(spark, tiny_data))
-    main_branch = plan.split("BroadcastExchange")[0]
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, _slice", main_branch)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, _slice", plan)) == 1
+    assert plan.count("Window [") == 2 and plan.count("action_users") == 1
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_slices_stop_growing_and_become_more(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "USUAL_CUTS", 4)
+    monkeypatch.setattr(ordered, "SHARES_PER_SLICE", 50)
+    rows = spark.range(10_000).withColumn("user_id", F.lit(1))
+    groups = ordered.OrderedGroups.of(rows, ["user_id"], ["id"])
+    numbered = groups.looking_back(earlier=ordered.total(F.lit(1))).rows
+    summaries = spark.read.parquet(*numbered.inputFiles())
+    assert 150 < summaries.count() < 250
+    assert numbered.where("earlier != id").isEmpty()

@@ -9,16 +9,17 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.faults import stopping_at
 from tests.rows import DAY, data_files, day, image, session, table, values
-from tidemart.jobs.staging import load_database, read_staging_table, staging_table
+from tidemart.jobs.staging import load_sessions
 from tidemart.operators.marts import conform
-from tidemart.plans.scratch import scratch_database
+from tidemart.plans.scratch import owned_mart_tables, scratch_database
 from tidemart.schemas import DEVICE, LAKE, PURCHASES, SESSION
 from tidemart.sources.database import Database
 from tidemart.sources.dialects import TableSpec, dialect_for
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
-from tidemart.sources.marts import MartDatabase, MartFolder
+from tidemart.sources.marts import InsertOnlyMarts, MartDatabase, MartFolder
 from tidemart.sources.partitioned import PartitionedTable
+from tidemart.sources.source_table import SourceDatabase
 from tidemart.sources.versioned import VersionedTable
 from tidemart.sources.workspace import materialize, shared_folder, temporary_folders
 
@@ -118,13 +119,15 @@ def test_database_keeps_every_value_and_sets_long_ones_aside(spark, folder):
         session(1, ""),
     ]
     sessions = table(spark, [*fitting, session(2, action_type=" " * 51)], SESSION)
-    database, name = scratch_database(spark)
-    load_database(sessions.where("session_id = 'a'"), database, name, folder / "stopped")
-    load_database(sessions, database, name, folder / "resumed")
-    assert_same_rows(read_staging_table(database, name), table(spark, fitting, SESSION))
+    source = SourceDatabase(*scratch_database(spark))
+    load_sessions(sessions.where("session_id = 'a'"), source, folder / "stopped")
+    load_sessions(sessions, source, folder / "resumed")
+    assert_same_rows(source.read(), table(spark, fitting, SESSION))
+    offered = table(spark, [session(1, "a "), session(1, "a  "), session(2)], SESSION)
+    assert values(source.stored_keys(offered)) == [(1, "a ")]
     assert values(spark.read.parquet((folder / "resumed").uri), "rules") == [["action_type_length"]]
     with pytest.raises(Exception, match="duplicate key"):
-        database.append(table(spark, fitting[:1], SESSION), staging_table(name), 10, 1)
+        source.append(table(spark, fitting[:1], SESSION))
 
 
 def test_a_task_that_commits_twice_doubles_no_mart_row(spark, monkeypatch):
@@ -142,8 +145,25 @@ def test_a_task_that_commits_twice_doubles_no_mart_row(spark, monkeypatch):
     assert values(marts.read(DEVICE)) == [(DAY, "first", 1)]
 
 
+def test_marts_of_another_owner_get_inserts_and_no_other_statement(spark, monkeypatch):
+    marts = owned_mart_tables(spark)
+    monkeypatch.delattr(Database, "execute")
+    rows = device_rows(spark, (DAY, None, 1), (DAY, "", 2), (DAY, " ", 4))
+    marts.append(DEVICE, rows.where("device = ' '"))
+    for _ in range(2):
+        marts.replace_days(DEVICE, rows, [DAY])
+        assert values(marts.read(DEVICE)) == [(DAY, "", 3), (DAY, " ", 4)]
+    with pytest.raises(ValueError, match="other rows"):
+        marts.replace_days(DEVICE, device_rows(spark, (DAY, "", 5)), [DAY])
+    with pytest.raises(Exception, match="does not fit int"):
+        marts.append(DEVICE, device_rows(spark, (DAY, None, 2**31 - 1), (DAY, "", 1)))
+    with pytest.raises(Exception, match="does not exist"):
+        InsertOnlyMarts(marts.database).append(DEVICE, rows)
+
+
 def test_table_definitions_for_other_databases(spark):
-    staging = dialect_for("jdbc:postgresql://db.invalid/").create_table(staging_table("s.sessions"))
+    source = SourceDatabase(Database(spark, "jdbc:postgresql://db.invalid/"), "s.sessions")
+    staging = source.database.dialect.create_table(source.table)
     assert '"session_id" VARCHAR(255) NOT NULL' in staging
     assert '"session_end" TIMESTAMPTZ NOT NULL' in staging
     assert staging.endswith('PRIMARY KEY ("user_id", "session_id"))')

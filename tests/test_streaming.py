@@ -1,5 +1,6 @@
 """Streams under the worst conditions: rows in random order, and batches that are run twice."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import DAY, at, change, data_files, image, log_of, session, table, values
+from tests.rows import DAY, at, change, data_files, day, image, log_of, session, table, values
+from tidemart.jobs.lake_upkeep import compact_files, purge_deleted
+from tidemart.jobs.landing import land_by_message_date, reland_day
+from tidemart.jobs.marts import stored_totals
+from tidemart.operators.marts import mart_totals
 from tidemart.plans import marts_sql, streams, streams_sql
 from tidemart.schemas import DEVICE, LAKE, SESSION
 from tidemart.sources.change_log import FolderLog
@@ -71,8 +76,7 @@ def test_marts_follow_a_streamed_lake_and_an_idle_start_adds_nothing(spark, fold
 
     def catch_up() -> None:
         land_messages(log.read_stream(), lake, Runner(folder / "landing")).awaitTermination()
-        landed = lake.root.read_stream(LAKE)
-        maintain_marts(landed, marts, Runner(folder / "counting")).awaitTermination()
+        maintain_marts(lake, marts, Runner(folder / "counting")).awaitTermination()
 
     for delivered in (1, 2):
         log.publish(log_of(spark, [change("c", 1, image())]), f"delivery-{delivered}")
@@ -85,6 +89,44 @@ def test_marts_follow_a_streamed_lake_and_an_idle_start_adds_nothing(spark, fold
         lake.append(lake.read())
 
 
+def test_files_that_a_stream_did_not_commit_are_not_read(spark, folder):
+    log, lake = FolderLog(folder / "log"), Lake(folder / "lake", keep_positions=True)
+    log.publish(log_of(spark, [change("c", 1, image())]), "delivery")
+    land_messages(log.read_stream(), lake, Runner(folder / "checkpoint")).awaitTermination()
+    [committed] = data_files(lake.root)
+    for date in (DAY, day(1)):
+        Path(lake.root.uri, f"event_date={date}").mkdir(exist_ok=True)
+        shutil.copy(committed, Path(lake.root.uri, f"event_date={date}", "part-killed.parquet"))
+    assert lake.days() == [DAY]
+    readings = [lake.read(), lake.read_days([DAY, day(1)]), lake.read_since(DAY), lake.files()]
+    assert [rows.count() for rows in readings] == [1] * 4
+
+
+def test_a_stream_refuses_a_lake_whose_history_it_would_hide(spark, folder):
+    log, lake = FolderLog(folder / "log"), Lake(folder / "lake")
+    log.publish(log_of(spark, [None]), "delivery")
+    land_by_message_date(log.read(), lake)
+    with pytest.raises(ValueError, match="would hide"):
+        land_messages(log.read_stream(), lake, Runner(folder / "checkpoint"))
+    assert lake.read().count() == 1
+
+
+def test_streamed_marts_equal_the_lake_after_every_kind_of_rewrite(spark, folder):
+    lake, marts = Lake(folder / "lake"), MartFolder(folder / "marts")
+    creates = [change("c", 1, image(user, device=str(user))) for user in range(6)]
+    log = log_of(spark, [{"msg_time": at(days=n // 2), "msg_value": creates[n]} for n in range(6)])
+    for rewrite in (
+        lambda: land_by_message_date(log.union(log), lake),
+        lambda: reland_day(log, lake, day(1)),
+        lambda: purge_deleted(lake, log_of(spark, [change("d", 2, before=image(0))])),
+        lambda: compact_files(lake),
+        lambda: lake.clear(day(2)),
+    ):
+        rewrite()
+        maintain_marts(lake, marts, Runner(folder / "checkpoint")).awaitTermination()
+        assert_same_rows(stored_totals(marts), mart_totals(lake.read()))
+
+
 def test_a_stream_with_an_interval_keeps_landing_what_arrives(spark, folder):
     log = FolderLog(folder / "log", files_per_batch=1)
     lake = Lake(folder / "lake", keep_positions=True)
@@ -103,7 +145,7 @@ def test_marts_can_start_following_a_lake_that_is_still_empty(spark, folder):
     lake, marts = Lake(folder / "lake"), MartFolder(folder / "marts")
     lake.append(table(spark, [], LAKE))
     runner = Runner(folder / "checkpoint", "1 second")
-    query = maintain_marts(lake.root.read_stream(LAKE), marts, runner)
+    query = maintain_marts(lake, marts, runner)
     try:
         query.processAllAvailable()
         lake.append(table(spark, [image(event_date=DAY)], LAKE))
@@ -113,20 +155,21 @@ def test_marts_can_start_following_a_lake_that_is_still_empty(spark, folder):
     assert values(marts.read(DEVICE)) == [(DAY, "desktop", 1)]
 
 
-@pytest.mark.parametrize("lanes", [1, 64])
-def test_a_flood_of_copies_passes_once_into_a_log_that_others_can_read(spark, folder, lanes):
+def test_a_flood_of_copies_passes_once_into_a_log_that_others_can_read(spark, folder):
     log, clean = FolderLog(folder / "log"), FolderLog(folder / "clean")
     flooding, other = change("r", 1, image(1)), change("r", 1, image(2))
     for name, messages in {"flood": [flooding] * 500, "echo": [flooding, other]}.items():
         log.publish(log_of(spark, messages), name)
-        runner = Runner(folder / "checkpoint")
-        pass_once(log.read_stream(), clean.root, runner, lanes).awaitTermination()
+        query = pass_once(log.read_stream(), clean.root, Runner(folder / "checkpoint"))
+        query.awaitTermination()
+        [state] = query.lastProgress.stateOperators
+        assert state.customMetrics["numDroppedDuplicateRows"] < 50
     assert values(clean.read(), "msg_value") == [flooding, other]
 
 
 def test_upserts_across_compactions_equal_a_dictionary(spark, folder):
     schema = StructType.fromDDL("key int, value int")
-    stored, expected = UpsertTable(folder, schema, ["key"], compact_every=3), {}
+    stored, expected = UpsertTable(folder, schema, ["key"], most_parts=3), {}
     writes = [[1, 2], [None], [3], [1], [], [None], [4]]
     removals = [[], [1], [2, 3], [], [3], [], []]
 
@@ -140,11 +183,23 @@ def test_upserts_across_compactions_equal_a_dictionary(spark, folder):
         expected |= dict.fromkeys(written, batch_id)
         assert dict(values(stored.read())) == expected
         assert dict(values(stored.read(before=batch_id))) == previous
-    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 3
     with pytest.raises(ValueError, match="checkpoint"):
         stored.upsert(rows([], 0), 0)
 
 
+def test_few_changes_never_rewrite_a_large_table(spark, folder):
+    large = spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    stored = UpsertTable(folder, large.schema, ["key"], most_parts=3)
+    stored.upsert(large, 0)
+    before = folder.size()
+    for batch_id in range(1, 9):
+        stored.upsert(large.where("false"), batch_id, removed=large.where(f"key = {batch_id}"))
+    assert stored.read().count() == 100_000 - 8
+    assert folder.size() < 1.1 * before
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 4
+
+
 def test_price_factors_are_a_parameter(spark):
     quotes = [image(action_type="calculation", purchase_amount=text) for text in ("499.995", "499")]
     messages = log_of(spark, [change("c", 1, quote) for quote in quotes])
@@ -154,7 +209,8 @@ def test_price_factors_are_a_parameter(spark):
 
 def test_monitor_raises_the_alarm_until_the_stream_has_caught_up(spark, folder, caplog):
     log, lake = FolderLog(folder / "log"), Lake(folder / "lake", keep_positions=True)
-    monitor = BacklogMonitor(log, lake, folder / "readings", 2, timedelta(minutes=10))
+    clock = iter([at(), at(days=1), at(days=1, minutes=11)]).__next__
+    monitor = BacklogMonitor(log, lake, folder / "readings", 2, timedelta(minutes=10), clock)
 
     def reading(number: int) -> list[tuple]:
         rows = monitor.readings.read_partitions([number])
@@ -165,7 +221,10 @@ def test_monitor_raises_the_alarm_until_the_stream_has_caught_up(spark, folder,
     assert reading(1) == [(0, 3, 0, True)]
     monitor.watch(land_messages(log.read_stream(), lake, Runner(folder / "checkpoint")))
     assert reading(2) == [(3, 0, 0, False)]
-    log.publish(log_of(spark, [{"msg_time": at(minutes=minute)} for minute in (1, 12)]), "slow")
+    log.publish(log_of(spark, [{"msg_time": at(days=1)}] * 2), "one-small-burst")
+    for old_file in data_files(lake.root):
+        # Corrupted on purpose: a reading must not open the days that were landed before.
+        Path(old_file).write_bytes(b"unreadable")
     assert monitor.take_reading()
     assert reading(3) == [(0, 2, 660, True)]
 

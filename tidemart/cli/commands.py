@@ -15,9 +15,8 @@ from tidemart.operators.replica import table_as_of
 from tidemart.plans.catalog import all_plans
 from tidemart.reports import estimates
 from tidemart.reports.mart_audit import consistency
-from tidemart.schemas import BATCH, LAKE, SESSION
-from tidemart.sources.change_log import FolderLog
-from tidemart.sources.marts import MartFolder
+from tidemart.reports.monthly import monthly_report
+from tidemart.schemas import BATCH, ERASURE_REQUEST, SESSION
 from tidemart.sources.workspace import materialize
 from tidemart.streaming import behaviour, changes, traffic
 from tidemart.streaming.landing import land_messages, maintain_marts
@@ -47,35 +46,33 @@ def check_batches(given: Arguments) -> None:
     given.deliver(staging.check_batches(batches, given.at(given.target)))
 
 
-@command("batches source quarantine state run")
+@command("batches source table connections quarantine state run")
 def load_batches(given: Arguments) -> None:
     """Append valid batch rows to the source table and quarantine the others."""
-    batches, source = given.at(given.batches).read(BATCH), given.at(given.source)
+    batches, source = given.at(given.batches).read(BATCH), given.open_source(given.source)
     staging.load_batches(batches, source, given.at(given.quarantine), given.open_run())
 
 
 @command("source database table quarantine connections")
 def load_database(given: Arguments) -> None:
     """Bulk-load the sessions into a database table."""
-    database, set_aside = given.open_database(given.database), given.at(given.quarantine)
-    sessions = given.read_sessions()
-    staging.load_database(sessions, database, given.table, set_aside, given.connections)
+    table, set_aside = given.open_source(given.database), given.at(given.quarantine)
+    staging.load_sessions(given.read_sessions(), table, set_aside)
 
 
-@command("source log state run table key row-schema")
+@command("source log state run table key row-schema lsn")
 def publish_snapshot(given: Arguments) -> None:
     """Publish every row of a source table as a snapshot message."""
     schema = given.schema_or(SESSION)
-    rows, log = given.at(given.source).read(schema), given.open_log()
-    publishing.publish_snapshot(rows, log, given.open_run(), given.table, schema, given.key)
+    rows, log, run = given.at(given.source).read(schema), given.open_log(), given.open_run()
+    publishing.publish_snapshot(rows, log, run, given.table, schema, given.key, given.lsn)
 
 
-@command("database table log state run connections")
+@command("database table log state run connections lsn")
 def publish_database(given: Arguments) -> None:
     """Publish the session table of a database as snapshot messages."""
-    database = given.open_database(given.database)
-    rows = staging.read_staging_table(database, given.table, given.connections)
-    publishing.publish_snapshot(rows, given.open_log(), given.open_run(), given.table)
+    rows, log = given.open_source(given.database).read(), given.open_log()
+    publishing.publish_snapshot(rows, log, given.open_run(), given.table, lsn=given.lsn)
 
 
 @command("log start end output")
@@ -97,10 +94,10 @@ def land_new(given: Arguments) -> None:
     landing.land_new(given.open_log(), lake, given.at(given.state), given.through)
 
 
-@command("log lake run-date row-schema added-fields")
+@command("log lake run-date row-schema added-fields force")
 def reland_day(given: Arguments) -> None:
     """Replace one lake day by the messages of that date."""
-    landing.reland_day(given.open_log().read(), given.open_lake(), given.day())
+    landing.reland_day(given.open_log().read(), given.open_lake(), given.day(), given.force)
 
 
 @command("lake marts run-date replace")
@@ -134,6 +131,12 @@ def audit_marts(given: Arguments) -> None:
     given.deliver(days.where("status != 'ok'").orderBy("load_date"))
 
 
+@command("marts output")
+def report_months(given: Arguments) -> None:
+    """Give the stored marts' monthly totals, shares and growth."""
+    given.deliver(monthly_report(marts.stored_totals(given.open_marts())))
+
+
 @command("lake summaries run-date")
 def summarise_users(given: Arguments) -> None:
     """Add one lake day's user sketches to the stored summaries."""
@@ -147,22 +150,22 @@ def reach(given: Arguments) -> None:
     given.deliver(estimates.reach(given.at(given.summaries).read(estimates.USER_SUMMARY)))
 
 
-@command("batches source quarantine log lake marts state run first last stop-after")
+@command(
+    "batches source table connections quarantine log lake marts state run first last lsn stop-after"
+)
 def run_chain(given: Arguments) -> None:
-    """Take a range of batch dates through source table, folder log and lake to the marts."""
-    log = given.open_log()
-    if not isinstance(log, FolderLog):
-        sys.exit("the chain dates its own messages, which needs a log in a folder")
+    """Take a range of batch dates through source table, log and lake to the marts."""
     chains.batches_to_marts(
         given.at(given.batches).read(BATCH),
         given.first,
         given.last,
-        source=given.at(given.source),
+        source=given.open_source(given.source),
         quarantine=given.at(given.quarantine),
-        log=log,
+        log=given.open_log(),
         lake=given.open_lake(),
         marts=given.open_marts(),
         run=given.open_run(),
+        lsn=given.lsn,
         stop_after=given.stop_after,
     )
 
@@ -245,6 +248,26 @@ def purge_deleted(given: Arguments) -> None:
     lake_upkeep.purge_deleted(given.open_lake(), given.open_log().read())
 
 
+@command("lake requests state run output")
+def erase_users(given: Arguments) -> None:
+    """Remove every lake row of the users who asked for it, and report the rows per user."""
+    requests = given.at(given.requests).read(ERASURE_REQUEST)
+    given.deliver(lake_upkeep.erase_users(given.open_lake(), requests, given.open_run()))
+
+
+@command("lake target-bytes since through")
+def compact_lake(given: Arguments) -> None:
+    """Merge the small files of the lake's days."""
+    lake_upkeep.compact_files(given.open_lake(), given.target_bytes, given.since, given.through)
+
+
+@command("source table connections lake run-date")
+def repair_lake(given: Arguments) -> None:
+    """Land the sessions and updates that the lake lacks, straight from the source table."""
+    sessions = given.open_source(given.source).read()
+    lake_upkeep.repair_from_source(sessions, given.open_lake(), given.day())
+
+
 @command("log lake checkpoint interval row-schema added-fields")
 def stream_landing(given: Arguments) -> None:
     """Land messages continuously and exactly once."""
@@ -263,11 +286,8 @@ def monitor_landing(given: Arguments) -> None:
 
 @command("lake marts checkpoint interval")
 def stream_marts(given: Arguments) -> None:
-    """Keep the marts in a folder current as lake files arrive."""
-    store = given.open_marts()
-    if not isinstance(store, MartFolder):
-        sys.exit("the stream updates single rows, which needs marts in a folder")
-    maintain_marts(given.at(given.lake).read_stream(LAKE), store, given.runner()).awaitTermination()
+    """Keep the marts current as lake files arrive or are replaced."""
+    maintain_marts(given.open_lake(), given.open_marts(), given.runner()).awaitTermination()
 
 
 @command("log target checkpoint interval")
@@ -291,7 +311,7 @@ def stream_alerts(given: Arguments) -> None:
     changes.raise_price_alerts(messages, alerts, given.runner(), given.factors).awaitTermination()
 
 
-@command("log target checkpoint interval")
+@command("log target checkpoint interval totals-partitions")
 def stream_windows(given: Arguments) -> None:
     """Publish each channel's traffic of the last hour, every quarter of an hour."""
     messages = given.open_log().read_stream()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemart.domain import PRICE_FACTORS
+from tidemart.jobs.lake_upkeep import TARGET_FILE_BYTES
 from tidemart.jobs.runs import Run
 from tidemart.operators.days import utc_today
 from tidemart.operators.log_ranges import EARLIEST, LATEST, Bound
@@ -19,7 +20,8 @@ from tidemart.sources.change_log import ChangeLog, FolderLog, KafkaLog
 from tidemart.sources.database import Database
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
-from tidemart.sources.marts import MartDatabase, MartFolder, MartStore
+from tidemart.sources.marts import InsertOnlyMarts, MartDatabase, MartFolder, MartStore
+from tidemart.sources.source_table import SourceDatabase, SourceFolder, SourceTable
 from tidemart.streaming.runner import Runner
 
 MARTS_BY_NAME = {mart.name: mart for mart in MARTS}
@@ -54,9 +56,10 @@ _BOUND_FORMS = 'earliest, latest, a time with a zone, or offsets like {"0": 120}
 
 _OPTIONS = {
     "batches": _needed("folder of the waiting session batches"),
-    "source": _needed("folder of the source table"),
+    "source": _needed("folder of the source table; with --table, also a JDBC address"),
     "quarantine": _needed("folder for rejected rows"),
     "log": _needed(f"folder of the change log, or {_KAFKA}SERVERS/TOPIC"),
+    "requests": _needed("folder of the erasure requests, which name a user_id"),
     "triaged": _needed("folder that triage-log wrote"),
     "lake": _needed("folder of the lake"),
     "marts": _needed("folder of the mart tables, or the JDBC address of their database"),
@@ -81,6 +84,12 @@ _OPTIONS = {
     "start": _optional(f"first message: {_BOUND_FORMS}", type=bound, default=EARLIEST),
     "end": _optional(f"first message left out: {_BOUND_FORMS}", type=bound, default=LATEST),
     "replace": _optional("replace the run date instead of appending", action="store_true"),
+    "force": _optional("replace even a day that the log may have cut", action="store_true"),
+    "lsn": _optional("position of the messages in the source's commit order", type=int, default=0),
+    "target-bytes": _optional("size of a merged file", type=int, default=TARGET_FILE_BYTES),
+    "insert-only": _optional("use existing mart tables, and only insert", action="store_true"),
+    "mart-tables": _optional('their names as JSON, like {"device": "d"}', type=json.loads),
+    "totals-partitions": _optional("partitions of the stream's state", type=int, default=4),
     "definition": _optional("file with the mart's SQL over purchase_view"),
     "stop-after": _optional("last stage to run"),
     "retention-days": _optional("days of messages that each run reads", type=int, default=7),
@@ -107,8 +116,8 @@ _OPTIONS = {
 # Options that come along with another.
 _COMPANIONS = {
     "log": ["kafka-options", "kafka-partitions"],
-    "marts": ["db-user", "db-password"],
-    "database": ["db-user", "db-password"],
+    "marts": ["insert-only", "mart-tables", "db-user", "db-password"],
+    "connections": ["db-user", "db-password"],
 }
 _EVERYWHERE = ["s3-endpoint", "access-key", "secret-key"]
 
@@ -116,7 +125,7 @@ _EVERYWHERE = ["s3-endpoint", "access-key", "secret-key"]
 def add_options(parser: argparse.ArgumentParser, names: Sequence[str]) -> None:
     """Give a command the named options, their companions and those that all commands have."""
     companions = [other for name in names for other in _COMPANIONS.get(name, [])]
-    for name in [*names, *companions, *_EVERYWHERE]:
+    for name in dict.fromkeys([*names, *companions, *_EVERYWHERE]):
         parser.add_argument(f"--{name}", **_OPTIONS[name])
 
 
@@ -126,6 +135,7 @@ class Arguments(argparse.Namespace):
     spark: SparkSession
     row_schema: str | None = None
     added_fields: str | None = None
+    totals_partitions: int = Runner.totals_partitions
 
     def at(self, uri: str) -> Location:
         return Location(self.spark, uri)
@@ -153,7 +163,14 @@ class Arguments(argparse.Namespace):
         password = self.db_password or os.environ.get("TIDEMART_DB_PASSWORD")
         return Database(self.spark, url, self.db_user, password)
 
+    def open_source(self, address: str) -> SourceTable:
+        if address.startswith("jdbc:"):
+            return SourceDatabase(self.open_database(address), self.table, self.connections)
+        return SourceFolder(self.at(address))
+
     def open_marts(self) -> MartStore:
+        if self.insert_only:
+            return InsertOnlyMarts(self.open_database(self.marts), self.mart_tables or {})
         if self.marts.startswith("jdbc:"):
             return MartDatabase(self.open_database(self.marts))
         return MartFolder(self.at(self.marts))
@@ -162,7 +179,7 @@ class Arguments(argparse.Namespace):
         return Run(self.at(self.state), self.run)
 
     def runner(self) -> Runner:
-        return Runner(self.at(self.checkpoint), self.interval)
+        return Runner(self.at(self.checkpoint), self.interval, self.totals_partitions)
 
     def deliver(self, result: DataFrame) -> None:
         """Write a result to `--output`, or show its first rows."""

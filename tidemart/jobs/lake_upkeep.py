@@ -1,8 +1,15 @@
 """Tidying the append-only lake."""
 
+import logging
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.jobs.landing import land
+from tidemart.jobs.publishing import snapshot_messages
+from tidemart.jobs.runs import Run
 from tidemart.operators.changes import deleted_keys
 from tidemart.operators.days import days_of
 from tidemart.operators.joins import SideTable
@@ -12,13 +19,19 @@ from tidemart.operators.lake_views import (
     current_sessions,
     distinct_rows,
     keyless_rows,
+    uncovered_sessions,
 )
 from tidemart.schemas import LAKE, SESSION_KEY
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
+from tidemart.sources.partitioned import resumable_as
 from tidemart.sources.versioned import VersionedTable
 from tidemart.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 def deduplicate(lake_rows: DataFrame, root: Location) -> VersionedTable:
     """Write the lake without copies and empty rows; readers see it only when it is complete."""
@@ -37,6 +50,7 @@ def build_current_sessions(
     return sessions
 
 
+@resumable_as("purge-deleted")
 def purge_deleted(lake: Lake, messages: DataFrame) -> DataFrame:
     """Remove every row of the sessions that the log leaves deleted, rewriting only their days.
 
@@ -51,9 +65,83 @@ def purge_deleted(lake: Lake, messages: DataFrame) -> DataFrame:
     )
     report = materialize(counts, "purge-report")
     days = days_of(report.where("rows_removed > 0"), "event_date")
+    _remove_rows(lake, deleted, SESSION_KEY, days)
+    return report
+
+
+def erase_users(lake: Lake, requests: DataFrame, run: Run) -> DataFrame:
+    """Remove every row of the users that the requests name, rewriting only their days.
+
+    Returns `rows_removed` for each of those users. It is counted first and kept with the run, so a
+    resumed run reports the same. Work folders of other, stopped runs are named in a warning.
+    """
+    users = SideTable.of(requests.select("user_id").dropna().distinct(), "listed-users")
+    report = run.folder("erased")
+
+    def listed_rows() -> DataFrame:
+        lake.prepare_write()
+        return users.join_to(lake.read(), ["user_id"], "semi")
+
+    def count() -> None:
+        found = listed_rows().groupBy("user_id").agg(F.count("*").alias("rows_removed"))
+        counts = users.rows.join(found, "user_id", "left").fillna(0)
+        counts.write.mode("overwrite").parquet(report.uri)
+
+    def erase() -> None:
+        _remove_rows(lake, users, ["user_id"], days_of(listed_rows(), "event_date"))
+
+    run.perform({"count": count, "erase": erase})
+    for folder in lake.leftovers():
+        logger.warning("%s was left by a stopped job and may still hold erased rows", folder.uri)
+    return report.read("user_id long, rows_removed long")
+
+
+def file_counts(lake: Lake) -> DataFrame:
+    """The number of data `files` of each lake day, and their `bytes`."""
+    by_day = lake.files().groupBy("event_date")
+    return by_day.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+
+
+@resumable_as("compact-files")
+def compact_files(
+    lake: Lake,
+    target_bytes: int = TARGET_FILE_BYTES,
+    first: date | None = None,
+    last: date | None = None,
+) -> list[date]:
+    """Merge the small files of the days from `first` to `last`; returns the days it rewrote.
+
+    A day may have one file for every `target_bytes` that it has begun. No row changes.
+    """
+    if target_bytes < 1:
+        raise ValueError("the target size must be positive")
+    lake.prepare_write()
+    allowances = {
+        day: allowed
+        for day, files, size in file_counts(lake).collect()
+        if (first or day) <= day <= (last or day)
+        and files > (allowed := math.ceil(size / target_bytes))
+    }
+    if allowances:
+        lake = lake.as_stored()
+        rows = lake.read_days(allowances)
+        by_day = F.create_map(*[F.lit(item) for entry in allowances.items() for item in entry])
+        # The number of the task that read a row spreads even identical rows over a day's files.
+        lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        filed = rows.withColumn("_file", F.pmod(lot, by_day[F.col("event_date")]))
+        lake.rewrite(filed.repartition("event_date", "_file"), allowances)
+    return sorted(allowances)
+
+
+def repair_from_source(sessions: DataFrame, lake: Lake, run_date: date) -> None:
+    """Append, under the run date, the source rows that no lake row equals; safe to repeat."""
+    lake.prepare_write()
+    land(snapshot_messages(uncovered_sessions(sessions, lake.read_or_empty())), lake, run_date)
+
+
+def _remove_rows(lake: Lake, unwanted: SideTable, keys: list[str], days: list[date]) -> None:
     if days:
         lake = lake.as_stored()
-        survivors = deleted.join_to(lake.read_days(days), SESSION_KEY, "anti")
+        survivors = unwanted.join_to(lake.read_days(days), keys, "anti")
         # A broadcast join leaves the rows grouped by day, as they were read.
-        lake.rewrite(survivors if deleted.is_small else lake.clustered(survivors), days)
-    return report
+        lake.rewrite(survivors if unwanted.is_small else lake.clustered(survivors), days)

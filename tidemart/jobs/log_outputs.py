@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemart.functions.times import DAY
-from tidemart.operators.changes import USABLE_STATUSES, classify, rewrapped
+from tidemart.operators.changes import USABLE_STATUSES, classify, last_changes, rewrapped
 from tidemart.operators.history import HISTORY, version_history
 from tidemart.operators.log_upkeep import compacted
 from tidemart.operators.marts import TOTALS, mart_corrections
-from tidemart.operators.replica import REPLICA, live_sessions, merged, seeded
-from tidemart.schemas import MESSAGE, schema_of
+from tidemart.operators.replica import with_changes
+from tidemart.schemas import MESSAGE, SESSION, schema_of
 from tidemart.sources.files import Location
 from tidemart.sources.partitioned import PartitionedTable
 from tidemart.sources.versioned import VersionedTable
+from tidemart.streaming.changes import replica_table
 
 
 def triage_log(messages: DataFrame, target: Location) -> PartitionedTable:
@@ -55,17 +56,22 @@ def compact_log(
 
 
 def merge_into_replica(messages: DataFrame, root: Location, seed: DataFrame) -> None:
-    """Apply the inserts, updates and deletes of any part of the log, as one new version.
+    """Apply the inserts, updates and deletes of any part of the log, all of them or none.
 
-    The first merge starts from `seed`, the source table just before the log begins.
+    The first merge stores `seed`, the source table just before the log begins. After that only
+    changes are written. Each keeps its `lsn`, and a deleted key stays as a marker, so a stale copy
+    of a change has no effect even when the newer change has long left the log.
     """
-    table = VersionedTable(root, REPLICA)
-    table.commit(merged(table.read() if table.current() else seeded(seed), messages))
+    start, changes = VersionedTable(root / "seed", SESSION), replica_table(root / "changes")
+    if not start.current():
+        start.commit(seed)
+    changes.upsert(last_changes(messages), changes.next_batch_id())
 
 
 def read_replica(root: Location) -> DataFrame:
     """The sessions of the stored replica."""
-    return live_sessions(VersionedTable(root, REPLICA).read())
+    start = VersionedTable(root / "seed", SESSION).read()
+    return with_changes(start, replica_table(root / "changes").read())
 
 
 def write_history(messages: DataFrame, root: Location) -> VersionedTable:

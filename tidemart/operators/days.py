@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def utc_today() -> date:
-    return datetime.now(timezone.utc).date()
+    return utc_now().date()
 
 
 def days_from(first: date, last: date) -> list[date]:

@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, Ti
 from tidemart.functions.amounts import amount_or_zero, parse_amount
 from tidemart.functions.times import instant_from_millis, utc_date
 from tidemart.operators.changes import after_values, counted_changes
+from tidemart.operators.joins import narrowed
 from tidemart.operators.ordered import OrderedGroups, nearest, total
 from tidemart.schemas import SESSION_FIELDS, SESSION_KEY, SESSION_TEXT, SESSION_VALUES, schema_of
 from tidemart.sources.workspace import materialize
@@ -76,7 +77,7 @@ def chain_breaks(messages: DataFrame, sessions: DataFrame) -> DataFrame:
     a position or an image: they come first and make a key live, but are not compared.
     """
     changes = materialize(counted_changes(messages, ["op", "before", "after"]), "changes")
-    stored = sessions.selectExpr(*SESSION_KEY, "'r' AS op")
+    stored = narrowed(sessions, changes, SESSION_KEY).selectExpr(*SESSION_KEY, "'r' AS op")
     chain = changes.unionByName(stored, allowMissingColumns=True)
     return (
         OrderedGroups.of(chain, SESSION_KEY, ["lsn"])
@@ -138,7 +139,7 @@ def _closing_changes(messages: DataFrame) -> DataFrame:
 
 def _movements(closing: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per key and day, the row that enters the balance and the one that leaves it."""
-    stored = sessions.selectExpr(
+    stored = narrowed(sessions, closing, SESSION_KEY).selectExpr(
         *SESSION_KEY, "struct(true AS live, name_link, purchase_amount AS amount) AS stored"
     )
     # A key has one row per day here, however many changes it had.

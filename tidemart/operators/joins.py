@@ -54,3 +54,12 @@ class SideTable:
         if self.is_small:
             return rows.join(self.hinted, list(keys), how)
         return lookup(rows, self.rows, keys, how)
+
+
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table before its join with some rows: only their keys, if those can be broadcast.
+
+    The join then shuffles what a small batch needs of the table, and not all of it.
+    """
+    wanted = SideTable.of(rows.select(*keys).distinct(), "wanted-keys")
+    return table.join(wanted.hinted, list(keys), "semi") if wanted.is_small else table

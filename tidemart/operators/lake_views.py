@@ -63,6 +63,14 @@ def current_sessions(lake_rows: DataFrame) -> DataFrame:
     )
 
 
+def uncovered_sessions(sessions: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    """The source rows that no lake row equals in all nine fields, once its text is read."""
+    versions = lake_rows.where(has_key()).select(*SESSION_FIELDS).withColumns(typed_fields())
+    landed = versions.select(F.struct(*SESSION_FIELDS).alias("row")).distinct()
+    stored = sessions.select(F.struct(*SESSION_FIELDS).alias("row"))
+    return stored.join(landed, "row", "anti").select("row.*")
+
+
 def keyless_rows(lake_rows: DataFrame) -> DataFrame:
     """The rows that hold values but cannot be tied to a session."""
     return lake_rows.where(~has_key() & ~is_empty())

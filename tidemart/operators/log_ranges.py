@@ -43,20 +43,30 @@ def message_range(messages: DataFrame, start: Bound = EARLIEST, end: Bound = LAT
     """The messages from `start` up to, but without, `end`.
 
     In each partition, a time stands for the lowest offset whose message is at least that late,
-    or for the partition's end if there is none.
+    or for the partition's end if there is none. A start beyond a partition's end is refused: it
+    belongs to another log, or to this one before it was recreated.
     """
     check_bounds(start, end)
     first = {} if start == EARLIEST else _offsets(messages, start)
     stop = {} if end == LATEST else _offsets(messages, end)
     check_bounds(first, stop)
+    if isinstance(start, Mapping) and start:
+        _check_reached(messages, start)
+    return between_offsets(messages, first, stop)
+
+
+def between_offsets(
+    messages: DataFrame, first: Mapping[int, int], stop: Mapping[int, int] | None = None
+) -> DataFrame:
+    """The rows with log positions from `first` up to, but without, `stop`."""
     # Only the comparison with the outermost offset reaches the scan, where it skips row groups.
     offset = F.col("msg_offset")
     if first:
         messages = messages.where(_left_out(first) | (offset >= min(first.values())))
-        messages = messages.where(offset >= F.coalesce(_of_partition(first), offset))
+        messages = messages.where(offset >= F.coalesce(offset_of_partition(first), offset))
     if stop:
         messages = messages.where(_left_out(stop) | (offset < max(stop.values())))
-        messages = messages.where(offset <= F.coalesce(_of_partition(stop) - 1, offset))
+        messages = messages.where(offset <= F.coalesce(offset_of_partition(stop) - 1, offset))
     return messages
 
 
@@ -65,6 +75,15 @@ def offsets_beyond(positions: DataFrame, offset: str) -> dict[int, int]:
     return dict(positions.groupBy("msg_partition").agg(F.max(offset) + 1).dropna().collect())
 
 
+def _check_reached(messages: DataFrame, start: Mapping[int, int]) -> None:
+    """Look for each partition's end near the start, and further back only if it is not there."""
+    just_before = {partition: offset - 1 for partition, offset in start.items()}
+    reached = offsets_beyond(between_offsets(messages, just_before), "msg_offset")
+    if short := start.keys() - reached.keys():
+        of_short = messages.where(F.col("msg_partition").isin(short))
+        check_bounds(start, offsets_beyond(of_short, "msg_offset"))
+
+
 def _offsets(messages: DataFrame, bound: Bound) -> Mapping[int, int]:
     """A bound as one offset per log partition."""
     if isinstance(bound, Mapping):
@@ -76,7 +95,10 @@ def _offsets(messages: DataFrame, bound: Bound) -> Mapping[int, int]:
     return dict(messages.groupBy("msg_partition").agg(offset).collect())
 
 
-def _of_partition(offsets: Mapping[int, int]) -> Column:
+def offset_of_partition(offsets: Mapping[int, int]) -> Column:
+    """The offset given for a row's log partition; null if there is none."""
+    if not offsets:
+        return F.lit(None).cast("long")
     entries = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in offsets.items())
     return F.expr(f"try_element_at(map({entries}), msg_partition)")
 
@@ -85,6 +107,18 @@ def _left_out(offsets: Mapping[int, int]) -> Column:
     return F.expr(f"msg_partition NOT IN ({', '.join(f'{number:d}L' for number in offsets)})")
 
 
+def last_cut_day(messages: DataFrame) -> date:
+    """The last date from which retention may have taken messages; later dates are whole.
+
+    That is the log's first date, or the first of any partition that no longer starts at offset 0.
+    """
+    oldest = messages.groupBy("msg_partition").agg(
+        F.min(utc_date("msg_time")).alias("day"), F.min("msg_offset").alias("offset")
+    )
+    (last,) = oldest.selectExpr("greatest(min(day), max(if(offset > 0, day, NULL)))").first()
+    return last or date.max
+
+
 def as_text(messages: DataFrame) -> DataFrame:
     """Messages with `key_text` and `value_text` in place of their bytes, for people to read."""
     return messages.select(

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from tidemart.functions.amounts import amount_total, parse_amount
 from tidemart.functions.times import utc_date
 from tidemart.operators.changes import counted_changes
-from tidemart.schemas import MARTS, PURCHASES, Mart, schema_of
+from tidemart.schemas import AMOUNT_TOTAL, MARTS, PURCHASES, Mart, schema_of
 
 TOTALS = schema_of(
     mart=StringType(),
@@ -39,6 +39,10 @@ PURCHASES_DEFINITION = f"""
 
 _LABEL_FIELDS = [mart.session_field for mart in MARTS]
 _IS_PURCHASES = f"mart = '{PURCHASES.name}'"
+_MEASURES = {"sessions": LongType(), "quotes": LongType(), "amount": AMOUNT_TOTAL}
+
+# What the rows with one combination of labels add to a day's marts.
+SUBTOTAL = schema_of(**dict.fromkeys(_LABEL_FIELDS, StringType()), **_MEASURES)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -84,8 +88,25 @@ def by_mart(rows: DataFrame, marts: Sequence[Mart], keep: Sequence[str]) -> Data
 
 
 def mart_totals(lake_rows: DataFrame) -> DataFrame:
-    """The totals of every `event_date` in one pass over the rows, which may be a stream."""
-    return _totals(lake_rows.withColumn("sign", F.lit(1)))
+    """The totals of every `event_date` in one pass over the rows."""
+    return totals_from(subtotals(lake_rows))
+
+
+def subtotals(lake_rows: DataFrame, *keys: str) -> DataFrame:
+    """The exact `SUBTOTAL` rows per `load_date` and `keys`: few rows to repeat for four marts."""
+    return _subtotals(lake_rows.withColumn("sign", F.lit(1)), *keys)
+
+
+def totals_from(subtotal_rows: DataFrame) -> DataFrame:
+    """The totals that some subtotals add up to."""
+    return (
+        by_mart(subtotal_rows, MARTS, ["load_date", *_MEASURES])
+        .groupBy("mart", "load_date", "label")
+        .agg(
+            F.expr(f"sum(if({_IS_PURCHASES}, quotes, sessions)) AS row_count"),
+            F.expr(f"if({_IS_PURCHASES}, double(coalesce(sum(amount), 0)), NULL) AS amount"),
+        )
+    )
 
 
 def mart_corrections(messages: DataFrame) -> DataFrame:
@@ -102,7 +123,8 @@ def mart_corrections(messages: DataFrame) -> DataFrame:
     day = utc_date("msg_time").alias("event_date")
     changes = counted_changes(messages, [day, image("after", "cu"), image("before", "ud")])
     signed = changes.selectExpr("event_date", "stack(2, 1, after, -1, before) AS (sign, image)")
-    return _totals(signed.where("image IS NOT NULL").select("event_date", "sign", "image.*"))
+    images = signed.where("image IS NOT NULL").select("event_date", "sign", "image.*")
+    return totals_from(_subtotals(images))
 
 
 def table_rows(totals: DataFrame, mart: Mart) -> DataFrame:
@@ -113,6 +135,13 @@ def table_rows(totals: DataFrame, mart: Mart) -> DataFrame:
     return conform(totals.where(f"mart = '{mart.name}'").withColumnsRenamed(names), mart.schema)
 
 
+def without_null_label(rows: DataFrame, mart: Mart) -> DataFrame:
+    """A mart's rows with the null label counted as the empty one."""
+    labelled = rows.fillna("", [mart.label_column]).groupBy("load_date", mart.label_column)
+    measures = filter(None, [mart.count_column, mart.amount_column])
+    return conform(labelled.agg(*[F.sum(name).alias(name) for name in measures]), mart.schema)
+
+
 def as_totals(stored: DataFrame, mart: Mart) -> DataFrame:
     """The rows of a mart's table as totals."""
     return stored.selectExpr(
@@ -128,25 +157,13 @@ def _amount() -> Column:
     return parse_amount(F.col("purchase_amount"))
 
 
-def _totals(signed: DataFrame) -> DataFrame:
-    measures = ["sessions", "quotes", "amount"]
-    measured = signed.withColumn("amount", _amount()).selectExpr(
-        "event_date AS load_date",
-        *_LABEL_FIELDS,
-        "sign AS sessions",
-        "if(purchase_amount IS NULL, 0, sign) AS quotes",
-        "if(sign < 0, -amount, amount) AS amount",
-    )
-    # Adding up per combination of labels first leaves few rows to repeat for the four marts.
-    # A stream may aggregate only once.
-    if not signed.isStreaming:
-        sums = [F.sum(name).alias(name) for name in measures]
-        measured = measured.groupBy("load_date", *_LABEL_FIELDS).agg(*sums)
+def _subtotals(signed: DataFrame, *keys: str) -> DataFrame:
     return (
-        by_mart(measured, MARTS, ["load_date", *measures])
-        .groupBy("mart", "load_date", "label")
+        signed.withColumn("amount", _amount())
+        .groupBy(F.col("event_date").alias("load_date"), *keys, *_LABEL_FIELDS)
         .agg(
-            F.expr(f"sum(if({_IS_PURCHASES}, quotes, sessions)) AS row_count"),
-            F.expr(f"if({_IS_PURCHASES}, double(coalesce(sum(amount), 0)), NULL) AS amount"),
+            F.expr("sum(sign) AS sessions"),
+            F.expr("sum(if(purchase_amount IS NULL, 0, sign)) AS quotes"),
+            F.expr("sum(if(sign < 0, -amount, amount)) AS amount"),
         )
     )

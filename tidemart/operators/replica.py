@@ -1,48 +1,28 @@
-"""A typed copy of the source table that follows the change log.
-
-Each row remembers the `lsn` of the change that made it, and a deleted key stays as a marker. So a
-stale copy of a change has no effect even when the newer change has long left the log.
-"""
+"""The source table with the changes of its log applied."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, LongType
 
 from tidemart.functions.sessions import typed_fields
 from tidemart.operators.changes import last_changes
-from tidemart.schemas import SESSION, SESSION_FIELDS, SESSION_KEY, schema_of
-from tidemart.sources.workspace import materialize
-
-REPLICA = schema_of(SESSION, lsn=LongType(), is_deleted=BooleanType())
-
+from tidemart.operators.joins import SideTable
+from tidemart.schemas import SESSION_FIELDS, SESSION_KEY
 
-def seeded(sessions: DataFrame) -> DataFrame:
-    """A replica that starts as the source table just before the log begins."""
-    return sessions.selectExpr(*SESSION_FIELDS, "bigint(NULL) AS lsn", "false AS is_deleted")
 
-
-def merged(replica: DataFrame, messages: DataFrame, before: datetime | None = None) -> DataFrame:
-    """The replica after the messages' changes, or those committed `before` an instant.
+def with_changes(sessions: DataFrame, last: DataFrame) -> DataFrame:
+    """The sessions after each key's `last` change; few changes leave the sessions unshuffled.
 
     A change replaces the whole row; its unreadable times and amounts become null.
     """
-    changes = materialize(last_changes(messages, before), "last-changes")
-    offered = changes.selectExpr(*SESSION_KEY, "lsn AS offered")
-    applied = replica.where("lsn IS NOT NULL").selectExpr(*SESSION_KEY, "lsn AS applied")
-    kept = replica.join(offered, SESSION_KEY, "left").where("offered IS NULL OR offered <= lsn")
-    newer = changes.join(applied, SESSION_KEY, "left").where("applied IS NULL OR applied < lsn")
-    columns = REPLICA.fieldNames()
-    return kept.select(*columns).union(newer.withColumns(typed_fields()).select(*columns))
-
-
-def live_sessions(replica: DataFrame) -> DataFrame:
-    """The replica as the source table shows it."""
-    return replica.where("NOT is_deleted").select(*SESSION_FIELDS)
+    changes = SideTable.of(last, "last-changes")
+    untouched = sessions.join(changes.hinted, SESSION_KEY, "anti")
+    changed = changes.rows.where("NOT is_deleted").withColumns(typed_fields())
+    return untouched.select(*SESSION_FIELDS).union(changed.select(*SESSION_FIELDS))
 
 
 def table_as_of(messages: DataFrame, sessions: DataFrame, instant: datetime) -> DataFrame:
     """The source table just before an instant; `sessions` is the table before the log begins."""
     if instant.utcoffset() is None:
         raise ValueError(f"the time {instant} has no zone")
-    return live_sessions(merged(seeded(sessions), messages, instant))
+    return with_changes(sessions, last_changes(messages, instant))

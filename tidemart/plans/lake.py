@@ -1,20 +1,33 @@
 """Reading, auditing and tidying the lake."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.jobs.lake_upkeep import build_current_sessions, deduplicate, purge_deleted
+from tidemart.jobs import lake_upkeep
+from tidemart.jobs.runs import Run
 from tidemart.operators.lake_views import typed_view
-from tidemart.plans.scratch import copy_of_lake, lake_by_day
+from tidemart.plans.scratch import copy_of_lake, run_date, scattered_copy_of_lake
 from tidemart.reports import lake_audit
-from tidemart.sources.tables import read_lake, read_messages, read_sessions
-from tidemart.sources.workspace import new_folder
+from tidemart.schemas import LAKE
+from tidemart.sources.lake import Lake
+from tidemart.sources.tables import (
+    lake_location,
+    read_erasure_requests,
+    read_lake,
+    read_messages,
+    read_sessions,
+)
+from tidemart.sources.workspace import materialize, new_folder
 
 
 def lake_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the lake's last day, read from that day's partition alone."""
-    lake = lake_by_day(data_dir, new_folder(spark, "lake"))
-    return lake.read_days(lake.days()[-1:])
+    """The rows of the lake's last day: from its partition, or by a filter that reaches the scan."""
+    lake = Lake(lake_location(spark, data_dir))
+    if days := lake.days():
+        return lake.read_days(days[-1:])
+    return lake.read().where(F.col("event_date") == run_date(lake.read(), "event_date"))
 
 
 def lake_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +57,51 @@ def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake rewritten without copies and empty rows."""
-    return deduplicate(read_lake(spark, data_dir), new_folder(spark, "clean-lake")).read()
+    rows = read_lake(spark, data_dir)
+    return lake_upkeep.deduplicate(rows, new_folder(spark, "clean-lake")).read()
 
 
 def lake_current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current, typed row per session, filed by session day."""
     folder = new_folder(spark, "current-sessions")
     rows = read_lake(spark, data_dir)
-    return build_current_sessions(rows, folder / "sessions", folder / "quarantine").read()
+    sessions = lake_upkeep.build_current_sessions(rows, folder / "sessions", folder / "quarantine")
+    return sessions.read()
 
 
 def lake_purge_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows before and after removing the sessions that the source has deleted."""
     lake = copy_of_lake(data_dir, new_folder(spark, "lake"))
-    report = purge_deleted(lake, read_messages(spark, data_dir))
+    report = lake_upkeep.purge_deleted(lake, read_messages(spark, data_dir))
     remaining = lake.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
     return report.join(remaining, "event_date", "left").fillna(0)
+
+
+def lake_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after every row of the users who asked for erasure was removed."""
+    folder = new_folder(spark, "erasure")
+    lake, requests = copy_of_lake(data_dir, folder / "lake"), read_erasure_requests(spark, data_dir)
+    lake_upkeep.erase_users(lake, requests, Run(folder / "runs", "erasure"))
+    return lake.read()
+
+
+def lake_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lake of small files after merging them, with each day's files before and after."""
+    lake = scattered_copy_of_lake(data_dir, new_folder(spark, "lake"))
+
+    def files(name: str) -> DataFrame:
+        counts = lake_upkeep.file_counts(lake).select("event_date", F.col("files").alias(name))
+        return F.broadcast(materialize(counts, "files-per-day"))
+
+    before = files("files_before")
+    lake_upkeep.compact_files(lake)
+    rows = lake.read().join(before, "event_date").join(files("files_after"), "event_date")
+    return rows.select(*LAKE.fieldNames(), "files_before", "files_after")
+
+
+def lake_repair_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions and updates that the lake lacked, as landed on the day after its last."""
+    lake = copy_of_lake(data_dir, new_folder(spark, "lake"))
+    day = run_date(lake.read(), "event_date") + timedelta(days=1)
+    lake_upkeep.repair_from_source(read_sessions(spark, data_dir), lake, day)
+    return lake.read_days([day])

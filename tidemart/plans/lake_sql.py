@@ -1,6 +1,7 @@
 """The results of the lake plans as DuckDB statements."""
 
 from tidemart.plans.shared_sql import (
+    AS_TEXT,
     CURRENT_VERSIONS,
     EMPTY,
     KEYED,
@@ -93,3 +94,11 @@ PURGE_COUNTS = f"""
     LEFT JOIN (FROM {LAST_CHANGES} WHERE op = 'd') USING (user_id, session_id)
     GROUP BY ALL
 """
+
+ROWS_AFTER_ERASURE = "FROM lake_sessions ANTI JOIN erasure_requests USING (user_id)"
+
+REPAIRED_ROWS = f"""
+    SELECT * {AS_TEXT}, (SELECT max(event_date) + 1 FROM lake_sessions) AS event_date
+    FROM (SELECT {NINE} FROM {SESSIONS}
+          EXCEPT SELECT {NINE} FROM (SELECT * {TYPED} FROM lake_sessions))
+"""

@@ -1,14 +1,15 @@
 """The results of the landing plans as DuckDB statements."""
 
-from tidemart.plans.shared_sql import KEYED, LANDED, NINE, SESSIONS, day_of, utc
+from tidemart.plans.shared_sql import AS_TEXT, KEYED, LANDED, NINE, SESSIONS, day_of, utc
+from tidemart.plans.staging_sql import ACCEPTED_ROWS, SESSIONS_WITHIN_LIMITS
 
 _LAST_DAY = f"(SELECT max({day_of('msg_time')}) FROM change_log)"
 
-SNAPSHOT_FIELDS = f"""
-    SELECT 'r' AS op, * REPLACE (strftime(session_start, '%Y-%m-%dT%H:%M:%S.%fZ') AS session_start,
-                                 strftime(session_end, '%Y-%m-%dT%H:%M:%S.%fZ') AS session_end,
-                                 purchase_amount::VARCHAR AS purchase_amount)
-    FROM {SESSIONS}
+SNAPSHOT_FIELDS = f"SELECT 'r' AS op, * {AS_TEXT} FROM {SESSIONS}"
+
+SNAPSHOT_AFTER_LOAD = f"""
+    SELECT 'r' AS op, 1::BIGINT AS lsn, * {AS_TEXT}
+    FROM ({SESSIONS_WITHIN_LIMITS} UNION ALL SELECT {NINE} FROM ({ACCEPTED_ROWS}))
 """
 
 MESSAGES_SINCE_MIDNIGHT = f"""

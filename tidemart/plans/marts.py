@@ -16,13 +16,21 @@ from tidemart.operators.marts import (
     mart_totals,
     sql_mart,
 )
-from tidemart.plans.scratch import copy_of_source, lake_by_day, scratch_database
+from tidemart.plans.scratch import (
+    copy_of_source,
+    lake_by_day,
+    owned_mart_tables,
+    scratch_database,
+    source_in_database,
+)
 from tidemart.reports import mart_audit
+from tidemart.reports.monthly import monthly_report
 from tidemart.reports.users import without_robots
 from tidemart.schemas import ACTION, DEVICE, MARTS, PURCHASES, TRAFFIC
 from tidemart.sources.change_log import FolderLog
 from tidemart.sources.lake import Lake
-from tidemart.sources.marts import MartDatabase, MartFolder
+from tidemart.sources.marts import MartDatabase, MartFolder, MartStore
+from tidemart.sources.source_table import SourceTable
 from tidemart.sources.tables import read_batches, read_lake, read_mart, read_messages, read_sessions
 from tidemart.sources.workspace import new_folder
 
@@ -77,6 +85,16 @@ def lake_to_marts_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_totals(marts)
 
 
+def marts_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart tables that hold their history, after every lake day was added by inserts alone."""
+    marts = owned_mart_tables(spark)
+    for mart in MARTS:
+        history = read_mart(spark, data_dir, mart)
+        marts.database.append(history, marts.table(mart), marts.batch_size, marts.connections)
+    append_marts(read_lake(spark, data_dir), marts)
+    return stored_totals(marts)
+
+
 def mart_device_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device mart's database table after appending every lake day to its history."""
     marts = MartDatabase(*scratch_database(spark))
@@ -110,16 +128,25 @@ def marts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four marts after the whole chain has run for every batch date."""
-    folder = new_folder(spark, "chain")
-    marts = MartFolder(folder / "marts")
-    batches = read_batches(spark, data_dir)
+    source = copy_of_source(data_dir, new_folder(spark, "source"))
+    return _run_chain(read_batches(spark, data_dir), source, MartFolder(new_folder(spark, "marts")))
+
+
+def daily_chain_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing mart tables in one database, after the chain has run from a source in another."""
+    source = source_in_database(spark, data_dir)
+    return _run_chain(read_batches(spark, data_dir), source, owned_mart_tables(spark))
+
+
+def _run_chain(batches: DataFrame, source: SourceTable, marts: MartStore) -> DataFrame:
+    folder = new_folder(batches.sparkSession, "chain")
     first, last = span(batches, "batch_date").first()
     if first is not None:
         batches_to_marts(
             batches,
             first,
             last,
-            source=copy_of_source(data_dir, folder / "source"),
+            source=source,
             quarantine=folder / "quarantine",
             log=FolderLog(folder / "log"),
             lake=Lake(folder / "lake"),
@@ -150,8 +177,17 @@ def daily_chain_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the stored marts on every day."""
+    return mart_audit.consistency(_history(spark, data_dir), read_lake(spark, data_dir))
+
+
+def marts_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals, shares and growth of the stored marts."""
+    return monthly_report(_history(spark, data_dir))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = [as_totals(read_mart(spark, data_dir, mart), mart) for mart in MARTS]
-    return mart_audit.consistency(reduce(DataFrame.union, stored), read_lake(spark, data_dir))
+    return reduce(DataFrame.union, stored)
 
 
 def mart_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,46 @@ BATCH_TOTALS = totals_of(
         FROM ({ACCEPTED_ROWS})"""
 )
 
+_WITHOUT_NULL_LABEL = """
+    SELECT mart, load_date, coalesce(label, '') AS label, sum(row_count)::BIGINT AS row_count,
+           sum(amount) AS amount
+    FROM ({totals}) GROUP BY 1, 2, 3
+"""
+
+_STORED_TOTALS = """
+    SELECT 'purchases' AS mart, load_date, name_product AS label,
+           product_count::BIGINT AS row_count, product_amount AS amount FROM data_mart_purchases
+    UNION ALL SELECT 'device', load_date, device, users_amount, NULL FROM data_mart_device
+    UNION ALL SELECT 'action', load_date, action_type, users_amount, NULL FROM data_mart_acton
+    UNION ALL SELECT 'traffic', load_date, traffic_source, users_amount, NULL FROM data_mart_traffic
+"""
+
+LABELLED_BATCH_TOTALS = _WITHOUT_NULL_LABEL.format(totals=BATCH_TOTALS)
+
+HISTORY_AND_LAKE_TOTALS = f"""
+    {_STORED_TOTALS} UNION ALL {_WITHOUT_NULL_LABEL.format(totals=ALL_DAYS_TOTALS)}
+"""
+
+MONTHLY_TOTALS = f"""
+    WITH days AS (
+        SELECT *, date_trunc('month', load_date)::DATE AS month_start FROM ({_STORED_TOTALS})
+        QUALIFY row_number() OVER (PARTITION BY mart, load_date, label
+                                   ORDER BY row_count DESC, amount DESC) = 1),
+    whole AS (
+        SELECT mart, month_start, count(DISTINCT load_date)::INT AS mart_days,
+               sum(row_count) AS total
+        FROM days GROUP BY 1, 2),
+    months AS (
+        SELECT mart, month_start, label, sum(row_count)::BIGINT AS row_count, sum(amount) AS amount,
+               mart_days, sum(row_count) / mart_days AS daily_mean,
+               sum(row_count) / nullif(total, 0) AS share
+        FROM days JOIN whole USING (mart, month_start) GROUP BY 1, 2, 3, mart_days, total)
+    SELECT this.*, this.daily_mean / nullif(previous.daily_mean, 0) AS month_ratio
+    FROM months AS this LEFT JOIN months AS previous
+      ON (this.mart, this.label) = (previous.mart, previous.label)
+     AND this.month_start = previous.month_start + INTERVAL 1 MONTH
+"""
+
 MESSAGE_TOTALS = totals_of(f"SELECT msg_date AS event_date, * FROM {LANDED}")
 
 REPLAYED_TOTALS = totals_of(

@@ -5,14 +5,19 @@ import uuid
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemart.functions.times import utc_date
+from tidemart.operators.constraints import valid_rows
 from tidemart.operators.days import latest_day, utc_today
+from tidemart.schemas import MARTS, SESSION_TABLE
 from tidemart.sources.database import Database
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
+from tidemart.sources.marts import InsertOnlyMarts
+from tidemart.sources.source_table import SourceDatabase, SourceFolder
 from tidemart.sources.tables import lake_location, read_lake, read_sessions
-from tidemart.sources.workspace import runs_in_one_process
+from tidemart.sources.workspace import materialize, runs_in_one_process
 
 DATABASE_SETTING = "spark.tidemart.database"
 
@@ -27,10 +32,27 @@ def last_midnight(messages: DataFrame) -> datetime:
     return datetime.combine(run_date(messages, utc_date("msg_time")), time(), timezone.utc)
 
 
-def copy_of_source(data_dir: str, target: Location) -> Location:
+def copy_of_source(data_dir: str, target: Location) -> SourceFolder:
     """The source table, copied to a folder that a job may append to."""
     read_sessions(target.spark, data_dir).write.parquet(target.uri)
-    return target
+    return SourceFolder(target)
+
+
+def source_in_database(spark: SparkSession, data_dir: str) -> SourceDatabase:
+    """A new database table with the valid rows of the source table."""
+    database, prefix = scratch_database(spark)
+    source = SourceDatabase(database, prefix + SESSION_TABLE)
+    source.append(valid_rows(read_sessions(spark, data_dir)))
+    return source
+
+
+def owned_mart_tables(spark: SparkSession) -> InsertOnlyMarts:
+    """Four new, empty mart tables that accept no nulls, as their owner would create them."""
+    database, prefix = scratch_database(spark)
+    marts = InsertOnlyMarts(database, {mart.name: prefix + mart.table for mart in MARTS})
+    for mart in MARTS:
+        database.create_if_missing(marts.table(mart))
+    return marts
 
 
 def copy_of_lake(data_dir: str, target: Location) -> Lake:
@@ -40,6 +62,18 @@ def copy_of_lake(data_dir: str, target: Location) -> Lake:
     return lake
 
 
+def scattered_copy_of_lake(data_dir: str, target: Location, files_per_day: int = 8) -> Lake:
+    """The landed rows with each day dealt out over several files, as many appends leave it."""
+    lake = Lake(target)
+    by_day = lake.clustered(read_lake(target.spark, data_dir)).sortWithinPartitions("event_date")
+    turn = (F.monotonically_increasing_id() % files_per_day).cast("int")
+    dealt = materialize(by_day.withColumn("turn", turn), "dealt-rows")
+    tasks = max(int(target.spark.conf.get("spark.sql.shuffle.partitions")), files_per_day)
+    task = F.unix_date("event_date") * files_per_day + F.col("turn")
+    lake.append(dealt.repartitionById(tasks, task))
+    return lake
+
+
 def lake_by_day(data_dir: str, target: Location) -> Lake:
     """A lake to read days from: the data folder's own if it is partitioned, else a copy."""
     stored = Lake(lake_location(target.spark, data_dir))

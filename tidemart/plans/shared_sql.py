@@ -77,6 +77,10 @@ TYPED = f"""REPLACE ({time_in("session_start")} AS session_start,
                      {time_in("session_end")} AS session_end,
                      {amount_in("purchase_amount")} AS purchase_amount)"""
 
+AS_TEXT = """REPLACE (strftime(session_start, '%Y-%m-%dT%H:%M:%S.%fZ') AS session_start,
+                      strftime(session_end, '%Y-%m-%dT%H:%M:%S.%fZ') AS session_end,
+                      purchase_amount::VARCHAR AS purchase_amount)"""
+
 MESSAGES = f"""(
     WITH texts AS (SELECT *, try(decode(msg_value)) AS text FROM change_log),
     documents AS MATERIALIZED (SELECT *, if(json_valid(text), text, NULL) AS doc FROM texts)

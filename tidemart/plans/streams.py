@@ -17,7 +17,7 @@ from tidemart.streaming import changes
 from tidemart.streaming.behaviour import LiveVisits, QuoteOutcomes
 from tidemart.streaming.landing import land_messages, maintain_marts
 from tidemart.streaming.monitor import BacklogMonitor
-from tidemart.streaming.replay import deliveries, replay
+from tidemart.streaming.replay import deliveries, inbox_of, replay
 from tidemart.streaming.runner import Runner
 from tidemart.streaming.traffic import DayClose, publish_windows, windows_table
 
@@ -36,9 +36,11 @@ def stream_log_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lake_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four marts after following the lake's files."""
-    marts = MartFolder(new_folder(spark, "marts"))
-    landed = read_lake(spark, data_dir)
-    _play(landed, utc_midnight("event_date"), partial(maintain_marts, marts=marts))
+    folder = new_folder(spark, "streamed-marts")
+    lake, marts = Lake(inbox_of(folder)), MartFolder(folder / "marts")
+    landed, runner = read_lake(spark, data_dir), Runner(folder / "checkpoint")
+    day = utc_midnight("event_date")
+    replay(landed, day, folder, lambda _: maintain_marts(lake, marts, runner))
     return stored_totals(marts)
 
 

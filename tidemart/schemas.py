@@ -53,6 +53,7 @@ SESSION_TEXT = schema_of(user_id=LongType(), **dict.fromkeys(SESSION_FIELDS[1:],
 
 BATCH = schema_of(schema_of(row_no=LongType(), batch_date=DateType()), SESSION)
 LAKE = schema_of(SESSION_TEXT, event_date=DateType())
+ERASURE_REQUEST = schema_of(request_id=LongType(), requested_at=TimestampType(), user_id=LongType())
 
 POSITION = schema_of(msg_partition=LongType(), msg_offset=LongType())
 POSITION_FIELDS = POSITION.fieldNames()

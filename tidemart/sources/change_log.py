@@ -9,17 +9,25 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemart.operators.log_ranges import EARLIEST, LATEST, Bound, check_bounds, message_range
+from tidemart.operators.joins import SideTable
+from tidemart.operators.log_ranges import (
+    EARLIEST,
+    LATEST,
+    Bound,
+    check_bounds,
+    message_range,
+    offset_of_partition,
+    offsets_beyond,
+)
 from tidemart.schemas import MESSAGE
 from tidemart.sources.files import SMALL_ROW_GROUPS, Location
+from tidemart.sources.workspace import materialize, temporary_folders
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-_SMALL_LOG_BYTES_PER_CORE = 2 * 2**20
-
 # How Kafka writes "earliest" and "latest" among offsets per partition.
 _KAFKA_OPEN_ENDS = {"starting": -2, "ending": -1}
 
@@ -36,6 +44,9 @@ class ChangeLog(Protocol):
     def publish(self, messages: DataFrame, name: str) -> None:
         """Add messages (`msg_key`, `msg_value`, `msg_time`); `name` identifies the delivery."""
 
+    def end_offsets(self) -> dict[int, int]:
+        """For each partition that holds messages, the offset just past its last one."""
+
 
 @dataclass(frozen=True)
 class FolderLog:
@@ -49,18 +60,8 @@ class FolderLog:
     files_per_batch: int = 1000
 
     def read(self, start: Bound = EARLIEST, end: Bound = LATEST) -> DataFrame:
-        """The messages of a range.
-
-        JSON compresses so well that a log which Spark would read with one or two tasks is still
-        slow to parse. Such a log is dealt out to all cores, in runs of neighbouring offsets.
-        """
-        spark = self.root.spark
-        stored = spark.read.schema(MESSAGE).parquet(self.root.uri, recursiveFileLookup=True)
-        messages = message_range(stored, start, end)
-        cores = spark.sparkContext.defaultParallelism
-        if self.root.size() > cores * _SMALL_LOG_BYTES_PER_CORE:
-            return messages
-        return messages.repartitionById(cores, F.expr(f"int(pmod(msg_offset DIV 1024, {cores}))"))
+        stored = self.root.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
+        return message_range(stored.parquet(self.root.uri), start, end)
 
     def read_stream(self) -> DataFrame:
         reader = self.root.spark.readStream.schema(MESSAGE)
@@ -70,26 +71,19 @@ class FolderLog:
     def publish(self, messages: DataFrame, name: str) -> None:
         """Write the messages as the segment `name`, in place of an unfinished attempt at it.
 
-        Their offsets are unique and above all earlier ones. As in a compacted topic they are
-        not consecutive, which lets every task number its own rows without a shuffle.
+        Each partition's offsets go on without a gap from where they ended.
         """
         segment = self.root / name
         if segment.is_complete():
             return
-        placed = messages.withColumns(
-            {
-                "msg_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-                "msg_offset": F.monotonically_increasing_id() + self._next_offset(),
-            }
-        )
-        writer = placed.select(*MESSAGE.fieldNames()).write.options(**SMALL_ROW_GROUPS)
-        writer.mode("overwrite").parquet(segment.uri)
+        placed = messages.withColumn("msg_partition", F.pmod(F.xxhash64("msg_key"), self.partitions))
+        with temporary_folders():
+            numbered = _with_offsets(placed, self.end_offsets()).select(*MESSAGE.fieldNames())
+            numbered.write.options(**SMALL_ROW_GROUPS).mode("overwrite").parquet(segment.uri)
         segment.mark_complete()
 
-    def _next_offset(self) -> int:
-        if not self.root.exists():
-            return 0
-        return self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+    def end_offsets(self) -> dict[int, int]:
+        return offsets_beyond(self.read(), "msg_offset") if self.root.exists() else {}
 
 
 @dataclass(frozen=True)
@@ -125,6 +119,10 @@ class KafkaLog:
         )
         records.write.save(format="kafka", **self._options(topic=self.topic))
 
+    def end_offsets(self) -> dict[int, int]:
+        """Spark's connector does not tell them, so this reads the retained messages."""
+        return offsets_beyond(self.read(), "msg_offset")
+
     def read_options(self, start: Bound, end: Bound) -> dict[str, str]:
         """The connector's options for a bounded read."""
         check_bounds(start, end)
@@ -147,6 +145,23 @@ class KafkaLog:
         return {**self.options, "kafka.bootstrap.servers": self.servers, **options}
 
 
+def _with_offsets(placed: DataFrame, ends: Mapping[int, int]) -> DataFrame:
+    """Number messages within their partitions without shuffling them.
+
+    Each task numbers its own, partition by partition, and those runs are then laid end to end.
+    """
+    own = {"_task": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    numbered = materialize(placed.sortWithinPartitions("msg_partition").withColumns(own), "messages")
+    runs = numbered.groupBy("msg_partition", "_task").agg(
+        F.min("_number").alias("first"), F.count("*").alias("size")
+    )
+    run_end = F.sum("size").over(Window.partitionBy("msg_partition").orderBy("_task"))
+    shift = F.zeroifnull(offset_of_partition(ends)) + run_end - F.col("size") - F.col("first")
+    shifts = SideTable.of(runs.select("msg_partition", "_task", shift.alias("_shift")), "shifts")
+    shifted = shifts.join_to(numbered, ["msg_partition", "_task"])
+    return shifted.withColumn("msg_offset", F.col("_number") + F.col("_shift"))
+
+
 def messages_from_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka connector as log messages."""
     return records.selectExpr(

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -60,6 +61,16 @@ class Location:
         system, path = self._hadoop()
         system.create(path, True).close()
 
+    def write_text(self, text: str) -> None:
+        system, path = self._hadoop()
+        with closing(system.create(path, True)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        system, path = self._hadoop()
+        with closing(system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def move_to(self, target: "Location") -> None:
         system, path = self._hadoop()
         _, target_path = target._hadoop()
@@ -74,6 +85,10 @@ class Location:
     def is_complete(self) -> bool:
         return (self / _COMPLETE).exists()
 
+    def has_commit_log(self) -> bool:
+        """Whether a stream writes here, so that only the files which it committed count."""
+        return (self / "_spark_metadata").exists()
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows here, under a declared schema."""
         return self.spark.read.schema(schema).parquet(self.uri)
@@ -101,10 +116,13 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new, uniquely named folder of this run: the only kind of location that can be removed."""
+    """A work folder of this run: the only kind of location that can be removed.
+
+    Its name is new, unless the `run` has a name: then the resumed run finds its folder again.
+    """
 
-    def __init__(self, parent: Location, purpose: str):
-        super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").uri)
+    def __init__(self, parent: Location, purpose: str, run: str | None = None):
+        super().__init__(parent.spark, (parent / f"{purpose}-{run or uuid.uuid4().hex}").uri)
 
     def remove(self) -> None:
         """Remove the folder, marker first, so that no half-removed folder looks complete."""

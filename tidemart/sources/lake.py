@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tidemart.schemas import POSITION, SESSION_TEXT, schema_of
@@ -47,6 +48,8 @@ class Lake(PartitionedTable):
 
     def read_since(self, first: date) -> DataFrame:
         """The rows of `first` and all later days; none before the first write."""
+        if self.root.has_commit_log():
+            return self.read().where(F.col(self.column) >= first)
         return self.read_partitions([day for day in self.days() if day >= first])
 
     def days(self) -> list[date]:

@@ -1,9 +1,12 @@
 """Parquet tables with one partition column. Each expects one writer at a time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemart.sources.files import Location, OwnFolder
@@ -13,6 +16,18 @@ from tidemart.sources.tables import empty_table
 _EMPTIED = "_EMPTIED"
 _APPLIED = "_APPLIED"
 
+_run_name: ContextVar[str | None] = ContextVar("run_name", default=None)
+
+
+@contextmanager
+def resumable_as(name: str) -> Iterator[None]:
+    """Name the work folders of this block's rewrites, so that it clears them away when resumed."""
+    token = _run_name.set(name)
+    try:
+        yield
+    finally:
+        _run_name.reset(token)
+
 
 class PartitionedTable:
     """A table whose partitions can be appended to, replaced or rewritten one by one."""
@@ -35,12 +50,33 @@ class PartitionedTable:
         return self.read() if self.root.exists() else empty_table(self.root.spark, self.schema)
 
     def partitions(self) -> list[str]:
-        """The values of the partition column that have a folder, as text."""
+        """The values of the partition column that have files, as text."""
+        if self.root.has_commit_log():
+            committed = self.files().select(F.col(self.column).cast("string")).distinct()
+            return sorted(value for (value,) in committed.collect())
         prefix = self._partition_name("")
         return [folder.name.removeprefix(prefix) for folder in self.root.children(prefix)]
 
+    def files(self) -> DataFrame:
+        """Each data `file` with its `bytes` and its partition's value, without opening any."""
+        kind = self.schema[self.column].dataType.simpleString()
+        listing = self.root.spark.read.load(self.root.uri, "binaryFile", ignoreMissingFiles=True)
+        value = F.regexp_extract("path", f"/{self._partition_name('([^/]*)')}/[^/]*$", 1)
+        return listing.select(
+            F.input_file_name().alias("file"),
+            F.col("length").alias("bytes"),
+            value.try_cast(kind).alias(self.column),
+        )
+
+    def leftovers(self) -> list[Location]:
+        """The hidden work folders of runs that were stopped. Readers skip them."""
+        by_spark = self.root.children(".spark-staging") + self.root.children("_temporary")
+        return self._rewrites.children() + by_spark
+
     def read_partitions(self, values: Collection[date | int]) -> DataFrame:
         """The rows of some partitions, without listing the others; a missing one is empty."""
+        if self.root.has_commit_log():
+            return self.read().where(F.col(self.column).isin(list(values)))
         wanted = sorted({str(value) for value in values}.intersection(self.partitions()))
         if not wanted:
             return empty_table(self.root.spark, self.schema)
@@ -78,7 +114,7 @@ class PartitionedTable:
         if not any((self.root / name).exists() for name in names):
             self.replace(rows)
             return
-        saved = OwnFolder(self._rewrites, "rewrite")
+        saved = self._own_rewrite()
         self._writer(self._declared(rows)).parquet(saved.uri)
         filled = {partition.name for partition in saved.children(self.column)}
         for value, name in zip(values, names):
@@ -90,11 +126,15 @@ class PartitionedTable:
 
     def prepare_write(self) -> None:
         """Check that the table can be written, and complete a rewrite that stopped halfway."""
-        if (self.root / "_spark_metadata").exists():
+        if self.root.has_commit_log():
             raise ValueError(f"{self.root.uri} belongs to a stream, which alone may write to it")
         for saved in self._rewrites.children():
             if saved.is_complete() and not (saved / _APPLIED).exists():
                 self._apply(saved)
+        self._own_rewrite().remove()
+
+    def _own_rewrite(self) -> OwnFolder:
+        return OwnFolder(self._rewrites, "rewrite", _run_name.get())
 
     def _apply(self, saved: Location) -> None:
         if saved.children(self.column):

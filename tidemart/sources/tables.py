@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemart.schemas import BATCH, LAKE, SESSION, SESSION_TABLE, Mart
+from tidemart.schemas import BATCH, ERASURE_REQUEST, LAKE, SESSION, SESSION_TABLE, Mart
 from tidemart.sources.change_log import FolderLog
 from tidemart.sources.files import Location
 
@@ -51,3 +51,8 @@ def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     """The stored history of a mart."""
     return table_location(spark, data_dir, mart.table).read(mart.schema)
+
+
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors' requests to have their data erased."""
+    return table_location(spark, data_dir, "erasure_requests").read(ERASURE_REQUEST)

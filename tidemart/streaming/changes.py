@@ -1,7 +1,8 @@
 """Streams that follow the changes of the session table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,21 +49,24 @@ def maintain_replica(messages: DataFrame, root: Location, runner: Runner) -> Str
     return runner.start(messages.writeStream.foreachBatch(merge))
 
 
-def pass_once(
-    messages: DataFrame, clean_log: Location, runner: Runner, lanes: int = 64
-) -> StreamingQuery:
+def pass_once(messages: DataFrame, clean_log: Location, runner: Runner) -> StreamingQuery:
     """Append one delivery of each change, with its original bytes, to a clean log.
 
     A copy may come at any later time, so the state keeps an entry for every change ever passed.
-    Copies are first thinned out in several `lanes`, so that a flood of one change does not pile
-    up in one task. Where that cannot happen, a single lane halves the state and the shuffles.
+    Each task first drops the copies among its own rows, which needs no state, so that a flood of
+    one change does not pile up in one task. Streams have no built-in operator for that.
     """
     identity = [*SESSION_KEY, "lsn", "op"]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(range(batch.num_rows)))
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
     changes = delivered_changes(messages, KEY_ONLY).select(*CLEAN_MESSAGE.fieldNames())
-    if lanes > 1:
-        in_lanes = changes.withColumn("lane", F.pmod(F.hash(*POSITION_FIELDS), F.lit(lanes)))
-        changes = in_lanes.dropDuplicates([*identity, "lane"]).drop("lane")
-    return runner.start(appending(changes.dropDuplicates(identity), clean_log), LARGE_STATE)
+    passed = changes.mapInArrow(thin_out, CLEAN_MESSAGE).dropDuplicates(identity)
+    return runner.start(appending(passed, clean_log), LARGE_STATE)
 
 
 def price_alerts(messages: DataFrame, factors: Mapping[str, int] = PRICE_FACTORS) -> DataFrame:

@@ -3,36 +3,55 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, DateType, StringType
 
 from tidemart.functions.times import utc_date
 from tidemart.jobs.landing import lake_rows
 from tidemart.jobs.marts import write_marts
 from tidemart.operators.days import days_of
-from tidemart.operators.marts import mart_totals
+from tidemart.operators.marts import SUBTOTAL, subtotals, totals_from
+from tidemart.schemas import schema_of
 from tidemart.sources.lake import Lake
-from tidemart.sources.marts import MartFolder
+from tidemart.sources.marts import MartStore
 from tidemart.sources.workspace import materialize, temporary_folders
-from tidemart.streaming.runner import SMALL_STATE, Runner, appending
+from tidemart.streaming.runner import Runner, appending
+from tidemart.streaming.upserts import UpsertTable
+
+_COUNTED_FILE = schema_of(load_date=DateType(), file=StringType(), subtotals=ArrayType(SUBTOTAL))
+
+# A file may be replaced before its batch runs; the files that replace it come in a later batch.
+_REPLACEABLE_FILES = {"spark.sql.files.ignoreMissingFiles": "true"}
 
 
 def land_messages(messages: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:
-    """Append every message to the lake exactly once, under its own UTC date."""
+    """Append every message exactly once, under its own UTC date, to a lake of the stream's own."""
     rows = lake_rows(messages, lake, utc_date("msg_time"))
     return runner.start(appending(rows, lake.root).partitionBy(lake.column))
 
 
-def maintain_marts(landed: DataFrame, marts: MartFolder, runner: Runner) -> StreamingQuery:
-    """Keep the four marts current as lake rows arrive.
+def maintain_marts(lake: Lake, marts: MartStore, runner: Runner) -> StreamingQuery:
+    """Keep the four marts equal to the lake as its files arrive, and as its days are rewritten.
 
-    The running totals live in the stream's state, one entry per mart row. A batch writes totals
-    and not increments, so writing it twice changes nothing.
+    Each file is read once, and its subtotals are kept with the checkpoint. A batch forgets the
+    files that have left the lake and adds up the days that changed. It writes totals and not
+    increments, so writing it twice changes nothing.
     """
+    counted = UpsertTable(runner.checkpoint / "counted-files", _COUNTED_FILE, ["load_date", "file"])
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        by_file = subtotals(batch, "file").groupBy("load_date", "file")
+        of_file = F.collect_list(F.struct(*SUBTOTAL.fieldNames())).alias("subtotals")
         with temporary_folders():
-            totals = materialize(changed.hint("rebalance"), "changed-totals")
-            write_marts(totals, partial(marts.upsert, days=days_of(totals, "load_date")))
-
-    updates = mart_totals(landed).writeStream.outputMode("update")
-    return runner.start(updates.foreachBatch(store), SMALL_STATE)
+            arrived = materialize(by_file.agg(of_file), "arrived-files")
+            gone = counted.read(batch_id, lambda known: known.join(lake.files(), "file", "anti"))
+            gone = materialize(gone, "replaced-files")
+            counted.upsert(arrived, batch_id, removed=gone)
+            days = days_of(arrived.union(gone), "load_date")
+            current = counted.read(narrowing=lambda known: known.where(known.load_date.isin(days)))
+            totals = totals_from(current.select("load_date", F.inline("subtotals")))
+            write_marts(materialize(totals, "mart-totals"), partial(marts.replace_days, days=days))
+
+    landed = lake.root.read_stream(lake.schema).withColumn("file", F.input_file_name())
+    return runner.start(landed.writeStream.foreachBatch(store), _REPLACEABLE_FILES)

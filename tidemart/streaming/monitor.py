@@ -5,21 +5,24 @@ has died, and it can run in another application.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, TimestampType
 
-from tidemart.functions.times import HOUR, micros_between
-from tidemart.operators.log_ranges import message_range, offsets_beyond
+from tidemart.functions.times import HOUR, micros_between, utc_date
+from tidemart.operators.days import span, utc_now
+from tidemart.operators.log_ranges import between_offsets, offsets_beyond
 from tidemart.schemas import schema_of
 from tidemart.sources.change_log import ChangeLog
 from tidemart.sources.files import Location
 from tidemart.sources.lake import Lake
 from tidemart.sources.partitioned import PartitionedTable
+from tidemart.sources.workspace import materialize, temporary_folders
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +46,7 @@ class BacklogMonitor:
 
     - Throughput: `landed_rows` since the reading before, and `rows_per_second`.
     - Backlog: the messages beyond `landed_offset`.
-    - Freshness: `lag_seconds`, by which the oldest waiting message is behind the newest.
+    - Freshness: `lag_seconds`, for which the oldest of them has waited by the `clock`.
 
     The `alarm` is raised, and logged, if backlog or lag exceed their limits.
     """
@@ -53,6 +56,7 @@ class BacklogMonitor:
     root: Location
     max_backlog: int = 100_000
     max_lag: timedelta = HOUR
+    clock: Callable[[], datetime] = utc_now
 
     def __post_init__(self):
         if not self.lake.keep_positions:
@@ -74,7 +78,8 @@ class BacklogMonitor:
     def take_reading(self) -> bool:
         """Store one reading and tell whether any partition is behind."""
         number = 1 + max(map(int, self.readings.partitions()), default=0)
-        self.readings.replace(self._measure(number))
+        with temporary_folders():
+            self.readings.replace(self._measure(number))
         behind = self.readings.read_partitions([number]).where("alarm").count()
         if behind:
             logger.warning("landing is behind in %d log partitions (reading %d)", behind, number)
@@ -84,23 +89,15 @@ class BacklogMonitor:
         previous = self.readings.read_partitions([number - 1]).selectExpr(
             "msg_partition", "landed_offset AS previous_offset", "taken_at AS previous_time"
         )
-        landed = (
-            message_range(self.lake.read_or_empty(), offsets_beyond(previous, "previous_offset"))
-            .groupBy("msg_partition")
-            .agg(F.max("msg_offset").alias("newest_offset"), F.count("*").alias("landed_rows"))
-            .join(previous, "msg_partition", "full")
-            .withColumn("landed_offset", F.coalesce("newest_offset", "previous_offset"))
-        )
+        landed = materialize(self._landed_since(previous), "landed-offsets")
+        now = F.lit(self.clock())
         waiting = (
             self.log.read(offsets_beyond(landed, "landed_offset"))
             .groupBy("msg_partition")
-            .agg(
-                F.count("*").alias("backlog"),
-                F.min("msg_time").alias("oldest_waiting"),
-                (micros_between(F.min("msg_time"), F.max("msg_time")) / 1e6).alias("lag_seconds"),
-            )
+            .agg(F.count("*").alias("backlog"), F.min("msg_time").alias("oldest_waiting"))
+            .withColumn("lag_seconds", micros_between(F.least("oldest_waiting", now), now) / 1e6)
         )
-        seconds = micros_between("previous_time", F.current_timestamp()) / 1e6
+        seconds = micros_between("previous_time", now) / 1e6
         alarm = f"backlog > {self.max_backlog} OR lag_seconds > {self.max_lag.total_seconds()}"
         return (
             landed.join(waiting, "msg_partition", "full")
@@ -108,9 +105,21 @@ class BacklogMonitor:
             .withColumns(
                 {
                     "reading_no": F.lit(number),
-                    "taken_at": F.current_timestamp(),
+                    "taken_at": now,
                     "rows_per_second": F.try_divide("landed_rows", seconds),
                     "alarm": F.expr(alarm),
                 }
             )
         )
+
+    def _landed_since(self, previous: DataFrame) -> DataFrame:
+        """What was landed after a reading, from the lake days that later messages belong to."""
+        start = offsets_beyond(previous, "previous_offset")
+        first_day = span(self.log.read(start), utc_date("msg_time")).first().first_day
+        return (
+            between_offsets(self.lake.read_since(first_day or date.max), start)
+            .groupBy("msg_partition")
+            .agg(F.max("msg_offset").alias("newest_offset"), F.count("*").alias("landed_rows"))
+            .join(previous, "msg_partition", "full")
+            .withColumn("landed_offset", F.coalesce("newest_offset", "previous_offset"))
+        )

@@ -9,6 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemart.sources.files import SMALL_ROW_GROUPS, Location
 
 
+def inbox_of(folder: Location) -> Location:
+    """Where the deliveries that are staged in a folder arrive."""
+    return folder / "inbox"
+
+
 def deliveries(
     rows: DataFrame, time: Column | str, folder: Location, count: int = 3
 ) -> Iterator[DataFrame]:
@@ -21,7 +26,7 @@ def deliveries(
     if first is None:
         first, last = 0, 1
     period = F.width_bucket(seconds, F.lit(first), F.lit(last), count)
-    waiting, inbox = folder / "waiting", folder / "inbox"
+    waiting, inbox = folder / "waiting", inbox_of(folder)
     writer = rows.withColumn("period", period).write.partitionBy("period")
     writer.options(**SMALL_ROW_GROUPS).parquet(waiting.uri)
     (inbox / "_OPEN").touch()

@@ -11,10 +11,6 @@ from tidemart.sources.files import Location
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# For totals per label and period. Every state partition writes files in every batch, so the
-# thousands of partitions that suit a cluster's large shuffles would only slow these down.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 # For state that grows with the data: kept off the heap, and checkpointed by its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -34,11 +30,21 @@ class Runner:
     """Where a stream keeps its progress and how long it runs.
 
     With an `interval` such as "1 minute" it runs until it is stopped. Without one it works off
-    the input that is there and ends.
+    the input that is there and ends. `totals_partitions` is fixed by a stream's first start.
     """
 
     checkpoint: Location
     interval: str | None = None
+    totals_partitions: int = 4
+
+    @property
+    def small_state(self) -> dict[str, str]:
+        """Settings for totals per label and period.
+
+        Every state partition writes files in every batch, so the thousands of partitions that suit
+        a cluster's large shuffles would only slow these down.
+        """
+        return {"spark.sql.shuffle.partitions": str(self.totals_partitions)}
 
     def start(
         self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
@@ -54,6 +60,10 @@ class Runner:
 def appending(rows: DataFrame, target: Location) -> DataStreamWriter:
     """Spark's Parquet sink, whose commit log shows readers every row exactly once.
 
-    Readers see only the files in that log, so nothing else may write to the folder.
+    Readers see only the files in that log, so nothing else may write to the folder, and one that
+    already holds other data is refused.
     """
+    has_data = any(not entry.name.startswith(("_", ".")) for entry in target.children())
+    if has_data and not target.has_commit_log():
+        raise ValueError(f"{target.uri} holds data that a stream's commit log would hide")
     return rows.writeStream.format("parquet").option("path", target.uri)

@@ -23,7 +23,7 @@ from tidemart.schemas import POSITION, POSITION_FIELDS, schema_of
 from tidemart.sources.files import Location
 from tidemart.sources.partitioned import PartitionedTable
 from tidemart.sources.workspace import cached
-from tidemart.streaming.runner import SMALL_STATE, Runner
+from tidemart.streaming.runner import Runner
 from tidemart.streaming.upserts import UpsertTable
 
 _COUNTED_FIELDS = ["session_start", "traffic_source", "device", "action_type"]
@@ -72,7 +72,7 @@ def publish_windows(
         .withColumn("window_start", F.col("window.start"))
     )
     updates = windows.writeStream.outputMode("update")
-    return runner.start(updates.foreachBatch(windows_table(root).upsert), SMALL_STATE)
+    return runner.start(updates.foreachBatch(windows_table(root).upsert), runner.small_state)
 
 
 class DayClose:

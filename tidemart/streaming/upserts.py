@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,23 @@ from tidemart.sources.tables import empty_table
 Narrowing = Callable[[DataFrame], DataFrame]
 
 _PREFIX = "batch-"
-_CHANGES, _WHOLE = "changes", "whole"
+
+
+class _Part(NamedTuple):
+    """A folder with the entries of the batches `first` to `last`."""
+
+    last: int
+    first: int
+    folder: Location
 
 
 class UpsertTable:
     """Each batch writes the rows that it changed, and reading takes every key's winning row.
 
     The winner is the row with the greatest `precedence`, by default that of the latest batch.
-    Every `compact_every` batches the whole table is written, which bounds what a reader has to
-    merge. A batch that is run again overwrites its own folder and so counts once.
+    Once a reader has to merge `most_parts` folders, a batch takes the newer ones into its own. An
+    old folder is left alone while it is larger than all after it, so few changes never rewrite a
+    large table. A batch that is run again overwrites its own folder and so counts once.
     """
 
     def __init__(
@@ -33,13 +42,13 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         precedence: Column | str = "_batch",
-        compact_every: int = 50,
+        most_parts: int = 50,
     ):
         self.root = root
         self.schema = schema
         self.key = key
         self.precedence = precedence
-        self.compact_every = compact_every
+        self.most_parts = most_parts
         self._entry_schema = schema_of(schema, _batch=LongType(), _present=BooleanType())
 
     def read(self, before: int | None = None, narrowing: Narrowing | None = None) -> DataFrame:
@@ -47,53 +56,64 @@ class UpsertTable:
 
         `narrowing` keeps some keys. It may look at key columns only, as it precedes the merge.
         """
-        entries = self._entries(before)
-        return self._merged(narrowing(entries) if narrowing else entries)
+        entries = self._entries(self._live_parts(before))
+        winners = self._winners(narrowing(entries) if narrowing else entries)
+        return winners.where("_present").select(*self.schema.fieldNames())
+
+    def next_batch_id(self) -> int:
+        """For a writer that is no stream, and has no checkpoint to number its batches."""
+        return max((part.last + 1 for part in self._parts()), default=0)
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Take out the keys of `removed`, then put in `rows`."""
-        if any(number > batch_id for number, _, _ in self._folders()):
+        if self.next_batch_id() > batch_id + 1:
             raise ValueError(f"{self.root.uri} is ahead of batch {batch_id}: wrong checkpoint?")
-        entries, kind = self._as_entries(rows, batch_id), _CHANGES
+        entries, first = self._as_entries(rows, batch_id), batch_id
         if removed is not None:
             entries = entries.union(self._as_entries(removed, batch_id, present=False))
-        if (batch_id + 1) % self.compact_every == 0:
-            table = self._merged(self._entries(batch_id).union(entries))
-            entries, kind = self._as_entries(table, batch_id), _WHOLE
-        folder = self.root / f"{_PREFIX}{batch_id:012d}-{kind}"
+        if taken := self._parts_to_take(batch_id):
+            entries, first = self._winners(self._entries(taken).union(entries)), taken[0].first
+            entries = entries.where("_present") if first == 0 else entries
+        folder = self.root / f"{_PREFIX}{batch_id:012d}-from-{first:012d}"
         entries.sortWithinPartitions(self.key[0]).write.mode("overwrite").parquet(folder.uri)
         folder.mark_complete()
 
-    def _folders(self) -> list[tuple[int, str, Location]]:
-        parts = [(folder.name.split("-"), folder) for folder in self.root.children(_PREFIX)]
-        return [(int(number), kind, folder) for (_, number, kind), folder in parts]
-
-    def _entries(self, before: int | None) -> DataFrame:
-        """The rows of the last whole table and of all changes since."""
-        needed = []
-        for number, kind, folder in reversed(self._folders()):
-            if (before is None or number < before) and folder.is_complete():
-                needed.append(folder.uri)
-                if kind == _WHOLE:
-                    break
-        if not needed:
+    def _parts(self) -> list[_Part]:
+        named = [(folder.name.split("-"), folder) for folder in self.root.children(_PREFIX)]
+        return [_Part(int(last), int(first), folder) for (_, last, _, first), folder in named]
+
+    def _live_parts(self, before: int | None) -> list[_Part]:
+        """The complete parts that no later one has taken in, oldest first."""
+        live = []
+        for part in reversed(self._parts()):
+            if (before is None or part.last < before) and part.folder.is_complete():
+                live.insert(0, part)
+                before = part.first
+        return live
+
+    def _parts_to_take(self, batch_id: int) -> list[_Part]:
+        live = self._live_parts(batch_id)
+        if len(live) + 1 < self.most_parts:
+            return []
+        sizes = [part.folder.size() for part in live]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return live[next(outgrown, len(live)) :]
+
+    def _entries(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             return empty_table(self.root.spark, self._entry_schema)
-        return self.root.spark.read.schema(self._entry_schema).parquet(*needed)
+        folders = [part.folder.uri for part in parts]
+        return self.root.spark.read.schema(self._entry_schema).parquet(*folders)
 
     def _as_entries(self, rows: DataFrame, batch_id: int, present: bool = True) -> DataFrame:
         marks = [f"{batch_id}L AS _batch", f"{present} AS _present"]
         return rows.selectExpr(*self.schema.fieldNames(), *marks)
 
-    def _merged(self, entries: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.fieldNames() if name not in self.key]
-        winner = F.max_by(F.struct(*values, "_present"), F.struct(self.precedence, "_present"))
-        return (
-            entries.groupBy(*self.key)
-            .agg(winner.alias("winner"))
-            .where("winner._present")
-            .select(*self.key, "winner.*")
-            .select(*self.schema.fieldNames())
-        )
+    def _winners(self, entries: DataFrame) -> DataFrame:
+        columns = self._entry_schema.fieldNames()
+        values = F.struct(*[name for name in columns if name not in self.key])
+        winner = F.max_by(values, F.struct(self.precedence, "_present")).alias("winner")
+        return entries.groupBy(*self.key).agg(winner).select(*self.key, "winner.*").select(*columns)
 
 
 def near(
