@@ -172,7 +172,8 @@ def test_a_cohort_week_ends_on_sunday_night(spark):
 
 
 def test_the_amount_trend_fills_days_and_starts_each_month_anew(spark):
-    rows = [session(1, str(n), at(days=n), amount) for n, amount in ((-9, "4"), (-8, "-1"), (-2, "7"))]
+    amounts = {-9: "4", -8: "-1", -2: "7"}
+    rows = [session(1, str(n), at(days=n), amount) for n, amount in amounts.items()]
     trend = values(products.amount_trend(sessions_of(spark, *rows, session(name_link=None))))
     assert [row[1] for row in trend] == [day(n) for n in range(-9, 1)]
     assert [row[3] for row in trend] == [4, 3, 3, 3, 3, 3, 3, 6, 7, 7]

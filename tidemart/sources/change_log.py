@@ -76,7 +76,8 @@ class FolderLog:
         segment = self.root / name
         if segment.is_complete():
             return
-        placed = messages.withColumn("msg_partition", F.pmod(F.xxhash64("msg_key"), self.partitions))
+        partition = F.pmod(F.xxhash64("msg_key"), self.partitions)
+        placed = messages.withColumn("msg_partition", partition)
         with temporary_folders():
             numbered = _with_offsets(placed, self.end_offsets()).select(*MESSAGE.fieldNames())
             numbered.write.options(**SMALL_ROW_GROUPS).mode("overwrite").parquet(segment.uri)
@@ -151,7 +152,8 @@ def _with_offsets(placed: DataFrame, ends: Mapping[int, int]) -> DataFrame:
     Each task numbers its own, partition by partition, and those runs are then laid end to end.
     """
     own = {"_task": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
-    numbered = materialize(placed.sortWithinPartitions("msg_partition").withColumns(own), "messages")
+    in_runs = placed.sortWithinPartitions("msg_partition")
+    numbered = materialize(in_runs.withColumns(own), "messages")
     runs = numbered.groupBy("msg_partition", "_task").agg(
         F.min("_number").alias("first"), F.count("*").alias("size")
     )
