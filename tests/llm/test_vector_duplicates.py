@@ -9,7 +9,12 @@ from tests.llm.corpus import by_id, lowest_reachable, with_clashes
 from tidemart.llm.quantizer import Quantizer, unit_vectors
 from tidemart.llm.queries import embedding_duplicates
 from tidemart.llm.tables import read_embeddings
-from tidemart.llm.vector_duplicates import MIN_COSINE, IndexSettings, vector_duplicate_groups
+from tidemart.llm.vector_duplicates import (
+    MIN_COSINE,
+    IndexSettings,
+    link_recall,
+    vector_duplicate_groups,
+)
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -22,7 +27,8 @@ def turned(chance: np.random.Generator, units: np.ndarray, cosines: np.ndarray)
 
 def all_links(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return (units @ units.T >= MIN_COSINE) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    near = (units @ units.T >= MIN_COSINE) & (labels[:, None] == labels)
+    return near & ~np.eye(len(units), dtype=bool)
 
 
 def search(spark, vectors: np.ndarray, labels: np.ndarray, **settings) -> list:
@@ -56,6 +62,14 @@ def test_a_dense_group_with_copies_is_counted_exactly(spark, small_keys_are_hot,
     assert [row[2:] for row in rows] == [(lowest[n], lowest[n] == n) for n in range(700)]
 
 
+def test_recall_is_measured_on_the_stated_queries(spark):
+    rows = [(n, [1.0, n / 100], 1) for n in range(5)] + [(5, [1.0, 0.0], 2), (10, None, 1)]
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS)
+    groups = spark.createDataFrame([(0, 3), (1, 4), (5, 0), (10, 0)], "vec_id long, n_links long")
+    assert link_recall(embeddings, groups, every=5) == 3 / 4
+    assert link_recall(embeddings.where("label = 2"), groups, every=5) is None
+
+
 def test_code_distances_are_off_by_no_more_than_the_stated_error():
     units = unit_vectors(np.random.default_rng(3).normal(size=(1500, 30)))
     quantizer = Quantizer.fit(units[:1000], lists=1)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.arrays import as_binary, as_lists, flat_bytes, flat_lists, owners_of, ranges
@@ -27,7 +27,7 @@ from tidemart.sources.workspace import materialize
 MIN_COSINE = 0.93
 
 _LIST = ["label", "width", "list"]
-_TILE = [*_LIST, "member_block", "probe_block"]
+_BLOCKS = ["member_block", "probe_block"]
 _PROBES_AT_ONCE = 256
 _ROUNDING_SLACK = 5e-3
 
@@ -68,9 +68,11 @@ def vector_duplicate_groups(
         distinct = copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         distinct = materialize(distinct.withColumn("width", F.size("embedding")), "vectors")
         search = _Search.fit(distinct, min_cosine, settings)
-        tiles = _tiles(materialize(search.index(distinct), "index"), settings.tile_members)
-        found = map_groups(tiles, _TILE, search.link, "vec_id long, links long, partner long")
-        found = materialize(found, "vector-links")
+        index = materialize(search.index(distinct), "index")
+        visits = index.select("*", F.posexplode("lists").alias("rank", "list"))
+        tiles = _tiles(visits, _LIST, F.col("rank") == 0, F.lit(True), settings.tile_members)
+        schema = "vec_id long, links long, partner long"
+        found = materialize(map_groups(tiles, [*_LIST, *_BLOCKS], search.link, schema), "links")
         components = connected_components(found, "vec_id", "partner")
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
@@ -91,6 +93,29 @@ def vector_duplicate_groups(
     )
 
 
+def link_recall(
+    embeddings: DataFrame, groups: DataFrame, min_cosine: float = MIN_COSINE, every: int = 100
+) -> float | None:
+    """The share of the true links that `groups` counts, or None if there are none.
+
+    The vectors whose id is divisible by `every` are compared with all of their label, in tiles.
+    """
+
+    def count(tile: pa.RecordBatch) -> Columns:
+        is_member = tile["is_member"].to_numpy(zero_copy_only=False)
+        units = _units(tile["embedding"])
+        return {"near": [(units[is_member] @ units[~is_member].T >= min_cosine).sum()]}
+
+    usable = _keyed(embeddings).where("key IS NOT NULL").withColumn("width", F.size("embedding"))
+    is_query = F.col("vec_id") % every == 0
+    keys = ["label", "width"]
+    tiles = _tiles(usable, keys, F.lit(True), is_query, IndexSettings.tile_members)
+    (near,) = map_groups(tiles, [*keys, *_BLOCKS], count, "near long").agg(F.sum("near")).first()
+    expected = (near or 0) - usable.where(is_query).count()
+    (found,) = groups.where(is_query).agg(F.sum("n_links")).first()
+    return found / expected if expected > 0 else None
+
+
 def _keyed(embeddings: DataFrame) -> DataFrame:
     """The rows with a 128-bit `key` of their label and vector, or null if they cannot be linked."""
     is_usable = (
@@ -104,25 +129,27 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(vec_id, "label", "embedding", F.when(is_usable, key).alias("key"))
 
 
-def _tiles(index: DataFrame, tile_members: int) -> DataFrame:
-    """Each vector once as a member of its list's tiles, and as a probe in those of its lists."""
-    visits = index.select("*", F.posexplode("lists").alias("rank", "list"))
-    layouts = visits.groupBy(*_LIST).agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / tile_members).alias("member_blocks"),
-        F.ceil(F.count("*") / (4 * tile_members)).alias("probe_blocks"),
+def _tiles(
+    rows: DataFrame, keys: list[str], is_member: Column, is_probe: Column, tile_members: int
+) -> DataFrame:
+    """Deal out the rows of each key so that each member meets each probe in exactly one tile."""
+    layouts = rows.groupBy(*keys).agg(
+        F.ceil(F.count_if(is_member) / tile_members).alias("member_blocks"),
+        F.ceil(F.count_if(is_probe) / (4 * tile_members)).alias("probe_blocks"),
     )
-    placed = SideTable.of(layouts.where("member_blocks > 0"), "layouts").join_to(visits, _LIST)
+    layouts = SideTable.of(layouts.where("member_blocks > 0 AND probe_blocks > 0"), "layouts")
+    placed = layouts.join_to(rows, keys)
 
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.withColumn("is_member", F.lit(own == "member"))
+            side.withColumn("is_member", F.lit(own == "member"))
             .withColumn(f"{own}_block", F.pmod(F.xxhash64("vec_id"), f"{own}_blocks"))
             .withColumn(f"{other}_block", F.expr(f"explode(sequence(0L, {other}_blocks - 1))"))
-            .select(*_TILE, "is_member", "vec_id", "copies", "embedding", "lists", "code", "error")
+            .select(*rows.columns, *_BLOCKS, "is_member")
         )
 
-    members = spread(placed.where("rank = 0"), "member", "probe")
-    return members.union(spread(placed, "probe", "member"))
+    members = spread(placed.where(is_member), "member", "probe")
+    return members.union(spread(placed.where(is_probe), "probe", "member"))
 
 
 @dataclass(frozen=True)
@@ -134,20 +161,14 @@ class _Search:
     @classmethod
     def fit(cls, distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> "_Search":
         count, width = distinct.agg(F.count("*"), F.max("width")).first()
-        sample = np.ones((1, 1))
-        if count:
-            wanted = max(settings.sample_numbers // width, 1)
-            drawn = distinct.withColumn("lot", F.pmod(F.xxhash64("key"), count))
-            drawn = drawn.where(F.col("lot") < wanted).select("lot", "vec_id", "embedding").toArrow()
-            drawn = drawn.sort_by([("lot", "ascending"), ("vec_id", "ascending")])[:wanted]
-            sample = _units(drawn["embedding"].combine_chunks()) if len(drawn) else sample
+        sample = _draw_sample(distinct, count, max(settings.sample_numbers // (width or 1), 1))
         held_out = min(len(sample) // 4, TRIAL_PAIRS)
         quantizer = Quantizer.fit(sample[held_out:], min(math.isqrt(count) + 1, settings.max_lists))
         probes = quantizer.probes_needed(sample[: held_out or 1], min_cosine, settings.recall)
         return cls(quantizer, probes, min_cosine)
 
     def index(self, distinct: DataFrame) -> DataFrame:
-        """Add the `lists` that each vector probes, its `code` in the first, and the code's `error`."""
+        """Add the `lists` that a vector probes, its `code` in the first and the code's `error`."""
         vectors = distinct.drop("key")
 
         def file(batch: pa.RecordBatch) -> Columns:
@@ -206,6 +227,14 @@ class _Search:
         return pairs
 
 
+def _draw_sample(distinct: DataFrame, count: int, wanted: int) -> np.ndarray:
+    """At most `wanted` of `count` vectors in an order of their own; a stand-in if there is none."""
+    lot = F.pmod(F.xxhash64("key"), count or 1).alias("lot")
+    drawn = distinct.select(lot, "vec_id", "embedding").where(F.col("lot") < wanted).toArrow()
+    drawn = drawn.sort_by([("lot", "ascending"), ("vec_id", "ascending")])[:wanted]
+    return _units(drawn["embedding"].combine_chunks()) if len(drawn) else np.ones((1, 1))
+
+
 def _units(embeddings: pa.Array) -> np.ndarray:
     """Unit vectors as the rows of a matrix, padded with zeros to the longest."""
     numbers, bounds = flat_lists(embeddings)
