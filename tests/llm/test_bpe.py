@@ -23,8 +23,8 @@ def ranks_of(name: str) -> dict[bytes, int]:
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    vocabulary = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("", **vocabulary).encode_ordinary
 
 
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])

@@ -17,7 +17,7 @@ def random_texts(seed: int, count: int) -> list[str]:
 
 def polynomial_digits(text: str) -> str:
     hashes = [
-        sum((ord(letter) + 1) * pow(base, place, prime) for place, letter in enumerate(text)) % prime
+        sum((ord(letter) + 1) * pow(base, n, prime) for n, letter in enumerate(text)) % prime
         for base, prime in zip(BASES, PRIMES)
     ]
     return "".join(f"{number:08x}" for number in [len(text), *hashes])
@@ -41,7 +41,8 @@ def test_common_prefix_suffix_and_likeness(spark):
         suffix = len(commonprefix([one[prefix:][::-1], other[prefix:][::-1]]))
         likeness = (prefix + suffix) / max(len(one), len(other)) if one or other else 1
         assert found[1:] == (prefix, suffix, likeness)
-        assert (found.fingerprint == row.comparison.fingerprint) == (one == other) == (likeness == 1)
+        assert (found.fingerprint == row.comparison.fingerprint) == (one == other)
+        assert (likeness == 1) == (one == other)
 
 
 def test_extensions_from_any_two_places(spark):

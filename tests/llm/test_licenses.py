@@ -44,7 +44,7 @@ def test_the_filters_lose_no_pair_and_repeat_none(spark, tiny_batches, percent):
 def test_each_notice_gets_its_own_label_wherever_it_stands(spark):
     chance = random.Random(1)
     texts = [
-        " ".join([*prose(chance, 7 * place), notice.text.upper().replace(" ", "\n * "), "and so on"])
+        " ".join([*prose(chance, 7 * place), notice.text.upper().replace(" ", "\n * "), "etc"])
         for place, notice in enumerate(TEMPLATES)
     ]
     labels = by_id(scan_licenses(documents(spark, texts), phrases={}), "labels")

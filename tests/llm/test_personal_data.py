@@ -42,9 +42,11 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_base_kinds_equal_the_plain_patterns_whatever_the_context(spark):
     chance = random.Random(1)
-    parts = [*"@.-+ (_aé🙂٣", "x@y.z", "1.2", ".0255", ".256", "4111", "1111", "+49", "version ", "order"]
+    parts = [*"@.-+ (_aé🙂٣", "x@y.z", "1.2", ".0255", ".256", "4111", "1111", "+49"]
+    parts += ["version ", "order"]
+    numbers = ["4111", "1111", " ", "-", "7", "+"]
     texts = ["".join(chance.choices(parts, k=50)) for _ in range(2000)]
-    texts += ["".join(chance.choices(["4111", "1111", " ", "-", "7", "+"], k=30)) for _ in range(500)]
+    texts += ["".join(chance.choices(numbers, k=30)) for _ in range(500)]
     found = by_id(find_personal_data(documents(spark, texts)), "spans")
     expected = [plain_spans(text) for text in texts]
     assert {span[0] for spans in expected for span in spans} == set(PLAIN_RULES)

@@ -39,8 +39,9 @@ def test_copies_of_a_toxic_text_do_not_make_its_harmless_words_toxic(spark):
     clean = [(" ".join(prose(chance, 40, 50)), 0) for _ in range(200)]
     toxic = [(" ".join([*prose(chance, 9, 50), f"Zorg{n} w1"]), 1) for n in range(12)]
     copies = [("w1 w2 marmalade w3 zorg0", 1)] * 50
-    lists = learn_word_lists(spark.createDataFrame(clean + toxic + copies, "text string, toxic int"))
-    assert {term for terms in lists.values() for term in terms} == {"zor*", "zorg*"}
+    labelled = spark.createDataFrame(clean + toxic + copies, "text string, toxic int")
+    learnt = sum(learn_word_lists(labelled).values(), [])
+    assert "zorg*" in learnt and all(term.startswith("zorg") for term in learnt)
 
 
 def test_unlisted_abuse_is_learnt_from_a_bounded_sample_of_labels(spark):

@@ -90,7 +90,8 @@ def _dependency_forest(together: np.ndarray, documents: float) -> np.ndarray:
     apart = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True)
     apart /= joint.sum(axis=(3, 4), keepdims=True)
     gains = (joint * np.log(joint / apart)).sum(axis=(0, 3, 4)) - np.log(documents + 2)
-    parents, best, waiting = np.full(len(gains), -1), np.zeros(len(gains)), np.ones(len(gains), bool)
+    parents, best = np.full(len(gains), -1), np.zeros(len(gains))
+    waiting = np.ones(len(gains), bool)
     while waiting.any():
         voter = np.flatnonzero(waiting)[best[waiting].argmax()]
         waiting[voter] = False

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A notice and its label. The notices of a `family` differ in so few words that they compete."""
+    """A notice and its label. Those of a `family` differ in so few words that they compete."""
 
     label: str
     text: str

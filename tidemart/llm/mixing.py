@@ -101,8 +101,8 @@ def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: in
         F.sum(F.col("size") * F.col("docs")).alias("source_size"),
         F.coalesce(F.min(F.nullifzero("size")), F.lit(1)).alias("shortest"),
     )
-    weight = F.greatest("weight", F.lit(0.0))
-    sources = materialize(sizes.join(weights, "key", "left").withColumn("weight", weight), "sources")
+    sources = sizes.join(weights, "key", "left")
+    sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
 
     limit = F.col("source_size") * max_copies
     level = 0.0

@@ -82,11 +82,11 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, similarity).where("doc_id IS NOT NULL")
     verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = SideTable.of(verdicts.where("NOT kept OR rows > 1"), "duplicates")
-    untouched = docs.join(affected.hinted, "doc_id", "anti")
+    kept = docs.join(affected.hinted, "doc_id", "anti")
     repeated = affected.hinted.where("kept")
     if not repeated.isEmpty():
-        untouched = untouched.union(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
-    return untouched.to(docs.schema)
+        kept = kept.union(docs.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
+    return kept.to(docs.schema)
 
 
 def _sketch(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:

@@ -59,7 +59,8 @@ class SparseSuffixes:
         suffixes = suffixes.take(run_bounds(*(suffixes[name].to_numpy() for name in places))[:-1])
         words = Words.of(suffixes["excerpt"], lower=False)
         windows, counts = words.run_starts(self.window_words)
-        owners, states = owners_of(counts), self._states(words, suffixes["lead"].to_numpy())[windows]
+        owners = owners_of(counts)
+        states = self._states(words, suffixes["lead"].to_numpy())[windows]
         begins = ranges(suffixes["first_word"].to_numpy(), counts)
 
         runs = run_bounds(owners, states)

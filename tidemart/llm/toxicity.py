@@ -142,7 +142,8 @@ def _features(texts: pa.Array, voters: Voters) -> tuple[np.ndarray, np.ndarray,
     """
     words = Words.of(texts, ALPHANUMERIC)
     scales = 1 / np.sqrt(words.counts() + 100)
-    cells = np.sort(words.texts() << _WORD_BITS | (words.hashes() >> 64 - _WORD_BITS).view(np.int64))
+    hashed = (words.hashes() >> (64 - _WORD_BITS)).view(np.int64)
+    cells = np.sort(words.texts() * 2**_WORD_BITS + hashed)
     rows, columns = np.divmod(cells[run_bounds(cells)[:-1]], 2**_WORD_BITS)
     hits = np.minimum(voters.hits(texts, words) * scales[:, None], _STRONGEST_HITS)
     hit_rows, hit_columns = np.nonzero(hits)
@@ -161,8 +162,11 @@ def _train(examples: DataFrame, voters: Voters) -> tuple[np.ndarray, float]:
         rows, columns, values = _features(batch["text"], voters)
         order = np.argsort(rows, kind="stable")
         bounds = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
-        lists = {"columns": as_lists(columns[order], bounds), "values": as_lists(values[order], bounds)}
-        return {"chance": batch["chance"], **lists}
+        return {
+            "chance": batch["chance"],
+            "columns": as_lists(columns[order], bounds),
+            "values": as_lists(values[order], bounds),
+        }
 
     schema = "chance double, columns array<int>, values array<double>"
     # A blank clean example and a toxic one for each voter define the model without any documents.

@@ -111,7 +111,8 @@ def learn_word_lists(labelled: DataFrame) -> dict[str, list[str]]:
     words = materialize(words, "word-uses")
     (usual,) = words.agg((F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 2)).first()
 
-    stems = [F.expr(f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)") for n in _STEM_LENGTHS]
+    stem = "if(length(word) >= {0}, left(word, {0}) || '*', NULL)"
+    stems = [F.expr(stem.format(length)) for length in _STEM_LENGTHS]
     toxic, clean = F.sum("toxic"), F.sum("clean")
     share, usual = toxic / (toxic + clean + 1), F.lit(usual).cast("double")
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
