@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashes
 from tidemart.llm.language_model import BACKOFF, MIN_COUNT, ORDER, BackoffModel
 from tidemart.llm.queries import backoff_scores
+from tidemart.llm.word_blocks import WordBlocks
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -41,13 +42,14 @@ def plain_scorer(corpus: list, order: int, min_count: int):
     return score
 
 
-@pytest.mark.parametrize("order, min_count, common", [(1, 1, 0), (3, 2, 5), (4, 1, 40)])
-def test_own_and_unseen_texts_score_by_the_definition(spark, tiny_batches, order, min_count, common):
+@pytest.mark.usefixtures("tiny_batches")
+@pytest.mark.parametrize("order, min_count", [(1, 1), (3, 2), (4, 1)])
+def test_own_and_unseen_texts_score_by_the_definition(spark, order, min_count):
     chance = random.Random(order)
     corpus = ODD_TEXTS + [" ".join(prose(chance, size, 12)) for size in range(60)]
-    texts = corpus + [" ".join(prose(chance, 30, 16)) for _ in range(10)]
-    model = BackoffModel.fit(documents(spark, corpus), order, min_count)
-    rows = by_id(model.score(documents(spark, texts), common_ngrams=common))
+    texts = corpus + [" ".join(prose(chance, 900, 16)) for _ in range(10)]
+    counted, scored = (WordBlocks.of(documents(spark, some)) for some in (corpus, texts))
+    rows = by_id(BackoffModel.fit(counted, order, min_count, partition_ngrams=500).score(scored))
     score = plain_scorer(corpus, order, min_count)
     for doc_id, text in enumerate(texts):
         assert rows[doc_id].n_words == len(words_of(text))
@@ -55,19 +57,22 @@ def test_own_and_unseen_texts_score_by_the_definition(spark, tiny_batches, order
     assert rows[0].perplexity is None
 
 
-def test_shared_and_null_ids_are_summed_and_other_columns_ignored(spark):
-    docs = documents(spark, ["a b", "a b", "a", "c"], [1, 1, None, None])
-    docs = with_clashes(docs, "ngram", "gain", "count", "partition")
-    rows = by_id(BackoffModel.fit(docs, 2).score(docs, common_ngrams=0))
-    score = plain_scorer(["a b", "a b", "a", "c"], 2, MIN_COUNT)
-    assert rows[1].log_score == pytest.approx(2 * score("a b"), abs=1e-5)
-    assert rows[None].log_score == pytest.approx(score("a") + score("c"), abs=1e-5)
+def test_repeated_rows_and_null_ids_are_scored_and_other_columns_ignored(spark):
+    texts = ["a b", "a b", "a", "c"]
+    docs = with_clashes(documents(spark, texts, [1, 1, None, None]), "ngram", "block", "count")
+    blocks = WordBlocks.of(docs)
+    rows = BackoffModel.fit(blocks, 2).score(blocks).collect()
+    expected = map(plain_scorer(texts, 2, MIN_COUNT), texts)
+    assert Counter(row.doc_id for row in rows) == {1: 2, None: 2}
+    assert sorted(row.log_score for row in rows) == pytest.approx(sorted(expected))
 
 
 def test_an_empty_corpus_knows_no_word(spark):
-    model = BackoffModel.fit(documents(spark, []), 2)
-    assert model.score(documents(spark, [])).count() == 0
-    assert model.score(documents(spark, ["a"])).first().perplexity == pytest.approx(1 / BACKOFF)
+    nothing, blank, word = (WordBlocks.of(documents(spark, texts)) for texts in ([], [""], ["a"]))
+    model = BackoffModel.fit(nothing, 2)
+    assert model.score(nothing).collect() == []
+    assert model.score(blank).collect() == [(0, 0, 0, None)]
+    assert model.score(word).first().perplexity == pytest.approx(1 / BACKOFF)
 
 
 def test_query_scores_every_document(spark, tiny_data):

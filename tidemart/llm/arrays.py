@@ -42,6 +42,24 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of some signed hashes in order, and the place of each hash among them.
+
+    Sorting values is several times faster than sorting indexes. So each hash carries its index in
+    its low bits through a first sort, which leaves next to nothing for the exact one to do.
+    """
+    index_bits = 2 ** len(hashes).bit_length() - 1
+    order = np.sort(hashes & ~index_bits | np.arange(len(hashes))) & index_bits
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), places
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each list of integers; that of an empty list is zero."""
     running = np.cumsum(values)
@@ -71,3 +89,15 @@ def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Small numbers in a form that compresses well: all their lowest bytes, then the next ones."""
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8)[1:].reshape(data[0], -1)
+    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))

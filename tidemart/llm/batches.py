@@ -47,12 +47,27 @@ def map_groups(
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
-        (batch,) = group.combine_chunks().to_batches()
-        return pa.Table.from_pydict(function(batch), layout)
+        return pa.Table.from_pydict(function(_as_batch(group)), layout)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like `map_groups`, with the rows that two tables have for a key; one side may have none."""
+    layout = to_arrow_schema(DataType.fromDDL(schema))
+
+    def run(one: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(function(_as_batch(one), _as_batch(other)), layout)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+
+
 def with_computed(
     rows: DataFrame, name: str, data_type: str, function: Callable, *inputs: Column
 ) -> DataFrame:
@@ -75,3 +90,7 @@ def bound_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _as_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)

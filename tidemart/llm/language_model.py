@@ -1,13 +1,14 @@
-"""Stupid-backoff language-model scores, computed with joins.
+"""Stupid-backoff language-model scores, from a join with a hash-partitioned count table.
 
 A word scores the relative frequency of the longest counted n-gram that ends in it, times a backoff
 factor for each longer one that is missing (Brants et al., "Large Language Models in Machine
-Translation", 2007). Every part of a counted n-gram is counted too. So each n-gram can store its
-gain over backing off from it, and a document's log score is that of a text of unknown words plus
-the gains of all its n-grams: a join of exploded n-grams with the count tables, and a sum.
+Translation", 2007).
 
-N-grams are 64-bit hashes. They cross the network as one array per batch and hash partition, and
-are exploded where they are counted or joined, so that no further shuffle is needed.
+Blocks of documents are exploded into their n-grams, which are dealt to hash partitions. Grouped
+there, they give the count table. Joined there with that table, they take their counts back to
+their block, where the words' scores are summed per document. A block names each n-gram once, so
+even the most frequent is no hot key. Both sides of the join are columns of one array per partition,
+since a Spark row for each n-gram costs more than all the rest of the work.
 """
 
 import math
@@ -17,207 +18,181 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.arrays import as_lists, owners_of, run_bounds
-from tidemart.llm.batches import Columns, id_and_text, map_batches
+from tidemart.llm.arrays import (
+    as_lists,
+    distinct_hashes,
+    flat_lists,
+    from_planes,
+    owners_of,
+    run_bounds,
+    to_planes,
+)
+from tidemart.llm.batches import Columns, map_batches, map_cogroups, map_groups
 from tidemart.llm.scratch import dropping_shuffles
-from tidemart.llm.words import ALPHANUMERIC, Words
-from tidemart.operators.hot_keys import HotKeys
-from tidemart.session import using_settings
+from tidemart.llm.word_blocks import WordBlocks, block_ngrams, word_positions
 from tidemart.sources.workspace import materialize
 
 ORDER = 3
 BACKOFF = 0.4
 MIN_COUNT = 2
-COMMON_NGRAMS = 2**16
+PARTITION_NGRAMS = 1_000_000
 
-# Lets a join on partition and n-gram use rows that are dealt by their partition alone.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+@dataclass(frozen=True)
+class _Range:
+    """`size` neighbouring hash partitions, from the `first`, among `total` of equal width."""
+
+    first: int
+    size: int
+    total: int
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """One stored table per order, with each `ngram`, its `count`, `log_share` and `gain`.
+    """A stored count table for each range of hashes: `partition`, sorted `ngrams` and `counts`.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
-    N-grams do not reach across documents. Logarithms are to base 10.
+    There are as many ranges as lengths of n-grams. They are worked off one after the other, so
+    that the shuffle files on disk are never much larger than the text.
     """
 
-    tables: Sequence[DataFrame]
+    tables: Sequence[tuple[_Range, DataFrame]]
     corpus_words: int
+    order: int
     backoff: float
+    partition_ngrams: int
 
     @classmethod
     def fit(
         cls,
-        corpus: DataFrame,
+        corpus: WordBlocks,
         order: int = ORDER,
         min_count: int = MIN_COUNT,
         backoff: float = BACKOFF,
+        partition_ngrams: int = PARTITION_NGRAMS,
     ) -> "BackoffModel":
-        """Count the n-grams of every whole `text`, and keep those seen `min_count` times or more.
+        """Count all n-grams of up to `order` words, and keep those seen `min_count` times or more.
 
-        From a `min_count` of 2, what stands only once in the corpus cannot vouch for itself. Null
-        texts are empty, repeated rows count again, and an empty corpus knows no word.
+        From a `min_count` of 2, what stands only once in the corpus cannot vouch for itself.
+        N-grams do not reach across documents, repeated rows count again, and an empty corpus knows
+        no word. `partition_ngrams` decides nothing but a task's memory.
         """
-        if not 1 <= order <= 8 or min_count < 1 or not 0 < backoff <= 1:
-            raise ValueError("need an order from 1 to 8, a positive count and a backoff in (0, 1]")
-        texts = id_and_text(corpus).select("text")
-        with dropping_shuffles(corpus.sparkSession):
-            words = materialize(_count(texts, 1), "word-counts")
-            total = words.agg(F.sum("count")).first()[0] or 1
-            unknown = {"context": F.lit(total), "fallback": F.lit(-math.log10(total))}
-            kept = F.col("count") >= min_count
-            tables = [_with_gains(words.where(kept).withColumns(unknown), 1, backoff)]
-            for length in range(2, order + 1):
-                counts = materialize(_count(texts, length).where(kept), "ngram-counts")
-                table = _with_gains(_with_parts(counts, tables[-1]), length, backoff)
-                tables.append(materialize(table, "ngram-table"))
-        return cls(tables, total, backoff)
-
-    def score(self, docs: DataFrame, common_ngrams: int = COMMON_NGRAMS) -> DataFrame:
-        """For each `doc_id` its `n_words`, its `log_score` and the `perplexity` per word.
+        if min(order, min_count) < 1 or not 0 < backoff <= 1:
+            raise ValueError("need a positive order and count, and a backoff above 0 and at most 1")
+        words = max(corpus.words, 1)
+        size, tables = math.ceil(words / partition_ngrams), []
+        with dropping_shuffles(corpus.rows.sparkSession):
+            for number in range(order):
+                hashes = _Range(number * size, size, order * size)
+                counts = _count(_explode(corpus.rows, order, hashes), min_count)
+                tables.append((hashes, materialize(counts, "ngram-counts")))
+        return cls(tables, words, order, backoff, partition_ngrams)
+
+    def score(self, docs: WordBlocks) -> DataFrame:
+        """For each document its `doc_id`, `n_words`, `log_score` (base 10) and `perplexity`.
 
         An unknown word backs off once more, to one in the corpus's words. Null and empty texts
-        score 0 and have no perplexity. Rows that share an id, or have none, are summed into one.
-
-        The `common_ngrams` most frequent of each order go to every task and are looked up there.
-        That decides no score, but leaves the join no key with a large share of the corpus.
+        score 0 and have no perplexity. Repeated rows and those without an id are scored like any.
         """
-        spark, texts = docs.sparkSession, id_and_text(docs)
-        common = [
-            table.orderBy(F.desc("count"), "ngram").select("ngram", "gain").limit(common_ngrams)
-            for table in self.tables
-        ]
-        common = [table.toArrow().combine_chunks() for table in common]
-        parts = [_local_scores(texts, common, self.corpus_words, self.backoff)]
-        with dropping_shuffles(spark), using_settings(spark, _JOIN_IN_PLACE):
-            for length, (table, local) in enumerate(zip(self.tables, common), start=1):
-                gains = _joined_gains(texts, length, table, skipped=local["ngram"])
-                parts.append(materialize(gains, "gains").withColumn("n_words", F.lit(0)))
-        totals = reduce(DataFrame.unionByName, parts).groupBy("doc_id")
-        return totals.agg(
-            F.sum("n_words").alias("n_words"), F.round(F.sum("gain"), 6).alias("log_score")
-        ).withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))
-
-
-def _count(texts: DataFrame, length: int) -> DataFrame:
-    """The `count` of each n-gram, named by the hashes of its `prefix` and its `suffix`."""
-    partitions = _partitions(texts)
-
-    def tally(batch: pa.RecordBatch) -> Columns:
-        prefixes, suffixes, _ = _ngram_parts(Words.of(batch["text"], ALPHANUMERIC), length)
-        ngrams = _joined(prefixes, suffixes, length)
-        order = np.argsort(ngrams)
-        runs = run_bounds(ngrams[order])
-        first = order[runs[:-1]]
-        columns = {"prefix": prefixes[first], "suffix": suffixes[first], "uses": np.diff(runs)}
-        return _pack(ngrams[first], partitions, columns)
-
-    schema = "partition int, prefix array<long>, suffix array<long>, uses array<int>"
-    ngrams = _unpack(map_batches(texts, tally, schema), partitions)
-    counts = ngrams.groupBy("partition", "prefix", "suffix").agg(F.sum("uses").alias("count"))
-    return counts.drop("partition")
-
-
-def _with_parts(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Add the count of each n-gram's `context`, and the log share of the `fallback` after it."""
-    contexts = shorter.selectExpr("ngram AS prefix", "count AS context").hint("shuffle_hash")
-    fallbacks = shorter.selectExpr("ngram AS suffix", "log_share AS fallback").hint("shuffle_hash")
-    with_context = HotKeys.of(counts, ["prefix"]).join(counts, contexts)
-    return HotKeys.of(counts, ["suffix"]).join(with_context, fallbacks)
-
-
-def _with_gains(counts: DataFrame, length: int, backoff: float) -> DataFrame:
-    log_share = F.log10(F.col("count") / F.col("context"))
-    return counts.select(
-        _joined_column(length).alias("ngram"),
-        "count",
-        log_share.alias("log_share"),
-        (log_share - math.log10(backoff) - F.col("fallback")).alias("gain"),
-    )
-
-
-def _local_scores(
-    texts: DataFrame, common: Sequence[pa.Table], corpus_words: int, backoff: float
-) -> DataFrame:
-    """Each text's `n_words`, and as `gain` its score if only the common n-grams were known."""
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        words = Words.of(batch["text"], ALPHANUMERIC)
-        scores = -math.log10(corpus_words) * words.counts()
-        for length, table in enumerate(common, start=1):
-            ngrams, rows = _ngrams(words, length)
-            gains = table["gain"].take(pc.index_in(ngrams, table["ngram"])).fill_null(0).to_numpy()
-            scores += np.bincount(rows, gains + math.log10(backoff), len(scores))
-        return {"doc_id": batch["doc_id"], "n_words": words.counts(), "gain": scores}
-
-    return map_batches(texts, score, "doc_id long, n_words long, gain double")
-
-
-def _joined_gains(texts: DataFrame, length: int, table: DataFrame, skipped: pa.Array) -> DataFrame:
-    """For each `doc_id`, the summed `gain` of its n-grams of one length but the skipped ones."""
-    partitions = _partitions(texts)
+        found = []
+        with dropping_shuffles(docs.rows.sparkSession):
+            for hashes, table in self.tables:
+                lanes = max(math.ceil(docs.words / hashes.size / self.partition_ngrams), 1)
+                joined = _join(_explode(docs.rows, self.order, hashes), table, lanes)
+                found.append(materialize(joined, "found-counts"))
+        scorer = _Scorer(self.order, self.corpus_words, self.backoff)
+        schema = "doc_id long, n_words long, log_score double"
+        scores = map_cogroups(docs.rows, reduce(DataFrame.union, found), ["block"], scorer, schema)
+        return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))
+
+
+def _partitions_of(ngrams: np.ndarray, total: int) -> np.ndarray:
+    return ((ngrams >> 32) + 2**31) * total >> 32
+
+
+def _explode(blocks: DataFrame, order: int, hashes: _Range) -> DataFrame:
+    """For each `block` and `partition` of a range, its distinct `ngrams` in order, with `uses`."""
+
+    def of_block(block: dict) -> pa.Table:
+        ngrams = block_ngrams(block, order)
+        places = _partitions_of(ngrams, hashes.total) - hashes.first
+        ngrams = np.sort(ngrams.compress((places >= 0) & (places < hashes.size)))
+        runs = run_bounds(ngrams)
+        distinct = ngrams[runs[:-1]]
+        homes = _partitions_of(distinct, hashes.total)
+        cuts = run_bounds(homes)
+        keys = {"block": np.full(len(cuts) - 1, block["block"]), "partition": homes[cuts[:-1]]}
+        lists = {"ngrams": as_lists(distinct, cuts), "uses": as_lists(np.diff(runs), cuts)}
+        return pa.table(keys | lists)
 
     def explode(batch: pa.RecordBatch) -> Columns:
-        ngrams, rows = _ngrams(Words.of(batch["text"], ALPHANUMERIC), length)
-        wanted = ~pc.is_in(ngrams, skipped).to_numpy(zero_copy_only=False)
-        columns = {"ngram": ngrams[wanted], "doc_id": batch["doc_id"].take(rows[wanted])}
-        return _pack(ngrams[wanted], partitions, columns)
-
-    packed = map_batches(texts, explode, "partition int, ngram array<long>, doc_id array<long>")
-    partition = F.pmod("ngram", partitions).cast("int").alias("partition")
-    gains = table.select(partition, "ngram", "gain").repartitionById(partitions, "partition")
-    joined = _unpack(packed, partitions).join(gains.hint("shuffle_hash"), ["partition", "ngram"])
-    return joined.groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+        rows = pa.concat_tables(map(of_block, batch.to_pylist()))
+        return {name: rows[name].combine_chunks() for name in rows.column_names}
 
+    schema = "block long, partition int, ngrams array<long>, uses array<int>"
+    return map_batches(blocks, explode, schema)
 
-def _ngram_parts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each n-gram its prefix, its suffix and its text. A word's prefix is 0."""
-    shorter = words.hashes().view(np.int64)
-    if length == 1:
-        return np.zeros_like(shorter), shorter, words.texts()
-    for built in range(2, length):
-        shorter = _joined(shorter[:-1], shorter[1:], built)
-    starts, counts = words.run_starts(length)
-    return shorter[starts], shorter[starts + 1], owners_of(counts)
 
+def _count(exploded: DataFrame, min_count: int) -> DataFrame:
+    def add_up(rows: pa.RecordBatch) -> Columns:
+        ngrams, codes = distinct_hashes(flat_lists(rows["ngrams"])[0])
+        counts = np.bincount(codes, flat_lists(rows["uses"])[0]).astype(np.int64)
+        kept = counts >= min_count
+        lists = {"ngrams": [ngrams[kept]], "counts": [counts[kept]]}
+        return {"partition": rows["partition"][:1], **lists}
 
-def _ngrams(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    prefixes, suffixes, rows = _ngram_parts(words, length)
-    return _joined(prefixes, suffixes, length), rows
+    schema = "partition int, ngrams array<long>, counts array<long>"
+    return map_groups(exploded.drop("block"), ["partition"], add_up, schema)
 
 
-def _joined(prefixes: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """An n-gram's hash: that of its prefix, rotated by its length, xor that of its suffix."""
-    bits = prefixes.view(np.uint64)
-    return (bits << length | bits >> 64 - length).view(np.int64) ^ suffixes
+def _join(exploded: DataFrame, table: DataFrame, lanes: int) -> DataFrame:
+    """The `counts` of each row's n-grams, 0 for those not in the table.
 
+    Where more is scored than was counted, a partition is joined in several `lanes`.
+    """
 
-def _joined_column(length: int) -> Column:
-    return F.expr(f"(shiftleft(prefix, {length}) | shiftrightunsigned(prefix, -{length})) ^ suffix")
-
+    def join(rows: pa.RecordBatch, counted: pa.RecordBatch) -> Columns:
+        ngrams, bounds = flat_lists(rows["ngrams"])
+        (known, _), (counts, _) = flat_lists(counted["ngrams"]), flat_lists(counted["counts"])
+        places = np.searchsorted(known, ngrams)
+        is_known = np.append(known, 0)[places] == ngrams
+        found = np.split(np.append(counts, 0)[places] * is_known, bounds[1:])[:-1]
+        keys = {name: rows[name] for name in ("block", "partition")}
+        return {**keys, "counts": [to_planes(some) for some in found]}
 
-def _pack(ngrams: np.ndarray, partitions: int, columns: Columns) -> Columns:
-    """One row for each hash partition, with its n-grams' values of each column as an array."""
-    homes = (ngrams % partitions).astype(np.min_scalar_type(partitions))
-    order = np.argsort(homes, kind="stable")
-    bounds = run_bounds(homes[order])
-    lists = {name: as_lists(values.take(order), bounds) for name, values in columns.items()}
-    return {"partition": homes[order[bounds[:-1]]], **lists}
+    asked = exploded.drop("uses").withColumn("lane", F.pmod(F.hash("block"), lanes))
+    offered = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    schema = "block long, partition int, counts binary"
+    return map_cogroups(asked, offered, ["partition", "lane"], join, schema)
 
 
-def _unpack(packed: DataFrame, partitions: int) -> DataFrame:
-    first, *others = packed.columns[1:]
-    return (
-        packed.repartitionById(partitions, "partition")
-        .select("partition", *others, F.posexplode(first).alias("place", first))
-        .select("partition", first, *(F.get(name, "place").alias(name) for name in others))
-    )
+@dataclass(frozen=True)
+class _Scorer:
+    """Turns a block and the counts of its n-grams into its documents' scores."""
 
+    order: int
+    corpus_words: int
+    backoff: float
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def __call__(self, blocks: pa.RecordBatch, found: pa.RecordBatch) -> Columns:
+        (block,) = blocks.to_pylist()
+        lengths, positions = block["lengths"], word_positions(block)
+        # counts[n, word] is that of the n-gram which ends in the word.
+        fits = positions >= np.arange(self.order)[:, None]
+        counts = np.zeros((self.order + 1, len(positions)))
+        counts[0], counts[1:][fits] = self.corpus_words, self._counts(block, found)
+
+        shares = np.full(len(positions), 1 / self.corpus_words)
+        for shorter, longer, has_room in zip(counts, counts[1:], fits):
+            np.multiply(shares, self.backoff, out=shares, where=has_room)
+            np.divide(longer, np.roll(shorter, 1), out=shares, where=longer > 0)
+        scores = np.bincount(owners_of(lengths), np.log10(shares), len(lengths))
+        return {"doc_id": block["doc_ids"], "n_words": lengths, "log_score": scores}
+
+    def _counts(self, block: dict, found: pa.RecordBatch) -> np.ndarray:
+        """Partition after partition, the counts stand in the order of the distinct n-grams."""
+        _, codes = distinct_hashes(block_ngrams(block, self.order))
+        parts = map(from_planes, found.sort_by("partition")["counts"].to_pylist())
+        return np.concatenate([[], *parts])[codes]

@@ -17,6 +17,7 @@ from tidemart.llm.repeated_passages import remove_repeated_passages
 from tidemart.llm.tables import read_documents, read_embeddings, read_labels
 from tidemart.llm.toxicity import THRESHOLD, ToxicityModel
 from tidemart.llm.vector_duplicates import vector_duplicate_groups
+from tidemart.llm.word_blocks import WordBlocks
 from tidemart.sources.workspace import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -53,8 +54,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a stupid-backoff model of the whole corpus predicts each of its documents."""
-    docs = read_documents(spark, data_dir)
-    return BackoffModel.fit(docs).score(docs)
+    blocks = WordBlocks.of(read_documents(spark, data_dir))
+    return BackoffModel.fit(blocks).score(blocks)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
