@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -17,6 +18,7 @@ from tests.llm.corpus import (
 )
 from tidemart.llm.queries import repeated_passages
 from tidemart.llm.repeated_passages import MIN_WORDS, SLICE_SUFFIXES, remove_repeated_passages
+from tidemart.llm.suffixes import SparseSuffixes
 
 
 def assert_equals_every_window(rows: dict, texts: dict, length: int) -> None:
@@ -62,6 +64,20 @@ def test_texts_of_two_words_full_of_ties(spark, length, slice_suffixes):
     assert_equals_every_window(by_id(rows), dict(enumerate(texts)), length)
 
 
+@pytest.mark.parametrize("slice_suffixes", [SLICE_SUFFIXES, 4])
+def test_texts_that_repeat_a_few_words_over_and_over(spark, slice_suffixes):
+    chance = random.Random(2)
+    chants = [prose(chance, period) for period in (1, 2, 7, 34, 35, 36)]
+    texts = [" ".join(with_edits(chance, (chant * 400)[:400], n)) for chant in chants for n in (3, 0)]
+    rows = remove_repeated_passages(documents(spark, texts), slice_suffixes=slice_suffixes)
+    assert_equals_every_window(by_id(rows), dict(enumerate(texts)), MIN_WORDS)
+
+
+def test_a_million_equal_words_need_two_suffixes():
+    batch = pa.record_batch({"doc_id": [1], "text_hash": [1], "text": ["la " * 1_000_000]})
+    assert SparseSuffixes(50, 16).select(batch)["echo"].tolist() == [0, 1_000_000 - 51]
+
+
 def test_odd_rows(spark):
     texts = ["a b c", "a b c", "x y z", "q x y z r", "x y z", "A b c"]
     docs = with_clashes(documents(spark, texts, [1, 1, 1, 2, None, 3]), "text_hash", "stretches")

@@ -19,7 +19,6 @@ from tidemart.llm.scratch import dropping_shuffles
 from tidemart.llm.suffixes import MATCH, SUFFIX, SparseSuffixes
 from tidemart.llm.words import Words
 from tidemart.operators.hot_keys import lookup
-from tidemart.operators.joins import SideTable
 from tidemart.sources.workspace import materialize
 
 MIN_WORDS = 50
@@ -27,6 +26,10 @@ SLICE_SUFFIXES = 10_000
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _DOCUMENT_SCHEMA = "doc_id long, text_hash int"
+_EXCERPT_SCHEMA = (
+    f"{_DOCUMENT_SCHEMA}, key long, first_word int, lead int, echo int, "
+    "slice long, is_split boolean, excerpt binary"
+)
 _RESULT_SCHEMA = (
     "doc_id long, n_words long, repeated_words long, removed_words long, "
     "passages array<struct<first_word: long, end_word: long>>, text string"
@@ -40,9 +43,9 @@ def remove_repeated_passages(
 
     Words are runs of anything but ASCII white space, and must be equal exactly. A word is repeated
     if it lies in `min_words` consecutive words that also stand elsewhere, even in the same text.
-    It is removed, with the white space after it, if they stand earlier: under a lower id, or further
-    up. The result also has `n_words`, `repeated_words`, `removed_words` and the repeated `passages`,
-    from `first_word` up to `end_word`. `slice_suffixes` decides nothing but a task's memory.
+    It is removed, with the white space after it, if they stand earlier: under a lower id, or
+    further up. The result also has `n_words`, `repeated_words`, `removed_words` and the repeated
+    `passages`, from `first_word` up to `end_word`. `slice_suffixes` decides only a task's memory.
 
     Null texts come back empty. Rows without an id take no part. Rows with the same id and text are
     one document and get the same result. Other columns are not read.
@@ -53,16 +56,11 @@ def remove_repeated_passages(
     texts = id_and_text(docs).withColumn("text_hash", F.hash("text"))
     with dropping_shuffles(docs.sparkSession):
         suffixes = map_batches(texts.dropna(), array.select, f"{_DOCUMENT_SCHEMA}, {SUFFIX}")
-        wanted = SideTable.of(_shared(materialize(suffixes, "suffixes"), slice_suffixes), "wanted")
-        excerpts = map_batches(
-            texts.join(wanted.hinted, _DOCUMENT),
-            _cut_excerpts,
-            f"{_DOCUMENT_SCHEMA}, key long, first_word int, lead int, slice long, is_split boolean, "
-            "excerpt binary",
-        )
+        wanted = materialize(_shared(materialize(suffixes, "suffixes"), slice_suffixes), "wanted")
+        excerpts = map_batches(texts.join(wanted, _DOCUMENT), _cut_excerpts, _EXCERPT_SCHEMA)
         matches = map_groups(excerpts, ["slice"], array.match, f"{_DOCUMENT_SCHEMA}, {MATCH}")
-        stretches = SideTable.of(_stretches(materialize(matches, "matches")), "stretches")
-    marked = texts.join(stretches.hinted, _DOCUMENT, "left")
+        stretches = materialize(_stretches(materialize(matches, "matches")), "stretches")
+    marked = texts.join(stretches, _DOCUMENT, "left")
     return map_batches(marked, _remove_stretches, _RESULT_SCHEMA)
 
 

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tidemart.llm.arrays import owners_of, ranges, run_bounds
+from tidemart.llm.arrays import list_sums, owners_of, ranges, run_bounds
 from tidemart.llm.batches import Columns
 from tidemart.llm.words import Words, run_hashes
 
-SUFFIX = "key long, first_word int, lead int, start_byte int, end_byte int"
+SUFFIX = "key long, first_word int, lead int, echo int, start_byte int, end_byte int"
 MATCH = "first_word int, end_word int, is_later boolean, key long, window long"
 
 _ALONE, _FIRST, _LATER = range(3)
@@ -29,21 +29,28 @@ class SparseSuffixes:
     def select(self, batch: pa.RecordBatch) -> Columns:
         """The suffixes at minimisers, each with the excerpt that spans the windows that chose it.
 
-        The excerpt begins at `first_word`, and the suffix `lead` words later.
+        The excerpt begins at `first_word`, and the suffix `lead` words later. A text that repeats a
+        few words over and over has a minimiser in each period. Only two of those are kept, and the
+        second stands for the `echo` further windows as well.
         """
         words = Words.of(batch["text"], lower=False)
-        keys = run_hashes(words.hashes(), self.key_words)
+        hashes = words.hashes()
+        keys = run_hashes(hashes, self.key_words)
         windows, _ = words.run_starts(self.window_words)
         chosen = _leftmost_minima(keys, self.window_words - self.key_words + 1)[windows]
         runs = run_bounds(chosen)
-        first, last, place = windows[runs[:-1]], windows[runs[1:] - 1], chosen[runs[:-1]]
-        text = np.searchsorted(words.bounds, first, "right") - 1
+        text = np.searchsorted(words.bounds, windows[runs[:-1]], "right") - 1
+        contents = list_sums(run_hashes(hashes, self.window_words)[windows], runs)
+        kept = np.flatnonzero(ranges(0, np.diff(run_bounds(text, contents))) < 2)
+        begins, ends, text = runs[kept], runs[kept + 1], text[kept]
+        first, last, place = windows[begins], windows[ends - 1], chosen[begins]
         return {
             "doc_id": batch["doc_id"].take(text),
             "text_hash": batch["text_hash"].take(text),
             "key": keys[place].view(np.int64),
             "first_word": first - words.bounds[text],
             "lead": place - first,
+            "echo": np.append(begins[1:], runs[-1]) - ends,
             "start_byte": words.starts[first] - words.text_starts[text],
             "end_byte": words.ends[last + self.window_words - 1] - words.text_starts[text],
         }
@@ -62,6 +69,8 @@ class SparseSuffixes:
         owners = owners_of(counts)
         states = self._states(words, suffixes["lead"].to_numpy())[windows]
         begins = ranges(suffixes["first_word"].to_numpy(), counts)
+        ends = begins + self.window_words
+        ends[np.cumsum(counts) - 1] += suffixes["echo"].to_numpy()
 
         runs = run_bounds(owners, states)
         repeated = states[runs[:-1]] != _ALONE
@@ -77,7 +86,7 @@ class SparseSuffixes:
             "doc_id": suffixes["doc_id"].take(owners[first]),
             "text_hash": suffixes["text_hash"].take(owners[first]),
             "first_word": begins[first],
-            "end_word": begins[last] + self.window_words,
+            "end_word": ends[last],
             "is_later": states[first] == _LATER,
             "key": pa.array(suffixes["key"].to_numpy()[owners[first]], mask=is_decided),
             "window": pa.array(hashes.view(np.int64), mask=is_decided),

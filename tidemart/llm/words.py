@@ -95,9 +95,15 @@ class Words:
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For every `length` consecutive hashes, one that depends on them and on their order."""
-    runs = max(len(hashes) - length + 1, 0)
-    combined = hashes[:runs].copy()
-    for step in range(1, length):
-        combined *= GOLDEN
-        combined += hashes[step : step + runs]
-    return scramble(combined)
+    return scramble(_polynomials(hashes, length))
+
+
+def _polynomials(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Each run as a polynomial in `GOLDEN`, put together from those of half its length."""
+    if length == 1:
+        return hashes
+    if length % 2:
+        return _polynomials(hashes, length - 1)[:-1] * GOLDEN + hashes[length - 1 :]
+    half = length // 2
+    halves = _polynomials(hashes, half)
+    return halves[:-half] * pow(int(GOLDEN), half, 2**64) + halves[half:]
