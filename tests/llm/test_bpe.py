@@ -50,6 +50,7 @@ def test_repeated_rows_clashing_columns_null_ids_and_empty_tables(spark):
     docs = with_clashes(documents(spark, ["a", "a"], [None, None]), "token_ids", "decoded")
     rows = tokenizer.decode(tokenizer.encode(docs, packed=True)).collect()
     assert [tuple(row) for row in rows] == [(None, "a", b"a\0\0\0", b"a", "clash")] * 2
+    assert tokenizer.round_trip(docs, packed=True).collect() == rows
     assert tokenizer.encode(documents(spark, [])).count() == 0
     no_ids = spark.sql("SELECT CAST(NULL AS array<int>) AS token_ids")
     assert tokenizer.decode(no_ids).first().decoded == b""

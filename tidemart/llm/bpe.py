@@ -8,7 +8,7 @@ negative rank, and normalisation is switched off. Nothing is trained.
 import base64
 import codecs
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,7 @@ _SYMBOLS = "".join(chr(byte if 0x21 <= byte <= 0x7E else 0x100 + byte) for byte
 _BYTES = {ord(symbol): byte for byte, symbol in enumerate(_SYMBOLS)}
 
 _ID_BYTES = 4
+_ID_TYPES = {False: "array<int>", True: "binary"}
 
 # Each task remembers the ids of some pre-tokens from one batch to the next.
 _REMEMBERED_PRE_TOKENS = 300_000
@@ -74,6 +75,31 @@ class ByteTokenizer:
         They are an array, or if `packed` little-endian 32-bit integers as in a training shard.
         Null and empty texts have no tokens. Special tokens are ordinary text. Every row stays.
         """
+        encode = self._encoder(packed)
+        return with_computed(docs, "token_ids", _ID_TYPES[packed], encode, whole_text("text"))
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add the bytes that `token_ids` stand for as `decoded`, replacing any such column.
+
+        The ids may be packed or not. Null decodes to no bytes; an unknown id is an error.
+        """
+        decode = self._decoder(packed=rows.schema["token_ids"].dataType == BinaryType())
+        return with_computed(rows, "decoded", "binary", decode, F.col("token_ids"))
+
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """`encode` and then `decode`, with one Python worker for each task instead of two."""
+        encode, decode = self._encoder(packed), self._decoder(packed)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "bytes"])
+
+        data_type = f"struct<ids: {_ID_TYPES[packed]}, bytes: binary>"
+        return with_computed(docs, "token_ids", data_type, both, whole_text("text")).withColumns(
+            {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.bytes")}
+        )
+
+    def _encoder(self, packed: bool) -> Callable[[pa.Array], pa.Array]:
         known: dict[str, bytes] = {}
 
         def encode_batch(texts: pa.Array) -> pa.Array:
@@ -88,24 +114,18 @@ class ByteTokenizer:
                     del known[pre_token]
             return ids if packed else as_lists(*_unpack(ids))
 
-        data_type = "binary" if packed else "array<int>"
-        return with_computed(docs, "token_ids", data_type, encode_batch, whole_text("text"))
+        return encode_batch
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add the bytes that `token_ids` stand for as `decoded`, replacing any such column.
-
-        The ids may be packed or not. Null decodes to no bytes; an unknown id is an error.
-        """
+    def _decoder(self, packed: bool) -> Callable[[pa.Array], pa.Array]:
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         tokens = pa.array([piece.translate(_BYTES).encode("latin-1") for piece in pieces])
-        packed = rows.schema["token_ids"].dataType == BinaryType()
 
         def decode_batch(token_ids: pa.Array) -> pa.Array:
             ids, bounds = _unpack(token_ids) if packed else flat_lists(token_ids)
             data, token_bounds = flat_bytes(tokens.take(ids))
             return as_binary(data, token_bounds[bounds])
 
-        return with_computed(rows, "decoded", "binary", decode_batch, F.col("token_ids"))
+        return decode_batch
 
     def _encode_each(self, pre_tokens: list[str]) -> Iterator[bytes]:
         """Packed ids. A pre-token that is a token counts as one even if no merges lead to it."""

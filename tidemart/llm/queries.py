@@ -42,9 +42,8 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = default_tokenizer()
-    encoded = tokenizer.encode(read_documents(spark, data_dir), packed=True)
-    return tokenizer.decode(encoded).select(
+    encoded = default_tokenizer().round_trip(read_documents(spark, data_dir), packed=True)
+    return encoded.select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
