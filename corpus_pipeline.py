@@ -38,9 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text; a null text has no tokens."""
-    tokenizer = default_tokenizer()
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return default_tokenizer().round_trip(docs).select(
         "doc_id",
         "lang",
         "source",
