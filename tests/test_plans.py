@@ -152,7 +152,8 @@ def results(request, spark):
         with using_settings(session, settings):
             return plan(session, data_dir).toArrow()
 
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.path == request.path]
+    selected = [item for item in own if "results" in item.fixturenames]
     cases = [(item.callspec.params["plan"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
         return {
