@@ -67,8 +67,8 @@ def test_texts_of_two_words_full_of_ties(spark, length, slice_suffixes):
 @pytest.mark.parametrize("slice_suffixes", [SLICE_SUFFIXES, 4])
 def test_texts_that_repeat_a_few_words_over_and_over(spark, slice_suffixes):
     chance = random.Random(2)
-    chants = [prose(chance, period) for period in (1, 2, 7, 34, 35, 36)]
-    texts = [" ".join(with_edits(chance, (chant * 400)[:400], n)) for chant in chants for n in (3, 0)]
+    chants = [(prose(chance, period) * 400)[:400] for period in (1, 2, 7, 34, 35, 36)]
+    texts = [" ".join(with_edits(chance, chant, n)) for chant in chants for n in (3, 0)]
     rows = remove_repeated_passages(documents(spark, texts), slice_suffixes=slice_suffixes)
     assert_equals_every_window(by_id(rows), dict(enumerate(texts)), MIN_WORDS)
 
