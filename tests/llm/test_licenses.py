@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -19,12 +20,14 @@ def all_matches(texts: list, templates: list[Template], percent: int) -> set[tup
     matches = set()
     for number, template in enumerate(templates):
         wanted = words_of(template.text)
-        length = block_words_for(len(wanted))
+        length, bigrams = block_words_for(len(wanted)), set(pairwise(wanted))
         for doc_id, words in enumerate(map(words_of, texts)):
             for start in range(0, len(words), length // 2):
-                shared = len(set(wanted) & set(words[start : start + length]))
+                block = words[start : start + length]
+                shared = len(set(wanted) & set(block))
                 if 100 * shared >= percent * len(set(wanted)):
-                    matches.add((doc_id, start, number, shared))
+                    in_order = len(bigrams & set(pairwise(block))) / len(bigrams) if bigrams else 1
+                    matches.add((doc_id, start, number, shared, in_order))
     return matches
 
 
@@ -35,7 +38,7 @@ def test_the_filters_lose_no_pair_and_repeat_none(spark, tiny_batches, percent):
     templates = [Template(f"t{size}", " ".join(prose(chance, size, 25))) for size in sizes]
     texts = ODD_TEXTS + [" ".join(prose(chance, 3 * size, 30)) for size in range(60)]
     found = match_templates(documents(spark, texts), templates, percent / 100)
-    found = found.select("doc_id", "first_word", "template", "shared_words").collect()
+    found = found.select("doc_id", "first_word", "template", "shared_words", "in_order").collect()
     expected = all_matches(texts, templates, percent)
     assert len(expected) > 100
     assert sorted(map(tuple, found)) == sorted(expected)
@@ -51,6 +54,17 @@ def test_each_notice_gets_its_own_label_wherever_it_stands(spark):
     assert labels == {place: [notice.label] for place, notice in enumerate(TEMPLATES)}
 
 
+@pytest.mark.parametrize(
+    "code, stray", [("BY", "sa"), ("BY", "nc"), ("BY-NC", "nd"), ("BY-NC", "sa"), ("BY-SA", "nc")]
+)
+def test_a_stray_word_does_not_turn_a_notice_into_its_sibling(spark, code, stray):
+    notice = f"Licensed under CC {code} 4.0."
+    around = [f"{stray} {notice}", f"{notice} {stray}", f"{notice} and so {stray}"]
+    texts = ["word " * shift + text for shift in range(17) for text in around]
+    labels = by_id(scan_licenses(documents(spark, texts)), "labels")
+    assert list(labels.values()) == [[f"cc-{code.lower()}"]] * len(texts)
+
+
 def test_a_reworded_notice_scores_its_containment(spark):
     texts = ["This is free and unburdened software put into the public domain", "free software"]
     rows = by_id(scan_licenses(documents(spark, texts)))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.arrays import as_lists, run_bounds
+from tidemart.llm.arrays import as_lists, bounds_of, ranges, run_bounds
 from tidemart.llm.batches import Columns, id_and_text, map_batches
 from tidemart.llm.license_templates import PHRASES, TEMPLATES, Template
 from tidemart.llm.words import ALPHANUMERIC, Words
@@ -36,11 +36,12 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row, the columns of `find_phrases`, all its `labels` and a `score`.
 
-    The labels are those of its phrases and of its matching templates, sorted; of the templates of
-    one family only the best for a block counts. The score is 1 with a phrase, else the highest
+    The labels are those of its phrases and of its matching templates, sorted. Of the templates of
+    one family, only that counts whose word order a block follows best, so that a stray "sa" near a
+    CC BY notice does not make it CC BY-SA. The score is 1 with a phrase, else the highest
     containment of a match, else 0. Rows that share an id, or have none, share their matches.
     """
-    best = F.max(F.struct("containment", "shared_words", "label")).alias("best")
+    best = F.max(F.struct("in_order", "containment", "shared_words", "label")).alias("best")
     notices = (
         match_templates(docs, templates, containment)
         .groupBy("doc_id", "first_word", "block_words", "family")
@@ -90,7 +91,8 @@ def match_templates(
     """Every pair of a block and a template that it contains to at least the given share.
 
     A block is named by `doc_id`, `first_word` and its length `block_words`. The pair has the
-    `template`'s number, `label` and `family`, their `shared_words` and the `containment`. The
+    `template`'s number, `label` and `family`, their `shared_words`, the `containment`, and as
+    `in_order` the share of the template's bigrams that the block holds, which filters nothing. The
     corpus is read twice and never shuffled. Repeated rows repeat their matches.
     """
     if not templates or not 0 < containment <= 1:
@@ -109,6 +111,8 @@ def match_templates(
     enough_to_come = F.size("tokens") - F.col("position") >= F.col("needed")
     shared = F.array_intersect("tokens", "template_tokens")
     is_rarest_shared = F.array_min(shared) == F.col("token")
+    shared_bigrams = F.size(F.array_intersect("bigrams", "template_bigrams"))
+    in_order = F.coalesce(F.try_divide(shared_bigrams, F.size("template_bigrams")), F.lit(1.0))
     return (
         sharing_prefix_token.where(long_enough & enough_to_come)
         .where(is_rarest_shared & (F.size(shared) >= F.col("needed")))
@@ -116,6 +120,7 @@ def match_templates(
             *("doc_id", "first_word", "block_words", "template", "label", "family"),
             F.size(shared).alias("shared_words"),
             (F.size(shared) / F.size("template_tokens")).alias("containment"),
+            in_order.alias("in_order"),
         )
     )
 
@@ -146,7 +151,8 @@ def _prefix_index(
     entries = []
     for number, template in enumerate(templates):
         words = _words_of(template.text)
-        tokens = sorted({ranks[word] for word in words})
+        sequence = np.array([ranks[word] for word in words])
+        tokens = np.unique(sequence).tolist()
         needed = math.ceil(Fraction(str(containment)) * len(tokens))
         entry = {
             "template": number,
@@ -154,6 +160,7 @@ def _prefix_index(
             "family": template.family or template.label,
             "block_words": block_words_for(len(words)),
             "template_tokens": tokens,
+            "template_bigrams": np.unique(_bigrams(sequence[:-1], sequence[1:])),
             "needed": needed,
         }
         entries += [entry | {"token": token} for token in tokens[: len(tokens) - needed + 1]]
@@ -161,7 +168,7 @@ def _prefix_index(
 
 
 def _blocks(texts: DataFrame, vocabulary: list[str], index: pa.Table) -> DataFrame:
-    """The blocks that hold an indexed token, each with its template tokens, rarest first."""
+    """The blocks with an indexed token: their template tokens, rarest first, and their bigrams."""
     lengths, prefix_tokens = index["block_words"].to_numpy(), index["token"].to_numpy()
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -180,15 +187,33 @@ def _blocks(texts: DataFrame, vocabulary: list[str], index: pa.Table) -> DataFra
             entries.append([np.full(len(word), length), starts[side, word], tokens[word]])
         length, start, token = np.unique(np.hstack(entries), axis=1)
         bounds = run_bounds(length, start)
+        length, start = length[bounds[:-1]], start[bounds[:-1]]
+        rows = np.searchsorted(words.bounds, start, "right") - 1
+        end = np.minimum(start + length, words.bounds[rows + 1])
         return {
-            "doc_id": batch["doc_id"].take(words.texts()[start[bounds[:-1]]]),
-            "first_word": positions[start[bounds[:-1]]],
-            "block_words": length[bounds[:-1]],
+            "doc_id": batch["doc_id"].take(rows),
+            "first_word": positions[start],
+            "block_words": length,
             "tokens": as_lists(token, bounds),
+            "bigrams": _bigrams_between(start, end, known, tokens),
         }
 
-    schema = "doc_id long, first_word long, block_words long, tokens array<long>"
-    return map_batches(texts, cut, schema)
+    block = "doc_id long, first_word long, block_words long"
+    return map_batches(texts, cut, f"{block}, tokens array<long>, bigrams array<long>")
+
+
+def _bigrams(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) << 32 | second
+
+
+def _bigrams_between(
+    starts: np.ndarray, ends: np.ndarray, places: np.ndarray, tokens: np.ndarray
+) -> pa.Array:
+    """For each range of words, the bigrams of those `tokens` whose `places` are neighbours."""
+    opening = np.flatnonzero(np.diff(places) == 1)
+    first, beyond = np.searchsorted(places[opening], [starts, ends - 1])
+    chosen = opening[ranges(first, beyond - first)]
+    return as_lists(_bigrams(tokens[chosen], tokens[chosen + 1]), bounds_of(beyond - first))
 
 
 def _tokenize(batch: pa.RecordBatch, vocabulary: list[str]) -> tuple[Words, np.ndarray]:
