@@ -39,6 +39,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tiny_batches, name)
         assert rows[doc_id].decoded == (text or "").encode()
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
+    # These tokens form only where a character shares a pre-token with the letter or digit before.
+    joined = [before + bytes([byte]) for before in (b"a", b"1") for byte in range(256)]
+    ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(joined, 256)}
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    runs = (points[start : start + 1000] for start in range(0, len(points), 1000))
+    texts = ["".join(f"a{point} 1{point} " for point in run) for run in runs]
+    ids = by_id(ByteTokenizer(ranks).encode(documents(spark, texts), packed=True), "token_ids")
+    for doc_id, expected in enumerate(map(library_encoder(ranks), texts)):
+        assert ids[doc_id] == struct.pack(f"<{len(expected)}I", *expected), doc_id
+
+
 def test_ties_merge_leftmost_and_a_whole_pre_token_needs_no_merges(spark):
     tokenizer = ByteTokenizer(SINGLE_BYTES | {b"aa": 256, b"xyz": 257})
     ids = by_id(tokenizer.encode(documents(spark, ["aaa", "xyz", "xyzz"])), "token_ids")

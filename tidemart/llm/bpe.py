@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,20 @@ from tidemart.llm.batches import whole_text, with_computed
 # The pre-tokens of the public 50k byte-level vocabularies; no token reaches across two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode gained after version 16. The tiktoken library splits them off
+# like punctuation, while recent releases of the regex package would join them to words.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_TOO_NEW = "[{}]".format(
+    regex.sub(r"\s*(\w+)\s*", lambda number: chr(int(number[1], 16)), _AFTER_UNICODE_16)
+)
+
 # The character of each byte: visible ASCII stands for itself, the rest moves beyond Latin-1.
 _SYMBOLS = "".join(chr(byte if 0x21 <= byte <= 0x7E else 0x100 + byte) for byte in range(256))
 _BYTES = {ord(symbol): byte for byte, symbol in enumerate(_SYMBOLS)}
@@ -103,7 +118,7 @@ class ByteTokenizer:
         known: dict[str, bytes] = {}
 
         def encode_batch(texts: pa.Array) -> pa.Array:
-            pre_tokens = [self._split.findall(text) for text in texts.to_pylist()]
+            pre_tokens = list(self._pre_tokens(texts))
             if len(known) > _REMEMBERED_PRE_TOKENS:
                 known.clear()
             new = list(set().union(*pre_tokens).difference(known))
@@ -116,6 +131,16 @@ class ByteTokenizer:
 
         return encode_batch
 
+    def _pre_tokens(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's matches of the split pattern, by the character classes of Unicode 16."""
+        has_new = pc.match_substring_regex(texts, _TOO_NEW).to_pylist()
+        for text, needs_stand_ins in zip(texts.to_pylist(), has_new):
+            if needs_stand_ins:
+                matches = self._split.finditer(regex.sub(_TOO_NEW, "\uffff", text))
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield self._split.findall(text)
+
     def _decoder(self, packed: bool) -> Callable[[pa.Array], pa.Array]:
         pieces = self._model.id_to_piece(list(range(self._model.unk_id())))
         tokens = pa.array([piece.translate(_BYTES).encode("latin-1") for piece in pieces])
