@@ -79,6 +79,20 @@ def test_checksums_and_context_decide(spark):
     assert {text: [(s.kind, s.score) for s in found[n]] for n, text in enumerate(cases)} == cases
 
 
+def test_an_account_number_ends_at_the_length_of_its_country(spark):
+    cases = {
+        "BE68 5390 0754 7034 2024": "[IBAN] 2024",
+        "BE68 5390 0754 7034 12 EUR": "[IBAN] 12 EUR",
+        "ES91 2100 0418 4502 0005 1332 BE68 5390 0754 7034": "[IBAN] [IBAN]",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "[IBAN]",
+        "DE89 37040044 0532013000": "[IBAN]",
+        "AO06 0044 0000 6729 5030 1010 2": "[IBAN]",
+        "BE69 5390 0754 7034 2024": "BE69 5390 0754 7034 2024",
+    }
+    masked = by_id(mask_personal_data(documents(spark, list(cases))), "text")
+    assert masked == dict(enumerate(cases.values()))
+
+
 def test_long_runs_take_no_quadratic_time(spark):
     texts = ["a" * 500_000 + " x@y.z", "7" * 500_000 + " 1.2.3.4", "0" * 9_000 + ".2.3.4"]
     found = by_id(find_personal_data(documents(spark, texts)), "spans")

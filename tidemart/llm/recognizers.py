@@ -86,6 +86,33 @@ _CARD_CUES = "card visa mastercard amex credit debit karte kreditkarte carte tar
 _PHONE_CUES = "phone tel call mobile fax telefon téléphone teléfono"
 _ARTICLE_CUES = "order invoice serial tracking isbn part sku"
 
+# The length of each country's IBAN. It tells where a number ends when another follows it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_BY_LENGTH = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_IBAN_BY_SHAPE = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+
 # The look-behinds change no match. They keep the search from starting again at every character of
 # a long run of letters or digits, which would take quadratic time.
 BASE_RECOGNIZERS = (
@@ -128,7 +155,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        rf"\b(?=[A-Z][A-Z][0-9])(?:{_IBAN_BY_LENGTH}|{_IBAN_BY_SHAPE})\b",
         hint=r"[A-Z]{2}[0-9]{2}",
         score=0.85,
         confirm=is_iban,
