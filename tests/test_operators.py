@@ -12,6 +12,7 @@ from tests.rows import day, table, values
 from tidemart.operators.components import connected_components
 from tidemart.operators.days import days_from, fill_days, span
 from tidemart.operators.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys, lookup
+from tidemart.operators.joins import BROADCAST_LIMIT_SETTING, narrowed
 from tidemart.operators.ordered import OrderedGroups, highest, nearest, total
 from tidemart.operators.percentiles import exact_percentiles
 
@@ -119,3 +120,17 @@ def test_filled_series_cover_the_whole_span(spark):
     filled = values(fill_days(series, ["key"], "day", span(series, "day")))
     assert [n for _, _, n in filled] == [None, 5, None, None, 1, None, None, 2]
     assert [date for _, date, _ in filled] == days_from(day(0), day(3)) * 2
+
+
+@pytest.mark.parametrize("limit, most_others", [(2**23, 0.001), (40_000, 0.06), (0, 1)])
+def test_narrowing_keeps_every_wanted_key_however_small_the_filter(
+    spark, setting, limit, most_others
+):
+    setting(BROADCAST_LIMIT_SETTING, str(limit))
+    stored = spark.range(200_000).selectExpr("id", "md5(string(id)) AS name")
+    wanted = stored.where("id % 10 = 0").selectExpr("int(id) AS id", "name")
+    kept = narrowed(stored, wanted.union(wanted), ["id", "name"])
+    assert kept.columns == stored.columns
+    assert kept.where("id % 10 = 0").count() == 20_000
+    assert kept.where("id % 10 != 0").count() <= most_others * 180_000
+    assert narrowed(stored, wanted.limit(0), ["id", "name"]).isEmpty()

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,10 @@ from tidemart.sources.workspace import new_folder
 BROADCAST_LIMIT_SETTING = "spark.tidemart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 2**20
 
+# A word of a Bloom filter is broadcast together with its number.
+_FILTER_WORD_BYTES = 16
+_BITS_PER_KEY = 3
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,8 +39,7 @@ class SideTable:
     @classmethod
     def at(cls, location: Location, schema: StructType) -> "SideTable":
         """Measure a table that is already stored."""
-        limit = location.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return cls(location.read(schema), location.size() <= int(limit))
+        return cls(location.read(schema), location.size() <= _broadcast_limit(location.spark))
 
     @classmethod
     def of(cls, rows: DataFrame, purpose: str) -> "SideTable":
@@ -57,9 +61,22 @@ class SideTable:
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large table before its join with some rows: only their keys, if those can be broadcast.
+    """A large table before its join with some rows: all of their keys, and few others.
 
-    The join then shuffles what a small batch needs of the table, and not all of it.
+    The join then shuffles what a batch needs of the table, and not all of it. The keys travel as a
+    Bloom filter in which each sets a few bits of one 64-bit word. The filter never has more words
+    than fit the broadcast limit; more keys only let more of the other rows through.
     """
-    wanted = SideTable.of(rows.select(*keys).distinct(), "wanted-keys")
-    return table.join(wanted.hinted, list(keys), "semi") if wanted.is_small else table
+    words = max(_broadcast_limit(table.sparkSession) // _FILTER_WORD_BYTES, 1)
+    hashed = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), words)
+    places = (F.shiftright(hashed, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    bloom = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return table.join(F.broadcast(bloom), may_match, "semi")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
