@@ -1,5 +1,7 @@
 """Small numpy helpers for hashes and for lists of varying length that lie in one flat array."""
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -60,6 +62,30 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered.compress(is_new), places
 
 
+def sums_by_hash(parts: Iterable[Sequence[np.ndarray]], room: int) -> list[np.ndarray]:
+    """The different hashes of some parts in order, and the sum of each further column for them.
+
+    A part is signed hashes and then columns of integers. Parts are added up whenever more than
+    `room` entries wait, so memory follows the different hashes and not how often they come.
+    """
+
+    def added_up(some: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
+        hashes, *columns = (np.concatenate(column, dtype=np.int64) for column in zip(*some))
+        distinct, places = distinct_hashes(hashes)
+        totals = np.zeros((len(columns), len(distinct)), np.int64)
+        for total, column in zip(totals, columns):
+            np.add.at(total, places, column)
+        return [distinct, *totals]
+
+    held, waiting = [], 0
+    for part in parts:
+        if waiting > room:
+            held, waiting = [added_up(held)], 0
+        held.append(part)
+        waiting += len(part[0])
+    return added_up(held)
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each list of integers; that of an empty list is zero."""
     running = np.cumsum(values)

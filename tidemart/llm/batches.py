@@ -1,6 +1,7 @@
 """Running numpy and Arrow code inside tasks, on batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tidemart.llm.arrays import run_bounds
+
 BATCH_BYTES = 2 * 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -52,6 +55,36 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[dict[str, int], Iterator[pa.RecordBatch]], Iterator[Columns]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Like `map_groups`, for groups of any size. The keys are integers and never null.
+
+    `function` gets a group's key by name, and then its rows in `order`, one batch at a time.
+    """
+    layout = to_arrow_schema(DataType.fromDDL(schema))
+
+    def key_of(piece: pa.RecordBatch) -> dict[str, int]:
+        return {key: piece[key][0].as_py() for key in keys}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise(run_bounds(*(batch[key].to_numpy() for key in keys)))
+        )
+        for key, group in groupby(pieces, key_of):
+            for columns in function(key, group):
+                yield pa.RecordBatch.from_pydict(columns, layout)
+
+    bound_batches(rows.sparkSession)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

@@ -6,13 +6,15 @@ Translation", 2007).
 
 Blocks of documents are exploded into their n-grams, which are dealt to hash partitions. Grouped
 there, they give the count table. Joined there with that table, they take their counts back to
-their block, where the words' scores are summed per document. A block names each n-gram once, so
-even the most frequent is no hot key. Both sides of the join are columns of one array per partition,
-since a Spark row for each n-gram costs more than all the rest of the work.
+their block, where the words' scores are summed per document. Both sides of the join are columns of
+one array per partition, since a Spark row for each n-gram costs more than all the rest of the work.
+
+A block names each n-gram once, but a frequent one is named by every block. So a task holds only a
+partition's distinct n-grams, and the rows of the blocks stream past them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,9 +30,10 @@ from tidemart.llm.arrays import (
     from_planes,
     owners_of,
     run_bounds,
+    sums_by_hash,
     to_planes,
 )
-from tidemart.llm.batches import Columns, map_batches, map_cogroups, map_groups
+from tidemart.llm.batches import Columns, map_batches, map_cogroups, stream_groups
 from tidemart.llm.scratch import dropping_shuffles
 from tidemart.llm.word_blocks import WordBlocks, block_ngrams, word_positions
 from tidemart.sources.workspace import materialize
@@ -86,7 +89,7 @@ class BackoffModel:
         with dropping_shuffles(corpus.rows.sparkSession):
             for number in range(order):
                 hashes = _Range(number * size, size, order * size)
-                counts = _count(_explode(corpus.rows, order, hashes), min_count)
+                counts = _count(_explode(corpus.rows, order, hashes), min_count, partition_ngrams)
                 tables.append((hashes, materialize(counts, "ngram-counts")))
         return cls(tables, words, order, backoff, partition_ngrams)
 
@@ -135,16 +138,15 @@ def _explode(blocks: DataFrame, order: int, hashes: _Range) -> DataFrame:
     return map_batches(blocks, explode, schema)
 
 
-def _count(exploded: DataFrame, min_count: int) -> DataFrame:
-    def add_up(rows: pa.RecordBatch) -> Columns:
-        ngrams, codes = distinct_hashes(flat_lists(rows["ngrams"])[0])
-        counts = np.bincount(codes, flat_lists(rows["uses"])[0]).astype(np.int64)
+def _count(exploded: DataFrame, min_count: int, partition_ngrams: int) -> DataFrame:
+    def add_up(key: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = ([flat_lists(rows[name])[0] for name in ("ngrams", "uses")] for rows in batches)
+        ngrams, counts = sums_by_hash(parts, partition_ngrams)
         kept = counts >= min_count
-        lists = {"ngrams": [ngrams[kept]], "counts": [counts[kept]]}
-        return {"partition": rows["partition"][:1], **lists}
+        yield {"partition": [key["partition"]], "ngrams": [ngrams[kept]], "counts": [counts[kept]]}
 
     schema = "partition int, ngrams array<long>, counts array<long>"
-    return map_groups(exploded.drop("block"), ["partition"], add_up, schema)
+    return stream_groups(exploded.drop("block"), ["partition"], add_up, schema)
 
 
 def _join(exploded: DataFrame, table: DataFrame, lanes: int) -> DataFrame:
@@ -153,19 +155,26 @@ def _join(exploded: DataFrame, table: DataFrame, lanes: int) -> DataFrame:
     Where more is scored than was counted, a partition is joined in several `lanes`.
     """
 
-    def join(rows: pa.RecordBatch, counted: pa.RecordBatch) -> Columns:
-        ngrams, bounds = flat_lists(rows["ngrams"])
-        (known, _), (counts, _) = flat_lists(counted["ngrams"]), flat_lists(counted["counts"])
-        places = np.searchsorted(known, ngrams)
-        is_known = np.append(known, 0)[places] == ngrams
-        found = np.split(np.append(counts, 0)[places] * is_known, bounds[1:])[:-1]
-        keys = {name: rows[name] for name in ("block", "partition")}
-        return {**keys, "counts": [to_planes(some) for some in found]}
+    def join(_: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # An entry with the count 0 ends the table, for the n-grams that lie beyond its last.
+        known = counts = np.zeros(1, np.int64)
+        for rows in batches:
+            # The table's own row has no block, and so comes first.
+            if rows["block"].null_count:
+                counted, rows = rows[:1], rows[1:]
+                known = np.append(flat_lists(counted["ngrams"])[0], 0)
+                counts = np.append(flat_lists(counted["counts"])[0], 0)
+            ngrams, bounds = flat_lists(rows["ngrams"])
+            places = np.searchsorted(known[:-1], ngrams)
+            found = np.split(counts[places] * (known[places] == ngrams), bounds[1:])[:-1]
+            keys = {name: rows[name] for name in ("block", "partition")}
+            yield {**keys, "counts": [to_planes(some) for some in found]}
 
     asked = exploded.drop("uses").withColumn("lane", F.pmod(F.hash("block"), lanes))
     offered = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    sides = asked.unionByName(offered, allowMissingColumns=True)
     schema = "block long, partition int, counts binary"
-    return map_cogroups(asked, offered, ["partition", "lane"], join, schema)
+    return stream_groups(sides, ["partition", "lane"], join, schema, order=["block"])
 
 
 @dataclass(frozen=True)
