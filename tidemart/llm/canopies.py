@@ -10,6 +10,7 @@ first thinned out in linear time and then compared in tiles of two blocks:
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -19,8 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.arrays import as_lists, bounds_of, flat_lists, list_sums, ranges, run_bounds
-from tidemart.llm.batches import Columns, map_batches, map_groups
+from tidemart.llm.arrays import (
+    as_lists,
+    bounds_of,
+    flat_lists,
+    list_sums,
+    ranges,
+    run_bounds,
+    sums_by_hash,
+)
+from tidemart.llm.batches import Columns, map_batches, map_groups, stream_groups
 from tidemart.operators.joins import SideTable
 from tidemart.sources.workspace import materialize
 
@@ -70,8 +79,8 @@ class Verifier:
         ids = crowds.join_to(entries, ["anchor"]).select("doc_id", "size").distinct()
         ids = SideTable.of(ids, "crowded")
         (elements,) = ids.rows.agg(F.sum("size")).first()
-        slices = math.ceil(elements / (4 * self.block_load))
-        unshared = _count_unshared(ids.join_to(members, ["doc_id"], "semi"), slices)
+        sets = ids.join_to(members, ["doc_id"], "semi")
+        unshared = _count_unshared(sets, elements, slice_load=4 * self.block_load)
 
         centres = members.select(F.col("doc_id").alias("anchor"), F.col("elements").alias("centre"))
         centres = SideTable.of(crowds.join_to(centres, ["anchor"]), "centres")
@@ -147,11 +156,13 @@ def _load(condition: Column | None = None) -> Column:
     return F.sum(load if condition is None else F.when(condition, load))
 
 
-def _count_unshared(sets: DataFrame, slices: int) -> DataFrame:
+def _count_unshared(sets: DataFrame, total_size: int, slice_load: int) -> DataFrame:
     """For each `doc_id`, the number of its elements that no other of these sets has.
 
-    A batch names each element once, so one that all the sets have does not weigh on its slice.
+    A batch names each element once, and a task holds only the distinct elements of a slice. So one
+    that all the sets have takes no more memory than any other.
     """
+    slices = math.ceil(total_size / slice_load)
 
     def tally(batch: pa.RecordBatch) -> Columns:
         elements, bounds = flat_lists(batch["elements"])
@@ -163,13 +174,13 @@ def _count_unshared(sets: DataFrame, slices: int) -> DataFrame:
         packed = {name: as_lists(values, cuts) for name, values in lists.items()}
         return {"slice": slice_numbers[cuts[:-1]], **packed}
 
-    def count(group: pa.RecordBatch) -> Columns:
-        elements, owners, holders = (flat_lists(column)[0] for column in group.columns[1:])
-        _, first, batches = np.unique(elements, return_index=True, return_counts=True)
-        alone = first[(batches == 1) & (holders[first] == 1)]
-        return dict(zip(["doc_id", "unshared"], np.unique(owners[alone], return_counts=True)))
+    def count(_: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = ([flat_lists(column)[0] for column in rows.columns[1:]] for rows in batches)
+        # Where an element has one holder, the sum of its owners is that one's id.
+        _, owners, holders = sums_by_hash(parts, slice_load)
+        yield dict(zip(["doc_id", "unshared"], np.unique(owners[holders == 1], return_counts=True)))
 
     schema = "slice long, elements array<long>, owners array<long>, holders array<long>"
     tallies = map_batches(sets.select("doc_id", "elements"), tally, schema)
-    counts = map_groups(tallies, ["slice"], count, "doc_id long, unshared long")
+    counts = stream_groups(tallies, ["slice"], count, "doc_id long, unshared long")
     return counts.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
