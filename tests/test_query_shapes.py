@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import day, image, table
+from tests.rows import day, image, session, table
 from tidemart.operators import ordered
 from tidemart.operators.changes import delivered_changes
 from tidemart.operators.constraints import judge_batches
 from tidemart.operators.envelope import after_images
 from tidemart.operators.log_ranges import message_range
 from tidemart.plans import analytics, changes, lake, landing, marts
-from tidemart.schemas import LAKE, MESSAGE
+from tidemart.reports.traffic import segment_cube
+from tidemart.schemas import LAKE, MESSAGE, SESSION
 from tidemart.sources.lake import Lake
 from tidemart.sources.source_table import SourceFolder
 from tidemart.sources.tables import open_log, read_batches, table_location
@@ -103,6 +104,13 @@ def test_top_users_are_limited_before_the_shuffle(spark, tiny_data, physical_pla
     assert re.search("WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_the_cube_repeats_segments_for_its_levels_and_not_users(spark, physical_plan):
+    plan = physical_plan(segment_cube(table(spark, [session(1), session(2)], SESSION)))
+    after_repeating, before_repeating = plan.split("Generate")
+    assert "user_id" not in after_repeating
+    assert before_repeating.count("Sort [") == 3
+
+
 @pytest.mark.usefixtures("small_keys_are_hot")
 def test_sessions_are_shuffled_by_user_once_for_two_windows(spark, tiny_data, physical_plan):
     plan = physical_plan(analytics.visit_stitching(spark, tiny_data))

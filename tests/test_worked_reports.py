@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from tests.rows import DAY, at, change, day, image, log_of, session, table, values
 from tidemart.domain import ADD_TO_CART
@@ -162,6 +163,23 @@ def test_the_cube_tells_a_null_label_from_a_subtotal(spark):
     ]
 
 
+def test_the_cube_counts_a_user_once_in_every_group_and_month(spark):
+    def everywhere(user_id, start):
+        return [
+            session(user_id, "a", start, traffic_source=source, device=device, name_link=link)
+            for source, device, link in product([None, "", "a", "A", "a "], repeat=3)
+        ]
+
+    march = [row for user_id in (1, 1, 2, None) for row in everywhere(user_id, at())]
+    rows = [*march, *everywhere(1, at(days=31)), *everywhere(None, at(days=62))]
+    cube = traffic.segment_cube(sessions_of(spark, *rows))
+    assert values(cube.groupBy("session_month", "users").count()) == [
+        (MARCH, 2, 6**3),
+        (date(2025, 4, 1), 1, 6**3),
+        (date(2025, 5, 1), 0, 6**3),
+    ]
+
+
 def test_a_cohort_week_ends_on_sunday_night(spark):
     first = [session(1, "a"), session(1, "b", traffic_source="paid"), session(2, "a", at(hours=23))]
     monday = [session(2, name, at(hours=24), "1.50") for name in "bc"]

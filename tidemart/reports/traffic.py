@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.domain import CALCULATION
@@ -23,8 +23,9 @@ _SWEEP_SLICE = timedelta(seconds=10)
 def segment_cube(sessions: DataFrame) -> DataFrame:
     """Monthly figures for every combination of channel, device and product, with subtotals.
 
-    A user's sessions are added up and brought together before they are repeated for the eight
-    levels. So the repeated rows are never shuffled, and no user has more than a row per segment.
+    A user's sessions are added up to a row per segment, and just one of those rows counts the user
+    in each group. Users then add up like the other figures, so only the totals of the segments
+    are repeated for the eight levels, and no task keeps a table of users for every level.
     """
     per_user = sessions.groupBy(
         utc_month("session_start").alias("session_month"), *_CUBE_DIMENSIONS, "user_id"
@@ -34,19 +35,27 @@ def segment_cube(sessions: DataFrame) -> DataFrame:
         F.count_if(is_cart()).alias("carts"),
         F.sum("purchase_amount").alias("amount"),
     )
-    levels = F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))
+    firsts = {f"first_{level}": is_first for level, is_first in sorted(_first_of_user().items())}
+    users = [F.count_if(F.col(name) & F.isnotnull("user_id")) for name in firsts]
+    per_segment = (
+        per_user.withColumns(firsts)
+        .groupBy("session_month", *_CUBE_DIMENSIONS)
+        .agg(
+            *[F.sum(name).alias(name) for name in ("sessions", "calculations", "carts", "amount")],
+            F.array(*users).alias("users_by_level"),
+        )
+    )
     kept = {
         name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)")
         for name, bit in _CUBE_DIMENSIONS.items()
     }
     return (
-        per_user.repartition("session_month", "user_id")
-        .withColumn("rolled_up", F.explode(levels))
+        per_segment.select("*", F.posexplode("users_by_level").alias("rolled_up", "users"))
         .withColumns(kept)
         .groupBy("session_month", "rolled_up", *_CUBE_DIMENSIONS)
         .agg(
             F.sum("sessions").alias("sessions"),
-            F.count_distinct("user_id").alias("users"),
+            F.sum("users").alias("users"),
             F.sum("calculations").alias("calculations"),
             F.sum("carts").alias("carts"),
             (F.sum("carts") / F.sum("sessions")).alias("cart_rate"),
@@ -55,6 +64,24 @@ def segment_cube(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _first_of_user() -> dict[int, Column]:
+    """Per `rolled_up`: whether a user's row for a segment is their first in that level's group.
+
+    Every subset of three dimensions leads one of their rotations, so three sorts serve all levels.
+    """
+    names = list(_CUBE_DIMENSIONS)
+    firsts = {0: F.lit(True)}
+    for start in range(len(names)):
+        rotation = names[start:] + names[:start]
+        in_order = Window.partitionBy("session_month", "user_id").orderBy(*rotation)
+        level, is_first = sum(_CUBE_DIMENSIONS.values()), F.row_number().over(in_order) == 1
+        for name in rotation:
+            firsts[level] = is_first
+            level -= _CUBE_DIMENSIONS[name]
+            is_first = is_first | ~F.equal_null(name, F.lag(name).over(in_order))
+    return firsts
+
+
 def duration_percentiles(sessions: DataFrame) -> DataFrame:
     """Exact session-length percentiles and the bounce rate per device and channel."""
     groups = ["device", "traffic_source"]
