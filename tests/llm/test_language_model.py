@@ -8,9 +8,11 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashes
+from tidemart.llm import language_model
 from tidemart.llm.language_model import BACKOFF, MIN_COUNT, ORDER, BackoffModel
 from tidemart.llm.queries import backoff_scores
 from tidemart.llm.word_blocks import WordBlocks
+from tidemart.sources.workspace import materialize
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -75,6 +77,38 @@ def test_an_empty_corpus_knows_no_word(spark):
     assert model.score(word).first().perplexity == pytest.approx(1 / BACKOFF)
 
 
+@pytest.mark.usefixtures("tiny_batches")
+def test_joining_while_counting_changes_no_score(spark):
+    chance = random.Random(0)
+    texts = ODD_TEXTS * 2 + ["a a a"] * 20 + [" ".join(prose(chance, 40, 12)) for _ in range(20)]
+    ids = [place % 9 or None for place in range(len(texts))]
+    own = WordBlocks.of(documents(spark, texts, ids))
+    other = WordBlocks.of(documents(spark, texts[::3] + ["a a unseen"]))
+    apart = BackoffModel.fit(own, partition_ngrams=40)
+    joined = BackoffModel.fit(own, partition_ngrams=40, join_corpus=True)
+    for docs in (own, other):
+        assert Counter(joined.score(docs).collect()) == Counter(apart.score(docs).collect())
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["a b"]])
+def test_a_joined_corpus_may_leave_the_table_empty(spark, texts):
+    blocks = WordBlocks.of(documents(spark, texts))
+    scores = BackoffModel.fit(blocks, 2, join_corpus=True).score(blocks)
+    expected = dict(enumerate(map(plain_scorer(texts, 2, MIN_COUNT), texts)))
+    assert by_id(scores, "log_score") == pytest.approx(expected)
+
+
+def test_query_shuffles_each_range_of_ngrams_once(spark, tiny_data, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain()
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(language_model, "materialize", explained)
+    backoff_scores(spark, tiny_data)
+    steps = re.findall("Exchange|Generate", capsys.readouterr().out)
+    assert steps == ["Generate", "Exchange"] * ORDER
+
+
 def test_query_scores_every_document(spark, tiny_data):
     texts = stored_texts(tiny_data)
     score = plain_scorer(list(texts.values()), ORDER, MIN_COUNT)

Shuffle the n-grams of backoff_scores once, not twice

Symptom: Scoring a corpus with its own model shuffled ten times the size of its input.
Evidence: On 0.51 GB, 5,212 MB were written and read: 2,130 MB to count the n-grams, and 2,256 MB to bring the same n-grams and their table together again.
Fix: With join_corpus, fit streams each shuffled partition twice, to count it and to look its rows up, over twice the tasks; score reuses those counts, and other texts join the stored table as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 711 -> 632 s, shuffle 5.63 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 3.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5867 -> 4663 s, shuffle 56.57 -> 32.35 GB, spill 0.00 -> 0.00 GB, read 51.74 -> 32.87 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 176 -> 273 MB; with hot keys, at 0.6 GB of input CPU 371 -> 325 s, shuffle 1.56 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 0.92 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -61,28 +61,39 @@ def stream_groups(
     function: Callable[[dict[str, int], Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: str,
     order: Sequence[str] = (),
+    is_dealt: bool = False,
 ) -> DataFrame:
     """Like `map_groups`, for groups of any size. The keys are integers and never null.
 
     `function` gets a group's key by name, and then its rows in `order`, one batch at a time.
+    `is_dealt` says that each group already lies in one task, which saves the shuffle.
     """
     layout = to_arrow_schema(DataType.fromDDL(schema))
 
-    def key_of(piece: pa.RecordBatch) -> dict[str, int]:
-        return {key: piece[key][0].as_py() for key in keys}
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (
-            batch[start:end]
-            for batch in batches
-            for start, end in pairwise(run_bounds(*(batch[key].to_numpy() for key in keys)))
-        )
-        for key, group in groupby(pieces, key_of):
+        for key, group in split_groups(batches, keys):
             for columns in function(key, group):
                 yield pa.RecordBatch.from_pydict(columns, layout)
 
     bound_batches(rows.sparkSession)
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    dealt = rows if is_dealt else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def split_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[dict[str, int], Iterator[pa.RecordBatch]]]:
+    """The key and the batches of each run of rows with equal keys, to be read one after another."""
+
+    def key_of(piece: pa.RecordBatch) -> dict[str, int]:
+        return {key: piece[key][0].as_py() for key in keys}
+
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_bounds(*(batch[key].to_numpy() for key in keys)))
+    )
+    return groupby(pieces, key_of)
 
 
 def map_cogroups(

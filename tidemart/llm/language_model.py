@@ -10,13 +10,15 @@ their block, where the words' scores are summed per document. Both sides of the
 one array per partition, since a Spark row for each n-gram costs more than all the rest of the work.
 
 A block names each n-gram once, but a frequent one is named by every block. So a task holds only a
-partition's distinct n-grams, and the rows of the blocks stream past them.
+partition's distinct n-grams, and the rows of the blocks stream past them. When a corpus is itself
+to be scored, one shuffle serves both steps: its rows stream past twice, to be counted and joined.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from tidemart.llm.arrays import (
     sums_by_hash,
     to_planes,
 )
-from tidemart.llm.batches import Columns, map_batches, map_cogroups, stream_groups
+from tidemart.llm.batches import Columns, map_batches, map_cogroups, split_groups, stream_groups
 from tidemart.llm.scratch import dropping_shuffles
 from tidemart.llm.word_blocks import WordBlocks, block_ngrams, word_positions
 from tidemart.sources.workspace import materialize
@@ -59,6 +61,9 @@ class BackoffModel:
 
     There are as many ranges as lengths of n-grams. They are worked off one after the other, so
     that the shuffle files on disk are never much larger than the text.
+
+    If the corpus was `joined` while it was counted, the counts `found` for each `block` and
+    `partition` are stored with the table, whose own rows have no block.
     """
 
     tables: Sequence[tuple[_Range, DataFrame]]
@@ -66,6 +71,7 @@ class BackoffModel:
     order: int
     backoff: float
     partition_ngrams: int
+    joined: WordBlocks | None = None
 
     @classmethod
     def fit(
@@ -75,12 +81,16 @@ class BackoffModel:
         min_count: int = MIN_COUNT,
         backoff: float = BACKOFF,
         partition_ngrams: int = PARTITION_NGRAMS,
+        join_corpus: bool = False,
     ) -> "BackoffModel":
         """Count all n-grams of up to `order` words, and keep those seen `min_count` times or more.
 
         From a `min_count` of 2, what stands only once in the corpus cannot vouch for itself.
         N-grams do not reach across documents, repeated rows count again, and an empty corpus knows
         no word. `partition_ngrams` decides nothing but a task's memory.
+
+        Set `join_corpus` if these very blocks will be scored: their n-grams are then shuffled once
+        instead of twice. The model and its scores are the same either way.
         """
         if min(order, min_count) < 1 or not 0 < backoff <= 1:
             raise ValueError("need a positive order and count, and a backoff above 0 and at most 1")
@@ -89,9 +99,10 @@ class BackoffModel:
         with dropping_shuffles(corpus.rows.sparkSession):
             for number in range(order):
                 hashes = _Range(number * size, size, order * size)
-                counts = _count(_explode(corpus.rows, order, hashes), min_count, partition_ngrams)
+                dealt = _deal(_explode(corpus.rows, order, hashes), size, 2 if join_corpus else 1)
+                counts = _count(dealt, min_count, partition_ngrams)
                 tables.append((hashes, materialize(counts, "ngram-counts")))
-        return cls(tables, words, order, backoff, partition_ngrams)
+        return cls(tables, words, order, backoff, partition_ngrams, corpus if join_corpus else None)
 
     def score(self, docs: WordBlocks) -> DataFrame:
         """For each document its `doc_id`, `n_words`, `log_score` (base 10) and `perplexity`.
@@ -99,17 +110,21 @@ class BackoffModel:
         An unknown word backs off once more, to one in the corpus's words. Null and empty texts
         score 0 and have no perplexity. Repeated rows and those without an id are scored like any.
         """
-        found = []
         with dropping_shuffles(docs.rows.sparkSession):
-            for hashes, table in self.tables:
-                lanes = max(math.ceil(docs.words / hashes.size / self.partition_ngrams), 1)
-                joined = _join(_explode(docs.rows, self.order, hashes), table, lanes)
-                found.append(materialize(joined, "found-counts"))
+            found = [self._found(docs, hashes, stored) for hashes, stored in self.tables]
         scorer = _Scorer(self.order, self.corpus_words, self.backoff)
         schema = "doc_id long, n_words long, log_score double"
         scores = map_cogroups(docs.rows, reduce(DataFrame.union, found), ["block"], scorer, schema)
         return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))
 
+    def _found(self, docs: WordBlocks, hashes: _Range, stored: DataFrame) -> DataFrame:
+        if docs is self.joined:
+            return stored.where("block IS NOT NULL").select("block", "partition", "found")
+        table = stored.where("block IS NULL").select("partition", "ngrams", "counts")
+        lanes = max(math.ceil(docs.words / hashes.size / self.partition_ngrams), 1)
+        joined = _join(_explode(docs.rows, self.order, hashes), table, lanes)
+        return materialize(joined, "found-counts")
+
 
 def _partitions_of(ngrams: np.ndarray, total: int) -> np.ndarray:
     return ((ngrams >> 32) + 2**31) * total >> 32
@@ -138,45 +153,73 @@ def _explode(blocks: DataFrame, order: int, hashes: _Range) -> DataFrame:
     return map_batches(blocks, explode, schema)
 
 
-def _count(exploded: DataFrame, min_count: int, partition_ngrams: int) -> DataFrame:
+def _deal(exploded: DataFrame, partitions: int, passes: int) -> DataFrame:
+    """Shuffle each partition's rows to one task, and only there repeat them for every `pass`.
+
+    The partitions go in turn to `passes` times the usual number of tasks, so that the repeats do
+    not add to what a task has to sort.
+    """
+    usual = int(exploded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        exploded.repartitionById(min(passes * usual, partitions), "partition")
+        .withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+        .withColumn("uses", F.when(F.col("pass") == 1, F.col("uses")))
+    )
+
+
+def _count(dealt: DataFrame, min_count: int, partition_ngrams: int) -> DataFrame:
+    """The count table of the first pass, and the counts `found` in it for the rows of a second."""
+
     def add_up(key: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = ([flat_lists(rows[name])[0] for name in ("ngrams", "uses")] for rows in batches)
+        passes = (group for _, group in split_groups(batches, ["pass"]))
+        counted = next(passes)
+        parts = ([flat_lists(rows[name])[0] for name in ("ngrams", "uses")] for rows in counted)
         ngrams, counts = sums_by_hash(parts, partition_ngrams)
         kept = counts >= min_count
-        yield {"partition": [key["partition"]], "ngrams": [ngrams[kept]], "counts": [counts[kept]]}
+        ngrams, counts = ngrams[kept], counts[kept]
+        table = {"partition": [key["partition"]], "ngrams": [ngrams], "counts": [counts]}
+        yield table | dict.fromkeys(["block", "found"], [None])
+        for rows in chain.from_iterable(passes):
+            found = _look_up(rows, ngrams, counts)
+            yield found | dict.fromkeys(["ngrams", "counts"], [None] * len(rows))
 
-    schema = "partition int, ngrams array<long>, counts array<long>"
-    return stream_groups(exploded.drop("block"), ["partition"], add_up, schema)
+    schema = "partition int, ngrams array<long>, counts array<long>, block long, found binary"
+    return stream_groups(dealt, ["partition"], add_up, schema, order=["pass"], is_dealt=True)
 
 
 def _join(exploded: DataFrame, table: DataFrame, lanes: int) -> DataFrame:
-    """The `counts` of each row's n-grams, 0 for those not in the table.
+    """The counts `found` in a stored table for each row's n-grams.
 
     Where more is scored than was counted, a partition is joined in several `lanes`.
     """
 
     def join(_: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # An entry with the count 0 ends the table, for the n-grams that lie beyond its last.
-        known = counts = np.zeros(1, np.int64)
+        known = counts = np.zeros(0, np.int64)
         for rows in batches:
             # The table's own row has no block, and so comes first.
             if rows["block"].null_count:
                 counted, rows = rows[:1], rows[1:]
-                known = np.append(flat_lists(counted["ngrams"])[0], 0)
-                counts = np.append(flat_lists(counted["counts"])[0], 0)
-            ngrams, bounds = flat_lists(rows["ngrams"])
-            places = np.searchsorted(known[:-1], ngrams)
-            found = np.split(counts[places] * (known[places] == ngrams), bounds[1:])[:-1]
-            keys = {name: rows[name] for name in ("block", "partition")}
-            yield {**keys, "counts": [to_planes(some) for some in found]}
+                known, counts = (flat_lists(counted[name])[0] for name in ("ngrams", "counts"))
+            yield _look_up(rows, known, counts)
 
     asked = exploded.drop("uses").withColumn("lane", F.pmod(F.hash("block"), lanes))
     offered = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     sides = asked.unionByName(offered, allowMissingColumns=True)
-    schema = "block long, partition int, counts binary"
+    schema = "block long, partition int, found binary"
     return stream_groups(sides, ["partition", "lane"], join, schema, order=["block"])
 
 
+def _look_up(rows: pa.RecordBatch, known: np.ndarray, counts: np.ndarray) -> dict:
+    """Each row's keys and the counts `found` for its n-grams, 0 for those that are not `known`."""
+    ngrams, bounds = flat_lists(rows["ngrams"])
+    places = np.searchsorted(known, ngrams)
+    # An entry with the count 0 ends the table, for the n-grams that lie beyond its last.
+    known, counts = np.append(known, 0), np.append(counts, 0)
+    found = np.split(counts[places] * (known[places] == ngrams), bounds[1:])[:-1]
+    keys = {name: rows[name] for name in ("block", "partition")}
+    return {**keys, "found": [to_planes(some) for some in found]}
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """Turns a block and the counts of its n-grams into its documents' scores."""
@@ -203,5 +246,5 @@ class _Scorer:
     def _counts(self, block: dict, found: pa.RecordBatch) -> np.ndarray:
         """Partition after partition, the counts stand in the order of the distinct n-grams."""
         _, codes = distinct_hashes(block_ngrams(block, self.order))
-        parts = map(from_planes, found.sort_by("partition")["counts"].to_pylist())
+        parts = map(from_planes, found.sort_by("partition")["found"].to_pylist())
         return np.concatenate([[], *parts])[codes]

@@ -54,7 +54,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a stupid-backoff model of the whole corpus predicts each of its documents."""
     blocks = WordBlocks.of(read_documents(spark, data_dir))
-    return BackoffModel.fit(blocks).score(blocks)
+    return BackoffModel.fit(blocks, join_corpus=True).score(blocks)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
