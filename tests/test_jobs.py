@@ -329,6 +329,20 @@ def test_compaction_keeps_to_its_range_and_allowance_and_survives_a_stop(spark,
     assert values(lake.read()) == rows and work_folders(folder) == []
 
 
+def test_compaction_opens_only_its_days_and_keeps_odd_rows_and_added_columns(spark, folder):
+    lake = lake_with(spark, folder, (1, 0), (1, 0), (None, 0), (2, 1))
+    wide = lake.widened(ADDED_FIELDS)
+    added = [{**row, "event_date": DAY} for row in (image(1, device="", promo_code="P"), {}, {})]
+    wide.append(table(spark, added, wide.schema))
+    rows = Counter(wide.read_days([DAY]).collect())
+    [untouched] = data_files(folder / f"event_date={day(1)}")
+    # Damage made up for the test: opening this file would fail the job.
+    Path(untouched).write_text("not Parquet")
+    assert lake_upkeep.compact_files(lake) == [DAY]
+    assert Counter(wide.read_days([DAY]).collect()) == rows
+    assert len(data_files(folder / f"event_date={DAY}")) == 1
+
+
 def test_repair_lands_what_the_lake_lacks_once(spark, folder):
     lake = lake_with(spark, folder, (1, 0), (2, 0), (4, 0))
     sessions = table(spark, [session(1), session(2, amount="5"), session(3)], SESSION)

@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide how jobs behave on large data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import day, image, session, table
+from tests.rows import DAY, day, image, session, table, values
 from tidemart.operators import ordered
 from tidemart.operators.changes import delivered_changes
 from tidemart.operators.constraints import judge_batches
@@ -57,6 +58,16 @@ def test_the_last_day_of_a_flat_table_is_filtered_in_the_scan(spark, tiny_data,
     assert "EqualTo(event_date," in physical_plan(lake.lake_day_scan(spark, tiny_data))
 
 
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_compaction_counts_files_once_before_and_once_after(spark, folder, copies):
+    rows = table(spark, [image(None, event_date=DAY)] * copies, LAKE)
+    rows.write.parquet((folder / "lake_sessions.parquet").uri)
+    with patch.object(Lake, "files", autospec=True, side_effect=Lake.files) as listing:
+        compacted = lake.lake_compact_files(spark, folder.uri)
+    assert values(compacted, "files_before", "files_after") == [(copies, 1)] * copies
+    assert listing.call_count == 2
+
+
 def test_landing_does_not_shuffle(spark, tiny_data, physical_plan):
     assert "Exchange" not in physical_plan(landing.cdc_flatten(spark, tiny_data))
 

@@ -108,22 +108,26 @@ def compact_files(
     target_bytes: int = TARGET_FILE_BYTES,
     first: date | None = None,
     last: date | None = None,
+    counts: DataFrame | None = None,
 ) -> list[date]:
     """Merge the small files of the days from `first` to `last`; returns the days it rewrote.
 
-    A day may have one file for every `target_bytes` that it has begun. No row changes.
+    A day may have one file for every `target_bytes` that it has begun. No row changes. A caller
+    that has just stored the lake's `file_counts` passes them as `counts`, which saves a listing.
     """
     if target_bytes < 1:
         raise ValueError("the target size must be positive")
     lake.prepare_write()
+    if counts is None:
+        counts = file_counts(lake)
     allowances = {
         day: allowed
-        for day, files, size in file_counts(lake).collect()
+        for day, files, size in counts.collect()
         if (first or day) <= day <= (last or day)
         and files > (allowed := math.ceil(size / target_bytes))
     }
     if allowances:
-        lake = lake.as_stored()
+        lake = lake.as_stored(allowances)
         rows = lake.read_days(allowances)
         by_day = F.create_map(*[F.lit(item) for entry in allowances.items() for item in entry])
         # The number of the task that read a row spreads even identical rows over a day's files.

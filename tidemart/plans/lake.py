@@ -89,13 +89,16 @@ def lake_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lake of small files after merging them, with each day's files before and after."""
     lake = scattered_copy_of_lake(data_dir, new_folder(spark, "lake"))
 
-    def files(name: str) -> DataFrame:
-        counts = lake_upkeep.file_counts(lake).select("event_date", F.col("files").alias(name))
-        return F.broadcast(materialize(counts, "files-per-day"))
-
-    before = files("files_before")
-    lake_upkeep.compact_files(lake)
-    rows = lake.read().join(before, "event_date").join(files("files_after"), "event_date")
+    def files(counts: DataFrame, name: str) -> DataFrame:
+        return F.broadcast(counts.select("event_date", F.col("files").alias(name)))
+
+    before = materialize(lake_upkeep.file_counts(lake), "files-per-day")
+    lake_upkeep.compact_files(lake, counts=before)
+    rows = (
+        lake.read()
+        .join(files(before, "files_before"), "event_date")
+        .join(files(lake_upkeep.file_counts(lake), "files_after"), "event_date")
+    )
     return rows.select(*LAKE.fieldNames(), "files_before", "files_after")
 
 

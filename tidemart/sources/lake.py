@@ -34,9 +34,13 @@ class Lake(PartitionedTable):
         """The same lake with further fields. No file is rewritten: old rows read them as null."""
         return Lake(self.root, schema_of(self.row_schema, added), self.keep_positions)
 
-    def as_stored(self) -> "Lake":
-        """The same lake with every column that any of its files has, so a rewrite loses none."""
-        stored = self.root.spark.read.parquet(self.root.uri, mergeSchema=True).schema
+    def as_stored(self, days: Collection[date] = ()) -> "Lake":
+        """The same lake with every column that any of its files has, so a rewrite loses none.
+
+        Given the `days` to be rewritten, it opens only their files.
+        """
+        folders = [(self.root / self._partition_name(day)).uri for day in days] or [self.root.uri]
+        stored = self.root.spark.read.parquet(*folders, mergeSchema=True).schema
         declared = self.schema.fieldNames()
         return self.widened(StructType([field for field in stored if field.name not in declared]))
 
