@@ -4,6 +4,7 @@ import shutil
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,12 +15,13 @@ from tidemart.jobs.lake_upkeep import compact_files, purge_deleted
 from tidemart.jobs.landing import land_by_message_date, reland_day
 from tidemart.jobs.marts import stored_totals
 from tidemart.operators.marts import mart_totals
+from tidemart.operators.ordered import OrderedGroups
 from tidemart.plans import marts_sql, streams, streams_sql
 from tidemart.schemas import DEVICE, LAKE, SESSION
 from tidemart.sources.change_log import FolderLog
 from tidemart.sources.lake import Lake
 from tidemart.sources.marts import MartFolder
-from tidemart.streaming.behaviour import LiveVisits
+from tidemart.streaming.behaviour import LiveVisits, QuoteOutcomes
 from tidemart.streaming.changes import pass_once, price_alerts
 from tidemart.streaming.landing import land_messages, maintain_marts
 from tidemart.streaming.monitor import BacklogMonitor
@@ -70,6 +72,55 @@ def test_a_late_session_joins_two_visits(spark, folder):
     assert deliver(45) == [(at(), 4)]
 
 
+def quote(user, name: str, minute: int, **fields) -> dict:
+    return session(user, name, at(minutes=minute), amount="5", **fields)
+
+
+def cart(user, name: str, minute: int, **fields) -> dict:
+    return session(user, name, at(minutes=minute), action_type="add to cart", **fields)
+
+
+def matched(folder, *batches: list[dict]) -> list[tuple]:
+    """Each quote's session and cart, after a start of the stream for every batch."""
+    outcomes, inbox = QuoteOutcomes(folder / "quotes"), folder / "inbox"
+    for rows in batches:
+        table(folder.spark, rows, SESSION).write.mode("append").parquet(inbox.uri)
+        outcomes.start(inbox.read_stream(SESSION), Runner(folder / "checkpoint")).awaitTermination()
+    return values(outcomes.read(), "session_id", "cart_start")
+
+
+def test_quotes_with_null_keys_copies_and_an_empty_batch(folder):
+    quotes = [quote(1, "a", 0), quote(1, "a", 0), quote(None, "b", 0), quote(2, "c", 0)]
+    carts = [cart(1, "x", 60), cart(None, "y", 5), cart(2, "z", 5, name_link=None)]
+    late = [quote(1, "d", 59), quote(1, "e", 60), quote(1, "f", 1, name_link=None)]
+    expected = [("a", at(hours=1)), ("b", None), ("c", None), ("d", at(hours=1)), ("e", None)]
+    assert matched(folder, quotes, [session()], carts, late) == expected
+
+
+def test_stored_quotes_can_be_skipped_by_time_in_any_session(folder, setting):
+    setting("spark.sql.parquet.outputTimestampType", "INT96")
+    matched(folder, [quote(1, "a", 0)])
+    [stored] = map(pq.read_metadata, data_files(folder / "quotes"))
+    times = stored.row_group(0).column(stored.schema.names.index("session_start"))
+    assert times.physical_type == "INT64" and times.statistics.max == at()
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_a_batch_looks_up_its_stored_neighbours_once(folder, monkeypatch):
+    sources, prepare = [], OrderedGroups.of
+
+    def noting_sources(events, *arguments):
+        leaves = events._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.append({leaves.apply(place).nodeName() for place in range(leaves.size())})
+        return prepare(events, *arguments)
+
+    monkeypatch.setattr(OrderedGroups, "of", noting_sources)
+    quotes = [quote(1, f"{minute:02}", minute) for minute in range(20)]
+    carts = [cart(1, str(minute), minute) for minute in range(30, 50)]
+    assert matched(folder, quotes, carts) == [(row["session_id"], at(minutes=30)) for row in quotes]
+    assert sources == [{"InMemoryRelation"}] * 2
+
+
 def test_marts_follow_a_streamed_lake_and_an_idle_start_adds_nothing(spark, folder):
     log, lake = FolderLog(folder / "log"), Lake(folder / "lake", keep_positions=True)
     marts = MartFolder(folder / "marts")

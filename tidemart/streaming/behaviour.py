Look up stored rows once per batch in stream_quote_to_cart

Symptom: Every batch read the whole stored history twice, and four times with a hot key, to find the few quotes and carts near it.
Evidence: On 985,000 sessions, 4 scans of the stored table read 1,300,952 rows: the lookup ran again for each step, and INT96 times kept its time filter from skipping anything.
Fix: Keep the looked-up rows for the length of the batch, store times as microseconds in any session, and skip the lookup in the first batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 464 s, shuffle 0.82 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.51 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1567 -> 1434 s, shuffle 4.91 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 23.60 -> 14.99 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 592 -> 482 s, shuffle 0.82 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,6 +5,7 @@ jobs keep their state in their result tables instead: each batch reads back the
 its own, settles them together and writes what changed.
 """
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from tidemart.functions.times import HOUR, micros, micros_between, period_number
 from tidemart.operators.ordered import OrderedGroups, nearest
 from tidemart.schemas import AMOUNT, AMOUNT_TOTAL, SESSION_KEY, schema_of
 from tidemart.sources.files import Location
+from tidemart.sources.tables import empty_table
 from tidemart.sources.workspace import cached
 from tidemart.streaming.runner import Runner
 from tidemart.streaming.upserts import UpsertTable, near
@@ -40,10 +42,13 @@ _QUOTE_OR_CART = schema_of(
     is_quote=BooleanType(),
     cart_start=TimestampType(),
 )
+_EVENT_KEY = ["session_start", *SESSION_KEY, "name_link"]
 _INTEREST = ["user_id", "name_link"]
 
 # Lets a small batch be cached in few partitions, whatever the number of shuffle partitions.
 _COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Spark's default, INT96, has no statistics, so a filter on time would read the whole history.
+_PRUNABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class LiveVisits:
@@ -107,7 +112,7 @@ class QuoteOutcomes:
 
     def __init__(self, root: Location, horizon: timedelta = HOUR):
         self.horizon = horizon
-        self.table = UpsertTable(root, _QUOTE_OR_CART, ["session_start", *SESSION_KEY, "name_link"])
+        self.table = UpsertTable(root, _QUOTE_OR_CART, _EVENT_KEY)
 
     def start(self, sessions: DataFrame, runner: Runner) -> StreamingQuery:
         """Follow a stream of sessions, each of which arrives once."""
@@ -116,7 +121,8 @@ class QuoteOutcomes:
             .withColumns({"is_quote": is_quote(), "cart_start": F.lit(None).cast("timestamp")})
             .select(*_QUOTE_OR_CART.fieldNames())
         )
-        return runner.start(events.writeStream.foreachBatch(self._match))
+        writer = events.writeStream.foreachBatch(self._match)
+        return runner.start(writer, _COALESCED_CACHE | _PRUNABLE_TIMES)
 
     def read(self) -> DataFrame:
         """All quotes so far; `cart_start` is null for those that no cart has followed."""
@@ -126,9 +132,7 @@ class QuoteOutcomes:
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         in_time = micros_between("session_start", "next_cart") <= micros(self.horizon)
         earliest = F.least("cart_start", F.when(in_time & F.col("is_quote"), F.col("next_cart")))
-        with cached(batch):
-            around = near(batch, _INTEREST, "session_start", "session_start", self.horizon)
-            stored = self.table.read(before=batch_id, narrowing=around)
+        with cached(batch), self._stored_near(batch, batch_id) as stored:
             events = batch.withColumn("is_new", F.lit(True)).unionByName(
                 stored, allowMissingColumns=True
             )
@@ -140,3 +144,13 @@ class QuoteOutcomes:
                 .withColumn("cart_start", earliest)
             )
             self.table.upsert(changed, batch_id)
+
+    def _stored_near(self, batch: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
+        """The earlier quotes and carts that a batch can match, looked up once for all its steps."""
+        spark = batch.sparkSession
+        if batch_id == 0:
+            return nullcontext(empty_table(spark, _QUOTE_OR_CART))
+        # Read in the stream's own session, whose settings keep the cache to few partitions.
+        table = UpsertTable(Location(spark, self.table.root.uri), _QUOTE_OR_CART, _EVENT_KEY)
+        around = near(batch, _INTEREST, "session_start", "session_start", self.horizon)
+        return cached(table.read(before=batch_id, narrowing=around))
